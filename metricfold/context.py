@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,11 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running metricfold jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running metricfold jobs")
+        # A single-machine session has no other executors, so a fresh local folder is shared enough.
+        path = tempfile.mkdtemp(prefix="metricfold-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path
