@@ -1,0 +1,69 @@
+"""Agent jobs over sample tables, each taking ``(spark, base_dir)``.
+
+``base_dir`` holds ``runtime_samples``, ``host_samples`` and ``report_ticks``.  The
+as-of record per report tick (:func:`samples_asof`) is the input of every report job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricfold.context import read_table
+from metricfold.operators import samples as P
+from metricfold.sources.bodies import protect
+
+# The key agents and the server share for body digests.
+DEFAULT_KEY = "k9-synthetic-digest-key"
+
+
+def _records(spark: SparkSession, base: str) -> DataFrame:
+    return P.samples_asof(read_table(spark, base, "runtime_samples"), read_table(spark, base, "host_samples"),
+                          read_table(spark, base, "report_ticks"))
+
+
+def samples_asof(spark: SparkSession, base: str) -> DataFrame:
+    """The latest runtime and host sample of each agent run at each report tick, with its poll count."""
+    return _records(spark, base)
+
+
+def poll_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Running count of runtime samples per agent run."""
+    return P.poll_counts(read_table(spark, base, "runtime_samples"))
+
+
+def incremental_poll_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Polls since the previous report of each agent run, so a server's sum equals the true count."""
+    return P.incremental_poll_counts(_records(spark, base))
+
+
+def unpivot_gauges(spark: SparkSession, base: str) -> DataFrame:
+    """One gauge row per scalar field of each report record."""
+    return P.unpivot_gauges(_records(spark, base))
+
+
+def explode_cpu(spark: SparkSession, base: str) -> DataFrame:
+    """Gauges CPUutilization1..N from each report record's CPU array."""
+    return P.explode_cpu(_records(spark, base))
+
+
+def export_counters(spark: SparkSession, base: str) -> DataFrame:
+    """One PollCount counter row per report record."""
+    return P.export_counters(_records(spark, base))
+
+
+def agent_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every update each agent run reports at each report tick."""
+    return P.report_rows(_records(spark, base))
+
+
+def agent_to_server_state(spark: SparkSession, base: str) -> DataFrame:
+    """The server's state after accepting every report batch in tick order."""
+    return P.latest_report_state(P.report_rows(_records(spark, base)))
+
+
+def agent_send_bodies(spark: SparkSession, base: str) -> DataFrame:
+    """Each report as a JSON body, digested with the shared key and gzipped, ready to send."""
+    records = _records(spark, base)
+    plain = records.select("source", "tick_ts", F.to_json(P.report_array(records)).alias("body"))
+    return protect(plain, DEFAULT_KEY, keys=("source", "tick_ts"))

@@ -19,6 +19,7 @@ from metricfold.operators import replay as R
 from metricfold.operators import state as S
 from metricfold.operators import updates as U
 from metricfold.plans import ingest as I
+from metricfold.sources import bodies as B
 from metricfold.sources import requests as Q
 from metricfold.sources import snapshots as N
 from metricfold.sources.sinks import write_audit_log
@@ -347,3 +348,20 @@ def grpc_ingest(spark: SparkSession, base: str) -> DataFrame:
 def lookup_job(spark: SparkSession, base: str) -> DataFrame:
     """Every admitted read request answered with the stored value's text."""
     return I.answer_lookups(_state(spark, base), _requests(spark, base))
+
+
+# ------------------------------------------------------------------ outbound bodies
+
+def pack_json_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Each logged batch as one JSON array body, as an agent sends it."""
+    return B.pack_json_batches(_updates(spark, base))
+
+
+def pack_proto_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Each logged batch as one protobuf body."""
+    return B.pack_proto_batches(_updates(spark, base))
+
+
+def protect_bodies(spark: SparkSession, base: str) -> DataFrame:
+    """Each packed JSON batch body digested with the shared key and gzipped."""
+    return B.protect(B.pack_json_batches(_updates(spark, base)), I.DEFAULT_KEY)
