@@ -22,7 +22,9 @@ from metricfold.plans import ingest as I
 from metricfold.sources import bodies as B
 from metricfold.sources import requests as Q
 from metricfold.sources import snapshots as N
-from metricfold.sources.sinks import write_audit_log
+from metricfold.sources import jdbc as J
+from metricfold.sources.sinks import DirectoryReceiver, write_audit_log
+from metricfold.sources.sinks import deliver as deliver_rows
 from metricfold.sources.state_store import read_state as read_state_files
 from metricfold.sources.state_store import write_state
 
@@ -365,3 +367,35 @@ def pack_proto_batches(spark: SparkSession, base: str) -> DataFrame:
 def protect_bodies(spark: SparkSession, base: str) -> DataFrame:
     """Each packed JSON batch body digested with the shared key and gzipped."""
     return B.protect(B.pack_json_batches(_updates(spark, base)), I.DEFAULT_KEY)
+
+
+# ------------------------------------------------------------------ relational store and delivery
+
+def touched_rows(replay: R.Replay) -> DataFrame:
+    """Final rows of the ids that accepted batches changed: what a relational store must upsert."""
+    return replay.state.join(replay.accepted.select("id").distinct(), "id", "left_semi")
+
+
+def upsert_log_to_jdbc(spark: SparkSession, base: str, url: str, table: str,
+                       properties: dict | None = None) -> DataFrame:
+    """Replay the update log against the table's current rows and upsert the changed ids in one transaction."""
+    current = S.state_frame(J.read_state_table(spark, url, table, properties))
+    run = new_run_dir(spark, "jdbc-upsert")
+    current = materialize(current, os.path.join(run, "before"))
+    clean = materialize(U.clean_log(_updates(spark, base)), os.path.join(run, "rows"))
+    rp = R.replay_batches(current, clean)
+    J.upsert_state(materialize(touched_rows(rp), os.path.join(run, "changes")), url, table, properties)
+    return J.read_state_table(spark, url, table, properties)
+
+
+def deliver(spark: SparkSession, base: str) -> DataFrame:
+    """Every audit event sent to a receiver with retries; one receipt per event.
+
+    The receiver here stores what it gets as JSON lines in the run folder; pass
+    :func:`metricfold.sources.sinks.http_sender` to :func:`metricfold.sources.sinks.deliver`
+    for a remote one.
+    """
+    run = new_run_dir(spark, "deliver")
+    events = read_table(spark, base, "audit_events")
+    receipts = deliver_rows(events, DirectoryReceiver(os.path.join(run, "received")))
+    return materialize(receipts, os.path.join(run, "receipts"))
