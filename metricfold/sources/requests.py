@@ -70,7 +70,7 @@ def in_subnet(ip: Column, cidr: str | None) -> Column:
     if not cidr:
         return F.lit(True)
     net = ipaddress.ip_network(cidr.strip(), strict=False)
-    addr = F.regexp_replace(ip, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    addr = clean_text(ip)
     if net.version == 4:
         base = int(net.network_address)
         mask = (0xFFFFFFFF << (32 - net.prefixlen)) & 0xFFFFFFFF
