@@ -133,6 +133,20 @@ def decode_json_object(body: bytes | None) -> dict | None:
         return None
 
 
+def double_text(v: float | None) -> str | None:
+    """A double as text that Spark casts back to the same double (NaN and infinities spelled out).
+
+    Decoders hand doubles to Spark as text because Arrow turns a NaN leaving Python into NULL.
+    """
+    if v is None:
+        return None
+    if math.isnan(v):
+        return "NaN"
+    if math.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    return repr(float(v))
+
+
 def gunzip(body: bytes | None) -> bytes | None:
     """Decompressed bytes of a gzip stream (several members allowed); ``None`` if it is not valid gzip."""
     if body is None:

@@ -220,7 +220,7 @@ def admission_outcomes(requests: DataFrame, cidr: str | None, key: str | None, u
 
 _METRIC = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("mtype", T.StringType()),
-    T.StructField("delta", T.LongType()), T.StructField("value", T.DoubleType()),
+    T.StructField("delta", T.LongType()), T.StructField("value", T.StringType()),
     T.StructField("hash", T.StringType()),
 ])
 _DECODED_BATCH = T.StructType([T.StructField("ok", T.BooleanType()),
@@ -229,7 +229,8 @@ _DECODED_ONE = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField
 
 
 def _metric_tuple(f: dict) -> dict:
-    return {"id": f["id"], "mtype": f["type"], "delta": f["delta"], "value": f["value"], "hash": f["hash"]}
+    return {"id": f["id"], "mtype": f["type"], "delta": f["delta"], "value": codecs.double_text(f["value"]),
+            "hash": f["hash"]}
 
 
 @F.pandas_udf(_DECODED_BATCH)
@@ -256,7 +257,8 @@ def _decode_proto_batches(bodies: pd.Series) -> pd.DataFrame:
             if mtype == codecs.COUNTER_TYPE:
                 out.append({"id": id_, "mtype": "counter", "delta": delta, "value": None, "hash": None})
             else:
-                out.append({"id": id_, "mtype": "gauge", "delta": None, "value": value, "hash": None})
+                out.append({"id": id_, "mtype": "gauge", "delta": None, "value": codecs.double_text(value),
+                            "hash": None})
         return out
 
     return pd.DataFrame({"ok": [d is not None for d in decoded],
@@ -266,6 +268,11 @@ def _decode_proto_batches(bodies: pd.Series) -> pd.DataFrame:
 _ROW_COLUMNS = ["id", "mtype", "delta", "value", "hash"]
 
 
+def _field(col: Column, name: str) -> Column:
+    """A decoded field with its Spark type; gauge values arrive as exact text."""
+    return (col.cast("double") if name == "value" else col).alias(name)
+
+
 def _null_rows(rows: DataFrame, status: Column) -> DataFrame:
     return rows.select(
         "seq", F.lit(None).cast("int").alias("pos"), "ts", "client_ip",
@@ -285,7 +292,7 @@ def _exploded(decoded: DataFrame, ok_status: str = "ok") -> DataFrame:
     good = (decoded.where(F.col("_d.ok"))
             .select("seq", "ts", "client_ip", F.posexplode(F.col("_d.rows")).alias("pos", "m"))
             .select("seq", F.col("pos").cast("int").alias("pos"), "ts", "client_ip",
-                    *[F.col(f"m.{c}").alias(c) for c in _ROW_COLUMNS], F.lit(ok_status).alias("status")))
+                    *[_field(F.col(f"m.{c}"), c) for c in _ROW_COLUMNS], F.lit(ok_status).alias("status")))
     bad = _null_rows(decoded.where(~F.col("_d.ok")), F.lit("malformed"))
     return good.unionByName(bad)
 
@@ -307,7 +314,7 @@ def decode_json_updates(plain: DataFrame) -> DataFrame:
     reqs, failed = _split_by_status(plain.where((F.col("transport") == "http") & (F.col("path") == UPDATE_PATH)))
     d = reqs.withColumn("_d", _decode_json_objects(F.col("body")))
     good = d.select("seq", F.lit(0).alias("pos"), "ts", "client_ip",
-                    *[F.when(F.col("_d.ok"), F.col(f"_d.row.{c}")).alias(c) for c in _ROW_COLUMNS],
+                    *[_field(F.when(F.col("_d.ok"), F.col(f"_d.row.{c}")), c) for c in _ROW_COLUMNS],
                     F.when(F.col("_d.ok"), "ok").otherwise("malformed").alias("status"))
     return good.unionByName(failed)
 
