@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,9 +45,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder, computing ``df`` once.
+
+    ``df`` is persisted while the checkpoint is taken, because checkpointing an unpersisted
+    plan computes it a second time to write it.  The result reads from the checkpoint
+    files, so it survives lost executors.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
