@@ -116,7 +116,7 @@ def decide_batches(state: DataFrame, candidates: DataFrame) -> tuple[DataFrame,
     while not pending.isEmpty():
         rounds += 1
         # Step 2: reject batches contradicting a type fixed by an earlier accepted batch.
-        clash = (pending.join(F.broadcast(fixed) if rounds > 1 else fixed, "id")
+        clash = (pending.join(_small(fixed), "id")
                  .where((F.col("fixed_type") != F.col("mtype")) & (F.col("fixed_seq") < F.col("seq")))
                  .select("seq").distinct())
         rejected = cut_lineage(clash)

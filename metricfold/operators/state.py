@@ -71,10 +71,25 @@ def lookup_values(state: DataFrame, lookups: DataFrame) -> DataFrame:
 def list_metrics(state: DataFrame) -> DataFrame:
     """Every id with its display text, numbered in byte order of the id (``n`` from 1).
 
-    An invalid stored row gets NULL text instead of failing the listing.
+    An invalid stored row gets NULL text instead of failing the listing.  Numbering never
+    gathers the listing in one task: rows are range-partitioned by id, counted per
+    partition, and each partition adds the counts of the partitions before it.
     """
     rows = state_frame(state).select("id", format_value(F.col("mtype"), F.col("delta"), F.col("value")).alias("text"))
-    return rows.withColumn("n", F.row_number().over(Window.orderBy(F.col("id").cast("binary"))))
+    return number_in_order(rows, F.col("id").cast("binary"), "n")
+
+
+def number_in_order(df: DataFrame, key, name: str) -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... in ascending order of ``key`` (a distinct key), computed in parallel."""
+    keyed = df.withColumn("_key", key)
+    ranged = keyed.repartitionByRange("_key").withColumn("_part", F.spark_partition_id())
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition, so this small window is cheap.
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy("_key")
+    numbered = ranged.withColumn("_k", F.row_number().over(within)).join(F.broadcast(offsets), "_part")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_k")).cast("int").alias(name))
 
 
 def metric_json_rows(state: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ Arrow-batched pandas UDFs; JSON and the digest stay in the JVM.
 
 from __future__ import annotations
 
+from typing import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,14 +78,47 @@ def gzip_column(body: Column) -> Column:
     return _gzip(body.cast("binary"))
 
 
-def protect(bodies: DataFrame, key: str | None, keys=("seq",)) -> DataFrame:
-    """Digest each plain body with ``key`` (NULL for a blank key), then gzip it.
+def _random_keys(bodies: pd.Series) -> pd.Series:
+    import os
+
+    return pd.Series([os.urandom(32) for _ in range(len(bodies))])
+
+
+# A fresh random 32-byte data key per row; nondeterministic, so Spark evaluates it once per row.
+_data_keys = F.pandas_udf(_random_keys, T.BinaryType()).asNondeterministic()
+
+
+def _be32(n: Column) -> Column:
+    """A non-negative int as 4 big-endian bytes."""
+    return F.unhex(F.lpad(F.hex(n.cast("bigint")), 8, "0"))
+
+
+def seal(body: Column, data_key: Column, wrap: Callable[[Column], Column]) -> Column:
+    """An envelope: 4-byte big-endian length of the wrapped key, the wrapped key, then AES-256-GCM output.
+
+    Spark's GCM output is the 12-byte nonce, the ciphertext and the 16-byte tag, which is
+    the layout :func:`metricfold.sources.requests.open_envelope` reads.  ``wrap`` turns the
+    32-byte data key column into the wrapped key (for example RSA-OAEP with the server's
+    public key), supplied by the caller.
+    """
+    wrapped = wrap(data_key)
+    return F.concat(_be32(F.length(wrapped)), wrapped,
+                    F.aes_encrypt(body.cast("binary"), data_key, F.lit("GCM"), F.lit("DEFAULT")))
+
+
+def protect(bodies: DataFrame, key: str | None, keys=("seq",),
+            wrap: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Digest each plain body with ``key`` (NULL for a blank key), optionally seal it, then gzip it.
 
     Returns the key columns with ``body`` (gzip bytes), ``digest`` and ``content_encoding``.
-    Sealing is not applied; see :func:`metricfold.sources.requests.open_envelope` for the
-    inbound side.
+    With ``wrap`` every body is sealed under its own random data key and an ``encrypted``
+    flag is added.
     """
-    plain = bodies.where(F.col("body").isNotNull())
-    return plain.select(*keys, gzip_column(F.col("body")).alias("body"),
-                        body_digest(F.col("body"), key).alias("digest"),
-                        F.lit("gzip").alias("content_encoding"))
+    plain = bodies.where(F.col("body").isNotNull()).withColumn("body", F.col("body").cast("binary"))
+    out = plain.withColumn("digest", body_digest(F.col("body"), key))
+    if wrap is not None:
+        out = out.withColumn("_data_key", _data_keys(F.col("body")))
+        out = out.withColumn("body", seal(F.col("body"), F.col("_data_key"), wrap))
+    flags = [F.lit(True).alias("encrypted")] if wrap is not None else []
+    return out.select(*keys, gzip_column(F.col("body")).alias("body"), "digest",
+                      F.lit("gzip").alias("content_encoding"), *flags)

@@ -173,3 +173,21 @@ def test_lookups_from_bodies_and_paths(frame):
     assert (got[1]["mtype"], got[1]["id"], got[1]["status"]) == ("gauge", "a", "ok")
     assert (got[2]["mtype"], got[2]["status"]) == (None, "malformed")
     assert (got[3]["mtype"], got[3]["id"]) == ("counter", "x/y")
+
+
+def test_sealed_bodies_open_and_tampered_ones_do_not(spark, frame):
+    from metricfold.sources.bodies import protect
+
+    # Made-up key wrapping for the test: the "wrapped" key is the data key itself.
+    wrap = unwrap = (lambda c: c)
+    plain = [(1, '[{"id":"a","type":"gauge","value":1}]'), (2, '[{"id":"b","type":"counter","delta":3}]')]
+    sealed = protect(spark.createDataFrame(plain, "seq bigint, body string"), KEY, wrap=wrap).collect()
+    rows = [req(r["seq"], "/updates/", r["body"], enc="gzip", encrypted=True, digest=r["digest"]) for r in sealed]
+    bad = bytearray(gzip.decompress(sealed[0]["body"]))
+    bad[-1] ^= 1
+    rows.append(req(3, "/updates/", bytes(bad), encrypted=True, digest=sealed[0]["digest"]))
+    adm = {r["seq"]: r for r in Q.admit(frame(rows), "10.0.0.0/8", KEY, unwrap).collect()}
+    assert adm[1]["status"] == "ok" and bytes(adm[1]["body"]).decode() == plain[0][1]
+    assert adm[2]["status"] == "ok" and bytes(adm[2]["body"]).decode() == plain[1][1]
+    assert adm[3]["status"] == "bad_envelope"
+    assert Q.admit(frame(rows[:1]), "10.0.0.0/8", KEY, None).collect()[0]["status"] == "bad_envelope"
