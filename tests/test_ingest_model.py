@@ -124,3 +124,81 @@ def test_server_ingest_matches_sequential_walk(spark, scale):
         r = reqs[seq]
         if seq not in statuses and seq not in written and r["path"] == "/updates/":
             assert got[seq] == "ok", seq
+
+
+def walk(base, kinds, spark=None):
+    """Update rows per admitted write request of the given kinds, in seq order (the Python walk)."""
+    reqs = {}
+    for r in pq.read_table(os.path.join(base, "requests.parquet")).to_pylist():
+        reqs.setdefault(r["seq"], r)
+    updates = []
+    for seq in sorted(reqs):
+        r = reqs[seq]
+        kind = ("grpc" if r["transport"] == "grpc" else "json_update" if r["path"] == "/update/"
+                else "json_batch" if r["path"] == "/updates/" else "other")
+        if kind not in kinds:
+            continue
+        if kind == "grpc":
+            status, body = admitted(dict(r, transport="grpc"))
+        else:
+            status, body = admitted(r)
+        if status != "ok":
+            continue
+        rows = write_rows(r, body)
+        if rows is None or rows == "skip":
+            continue
+        for pos, f in enumerate(rows):
+            updates.append({"seq": seq, "pos": pos, "id": f["id"], "mtype": f["mtype"], "delta": f["delta"],
+                            "value": f["value"], "hash": f["hash"]})
+    return updates
+
+
+def state_rows_of(base):
+    rows = pq.read_table(os.path.join(base, "metric_state.parquet")).to_pylist()
+    for s in rows:
+        s["hash"] = s["hash"] or None
+    return rows
+
+
+def as_state(df):
+    return {r["id"]: {k: r[k] for k in ("mtype", "delta", "value", "hash")} for r in df.collect()}
+
+
+def test_json_update_ingest_applies_rows_alone(spark):
+    base = data_dir("sf0.01")
+    want = model.single_updates(state_rows_of(base), walk(base, {"json_update"}))
+    assert model.diff_states(as_state(jobs.json_update_ingest(spark, base)), want) == []
+
+
+def test_grpc_ingest_replays_batches(spark):
+    base = data_dir("sf0.01")
+    want, _ = model.replay_batches(state_rows_of(base), walk(base, {"grpc"}))
+    assert model.diff_states(as_state(jobs.grpc_ingest(spark, base)), want) == []
+
+
+def test_json_batch_ingest_replays_batches(spark):
+    base = data_dir("odd")
+    want, _ = model.replay_batches(state_rows_of(base), walk(base, {"json_batch"}))
+    assert model.diff_states(as_state(jobs.json_batch_ingest(spark, base)), want) == []
+
+
+def test_restore_then_upsert(spark):
+    import json
+
+    base = data_dir("sf0.001")
+    snaps = pq.read_table(os.path.join(base, "snapshots.parquet")).to_pylist()
+    readable = []
+    for s in snaps:
+        text = s["body"].strip()
+        try:
+            rows = json.loads(text) if text else []
+        except ValueError:
+            continue
+        readable.append((s["taken_at"], s["snap_id"], rows))
+    _, _, chosen = max(readable, key=lambda t: (t[0], t[1]))
+    restored = [{"id": r.get("id"), "mtype": r.get("type"), "delta": r.get("delta"),
+                 "value": None if r.get("value") is None else float(r["value"]), "hash": r.get("hash")} for r in chosen]
+    want, _ = model.replay_batches(restored, pq.read_table(os.path.join(base, "metric_updates.parquet")).to_pylist())
+    assert model.diff_states(as_state(jobs.restore_then_upsert(spark, base)), want) == []
+    assert model.diff_states(as_state(jobs.restore_state(spark, base)),
+                             {r["id"]: {k: r[k] for k in ("mtype", "delta", "value", "hash")} for r in restored}) == []
