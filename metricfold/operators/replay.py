@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,23 @@ class Replay:
     accepted: DataFrame
     audit: DataFrame
     rounds: int
+    kept: list
+
+    def release(self) -> None:
+        """Unpersist the frames the replay kept in memory (call once its results are written)."""
+        for df in self.kept:
+            df.unpersist()
+
+
+def _keep(df: DataFrame, kept: list) -> DataFrame:
+    """Persist a frame that is read more than once; its lineage is already short.
+
+    Frames carried from one round to the next are cut with :func:`cut_lineage` instead,
+    so that lineage never grows with the number of rounds.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.append(df)
+    return df
 
 
 def _small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -74,11 +92,16 @@ def _per_id_changes(accepted: DataFrame) -> DataFrame:
     )
 
 
-def decide_batches(state: DataFrame, candidates: DataFrame) -> tuple[DataFrame, int]:
+def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None = None) -> tuple[DataFrame, int]:
     """``(seq, accepted)`` for each candidate batch, and the number of rounds taken.
 
+    ``candidates`` derive from a written table of rows, so the frames built before the
+    rounds are persisted rather than checkpointed.
+
     ``candidates`` are folded rows ``(seq, id, mtype, ...)`` of batches that passed their own checks.
+    Frames persisted on the way are appended to ``kept``.
     """
+    kept = [] if kept is None else kept
     pairs = candidates.select("id", "mtype").distinct()
     stored = state.select("id", F.col("mtype").alias("stored_type"))
     by_id = pairs.groupBy("id").agg(
@@ -93,51 +116,54 @@ def decide_batches(state: DataFrame, candidates: DataFrame) -> tuple[DataFrame,
                                 F.lit("contested"))
                           .alias("kind"))
                   .where(F.col("kind").isNotNull()))
-    flagged = cut_lineage(classified)
+    flagged = _keep(classified, kept)
     marked = candidates.select("seq", "id", "mtype").join(_small(flagged), ["id", "mtype"], "left")
     per_seq = marked.groupBy("seq").agg(
         F.max((F.col("kind") == "state").cast("int")).alias("state_conflict"),
         F.max((F.col("kind") == "contested").cast("int")).alias("contested"),
     )
-    per_seq = cut_lineage(per_seq)
+    per_seq = _keep(per_seq, kept)
     decided = per_seq.select(
         "seq",
         F.when(F.col("state_conflict") == 1, F.lit(False))
         .when(F.coalesce(F.col("contested"), F.lit(0)) == 0, F.lit(True))
         .alias("accepted"))
 
+    outcome_parts = []
+    rounds = 0
+    if flagged.where(F.col("kind") == "contested").isEmpty():
+        return decided, rounds
     undecided_seqs = decided.where(F.col("accepted").isNull()).select("seq")
     pending = cut_lineage(
         marked.where(F.col("kind") == "contested").select("seq", "id", "mtype")
         .join(undecided_seqs, "seq", "left_semi"))
     fixed = pending.limit(0).select("id", F.col("mtype").alias("fixed_type"), F.col("seq").alias("fixed_seq"))
-    outcome_parts = []
-    rounds = 0
     while not pending.isEmpty():
         rounds += 1
         # Step 2: reject batches contradicting a type fixed by an earlier accepted batch.
         clash = (pending.join(_small(fixed), "id")
                  .where((F.col("fixed_type") != F.col("mtype")) & (F.col("fixed_seq") < F.col("seq")))
                  .select("seq").distinct())
-        rejected = cut_lineage(clash)
-        outcome_parts.append(rejected.select("seq", F.lit(False).alias("accepted")))
-        pending = pending.join(rejected, "seq", "left_anti")
+        open_rows = pending.join(clash, "seq", "left_anti")
         # Step 3: accept batches that no earlier undecided batch contradicts.
-        first_seen = pending.groupBy("id", "mtype").agg(F.min("seq").alias("first_seq"))
+        first_seen = open_rows.groupBy("id", "mtype").agg(F.min("seq").alias("first_seq"))
         other = first_seen.select("id", F.when(F.col("mtype") == "gauge", "counter").otherwise("gauge").alias("mtype"),
                                   F.col("first_seq").alias("other_seq"))
-        blocked = (pending.join(other, ["id", "mtype"], "left")
+        blocked = (open_rows.join(other, ["id", "mtype"], "left")
                    .groupBy("seq")
                    .agg(F.max((F.col("other_seq") < F.col("seq")).cast("int")).alias("blocked")))
-        accepted_now = cut_lineage(blocked.where(F.coalesce(F.col("blocked"), F.lit(0)) == 0).select("seq"))
-        outcome_parts.append(accepted_now.select("seq", F.lit(True).alias("accepted")))
-        newly_fixed = (pending.join(accepted_now, "seq", "left_semi")
+        accepted_now = blocked.where(F.coalesce(F.col("blocked"), F.lit(0)) == 0).select("seq")
+        # One frame per round holds both decisions, so the round is computed once.
+        round_decided = _keep(clash.select("seq", F.lit(False).alias("accepted"))
+                              .unionByName(accepted_now.select("seq", F.lit(True).alias("accepted"))), kept)
+        outcome_parts.append(round_decided)
+        newly_fixed = (pending.join(round_decided.where(F.col("accepted")), "seq", "left_semi")
                        .groupBy("id").agg(F.min_by("mtype", "seq").alias("fixed_type"),
                                           F.min("seq").alias("fixed_seq")))
         fixed = cut_lineage(
             fixed.unionByName(newly_fixed).groupBy("id")
             .agg(F.min_by("fixed_type", "fixed_seq").alias("fixed_type"), F.min("fixed_seq").alias("fixed_seq")))
-        pending = cut_lineage(pending.join(accepted_now, "seq", "left_anti"))
+        pending = cut_lineage(pending.join(round_decided, "seq", "left_anti"))
     result = decided.where(F.col("accepted").isNotNull())
     for part in outcome_parts:
         result = result.unionByName(part)
@@ -152,11 +178,11 @@ def replay_batches(state: DataFrame, rows: DataFrame, empty_batches: DataFrame |
     columns feed the audit events.  ``empty_batches`` lists ``seq`` values of batches with no
     rows (accepted, no write, no audit event).
     """
-    own = batch_status(rows)
+    kept: list = []
+    own = _keep(batch_status(rows), kept)
     folded = fold_rows(rows.where(F.col("status") == "ok"))
-    candidates = cut_lineage(folded.join(own.where(F.col("status") == "ok").select("seq"), "seq", "left_semi"))
-    decisions, rounds = decide_batches(state, candidates)
-    decisions = cut_lineage(decisions)
+    candidates = _keep(folded.join(own.where(F.col("status") == "ok").select("seq"), "seq", "left_semi"), kept)
+    decisions, rounds = decide_batches(state, candidates, kept)
 
     outcomes = (own.join(decisions, "seq", "left")
                 .select("seq",
@@ -169,7 +195,7 @@ def replay_batches(state: DataFrame, rows: DataFrame, empty_batches: DataFrame |
     accepted = candidates.join(decisions.where(F.col("accepted")).select("seq"), "seq", "left_semi")
     final_state = merge_into_state(state, _per_id_changes(accepted))
     audit = audit_events(rows, accepted)
-    return Replay(final_state, outcomes, accepted, audit, rounds)
+    return Replay(final_state, outcomes, accepted, audit, rounds, kept)
 
 
 def audit_events(rows: DataFrame, accepted: DataFrame) -> DataFrame:

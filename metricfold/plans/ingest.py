@@ -127,6 +127,8 @@ def ingest_requests(state: DataFrame, requests: DataFrame, run_dir: str, cidr: s
     quarantine = materialize(quarantine, os.path.join(run_dir, "quarantine"))
     write_audit_log(audit, os.path.join(run_dir, "audit"))
     final = write_state(new_state, os.path.join(run_dir, "state"))
+    if atomic_batches:
+        rp.release()
     audit_back = final.sparkSession.read.schema("ts bigint, metrics array<string>, ip_address string") \
         .json(os.path.join(run_dir, "audit"))
     return Ingest(final, outcomes, audit_back, quarantine, run_dir)

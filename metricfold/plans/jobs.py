@@ -120,19 +120,24 @@ def upsert_batches(spark: SparkSession, base: str) -> DataFrame:
     rp, run = _replay(spark, base)
     materialize(rp.outcomes, os.path.join(run, "outcomes"))
     write_audit_log(rp.audit, os.path.join(run, "audit"))
-    return write_state(rp.state, os.path.join(run, "state"))
+    state = write_state(rp.state, os.path.join(run, "state"))
+    rp.release()
+    return state
 
 
 def batch_log_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """One status per logged batch after replay against the state."""
     rp, run = _replay(spark, base)
-    return materialize(rp.outcomes, os.path.join(run, "outcomes"))
+    outcomes = materialize(rp.outcomes, os.path.join(run, "outcomes"))
+    rp.release()
+    return outcomes
 
 
 def running_state(spark: SparkSession, base: str) -> DataFrame:
     """The row a read would see for each touched id right after each accepted batch."""
     rp, run = _replay(spark, base)
     accepted = materialize(rp.accepted, os.path.join(run, "accepted"))
+    rp.release()
     return R.running_state(_state(spark, base), accepted)
 
 
@@ -231,7 +236,9 @@ def restore_then_upsert(spark: SparkSession, base: str) -> DataFrame:
     rp, _ = _replay(spark, base, state=restored, run=run)
     materialize(rp.outcomes, os.path.join(run, "outcomes"))
     write_audit_log(rp.audit, os.path.join(run, "audit"))
-    return write_state(rp.state, os.path.join(run, "state"))
+    state = write_state(rp.state, os.path.join(run, "state"))
+    rp.release()
+    return state
 
 
 # ------------------------------------------------------------------ requests
@@ -385,6 +392,7 @@ def upsert_log_to_jdbc(spark: SparkSession, base: str, url: str, table: str,
     clean = materialize(U.clean_log(_updates(spark, base)), os.path.join(run, "rows"))
     rp = R.replay_batches(current, clean)
     J.upsert_state(materialize(touched_rows(rp), os.path.join(run, "changes")), url, table, properties)
+    rp.release()
     return J.read_state_table(spark, url, table, properties)
 
 

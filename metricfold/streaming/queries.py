@@ -170,12 +170,12 @@ def run_batch_upserts(initial_state: DataFrame, updates: DataFrame, root: str, s
         state = _previous_state(spark, log, batch_id, initial_state)
         seen = _seen_seqs(spark, log, batch_id)
         rows = batch if seen is None else batch.join(seen, "seq", "left_anti")
-        rows.write.parquet(os.path.join(run_dir, "input"))
-        clean = clean_log(spark.read.parquet(os.path.join(run_dir, "input")))
-        rp = replay_batches(state, clean)
+        clean_log(rows).write.parquet(os.path.join(run_dir, "rows"))
+        rp = replay_batches(state, spark.read.parquet(os.path.join(run_dir, "rows")))
         rp.outcomes.write.parquet(os.path.join(run_dir, "outcomes"))
         write_audit_log(rp.audit, os.path.join(run_dir, "audit"))
         new_state = write_state(rp.state, os.path.join(run_dir, "state"))
+        rp.release()
         log.commit(batch_id, run_dir)
         snaps.maybe(new_state)
 
