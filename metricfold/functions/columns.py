@@ -11,17 +11,20 @@ from pyspark.sql.types import StringType
 # Unicode white space as trimmed at both ends of ids, types and hashes:
 # tab, line feed, vertical tab, form feed, carriage return, space, U+0085, U+00A0,
 # U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
-WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_TRIM_PATTERN = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 _TWO_63 = 9223372036854775808
 _TWO_64 = 18446744073709551616
 
 
 def clean_text(col: Column | str) -> Column:
-    """Trim Unicode white space at both ends; NULL stays NULL, case is kept."""
+    """Trim Unicode white space at both ends; NULL stays NULL, case is kept.
+
+    Uses ``trim`` with a character set, which needs no regular expression per row.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _TRIM_PATTERN, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def clean_type(col: Column | str) -> Column:
