@@ -384,14 +384,19 @@ def touched_rows(replay: R.Replay) -> DataFrame:
 
 
 def upsert_log_to_jdbc(spark: SparkSession, base: str, url: str, table: str,
-                       properties: dict | None = None) -> DataFrame:
-    """Replay the update log against the table's current rows and upsert the changed ids in one transaction."""
+                       properties: dict | None = None, value_as_text: bool = False) -> DataFrame:
+    """Replay the update log against the table's current rows and upsert the changed ids in one transaction.
+
+    ``value_as_text`` must match how the table stores gauge values (see
+    :func:`metricfold.sources.jdbc.write_table`).
+    """
     current = S.state_frame(J.read_state_table(spark, url, table, properties))
     run = new_run_dir(spark, "jdbc-upsert")
     current = materialize(current, os.path.join(run, "before"))
     clean = materialize(U.clean_log(_updates(spark, base)), os.path.join(run, "rows"))
     rp = R.replay_batches(current, clean)
-    J.upsert_state(materialize(touched_rows(rp), os.path.join(run, "changes")), url, table, properties)
+    J.upsert_state(materialize(touched_rows(rp), os.path.join(run, "changes")), url, table, properties,
+                   value_as_text=value_as_text)
     rp.release()
     return J.read_state_table(spark, url, table, properties)
 
