@@ -118,11 +118,21 @@ def run_current_values(updates: DataFrame, root: str, trigger_once: bool = True,
 
 # ---------------------------------------------------------------- atomic batches
 
-def _seen_seqs(spark: SparkSession, log: CommitLog, batch_id: int) -> DataFrame | None:
+def _unseen(spark: SparkSession, log: CommitLog, batch_id: int, batch: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose ``seq`` no earlier micro-batch decided.
+
+    Earlier outcomes are read with a filter on the micro-batch's ``seq`` range, which
+    Parquet statistics push down, so older outcome files outside it are skipped.
+    """
     dirs = log.run_dirs_below(batch_id)
     if not dirs:
-        return None
-    return spark.read.parquet(*[os.path.join(d, "outcomes") for d in dirs]).select("seq")
+        return batch
+    bounds = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect()[0]
+    if bounds["lo"] is None:
+        return batch
+    seen = (spark.read.parquet(*[os.path.join(d, "outcomes") for d in dirs]).select("seq")
+            .where(F.col("seq").between(bounds["lo"], bounds["hi"])))
+    return batch.join(seen, "seq", "left_anti")
 
 
 def _previous_state(spark: SparkSession, log: CommitLog, batch_id: int, initial: DataFrame) -> DataFrame:
@@ -168,8 +178,7 @@ def run_batch_upserts(initial_state: DataFrame, updates: DataFrame, root: str, s
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_dir = os.path.join(root, "runs", f"b{batch_id}-{uuid.uuid4().hex[:8]}")
         state = _previous_state(spark, log, batch_id, initial_state)
-        seen = _seen_seqs(spark, log, batch_id)
-        rows = batch if seen is None else batch.join(seen, "seq", "left_anti")
+        rows = _unseen(spark, log, batch_id, batch)
         clean_log(rows).write.parquet(os.path.join(run_dir, "rows"))
         rp = replay_batches(state, spark.read.parquet(os.path.join(run_dir, "rows")))
         rp.outcomes.write.parquet(os.path.join(run_dir, "outcomes"))
@@ -208,8 +217,7 @@ def run_request_ingest(initial_state: DataFrame, requests: DataFrame, root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_dir = os.path.join(root, "runs", f"b{batch_id}-{uuid.uuid4().hex[:8]}")
         state = _previous_state(spark, log, batch_id, initial_state)
-        seen = _seen_seqs(spark, log, batch_id)
-        reqs = batch if seen is None else batch.join(seen, "seq", "left_anti")
+        reqs = _unseen(spark, log, batch_id, batch)
         reqs.write.parquet(os.path.join(run_dir, "input"))
         ingest(state, spark.read.parquet(os.path.join(run_dir, "input")), run_dir)
         log.commit(batch_id, run_dir)

@@ -76,31 +76,40 @@ class CommitLog:
 
     A micro-batch writes everything (state, outcomes, audit) into a fresh run folder, then
     commits ``version -> run folder`` here.  A rerun of the same micro-batch writes a new
-    run folder and re-commits; uncommitted folders are never read.
+    run folder and re-commits; uncommitted folders are never read.  The commits are read
+    from storage once per query run and then kept up to date in memory.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.versions = VersionedTable(spark, os.path.join(root, "commits"))
+        self._dirs: dict[int, str] | None = None
+
+    def _all(self) -> dict[int, str]:
+        if self._dirs is None:
+            versions = self.versions.committed()
+            self._dirs = {}
+            if versions:
+                rows = self.spark.read.parquet(*[self.versions.path(v) for v in versions]).collect()
+                self._dirs = {int(r["version"]): r["run_dir"] for r in rows}
+        return self._dirs
 
     def commit(self, version: int, run_dir: str) -> None:
         row = self.spark.createDataFrame([(version, run_dir)], "version bigint, run_dir string")
         row.coalesce(1).write.mode("overwrite").parquet(self.versions.path(version))
+        self._all()[version] = run_dir
 
     def run_dir(self, version: int) -> str:
-        return self.versions.read(version).collect()[0]["run_dir"]
+        return self._all()[version]
 
     def committed(self) -> list[int]:
-        return self.versions.committed()
+        return sorted(self._all())
 
     def run_dirs_below(self, version: int) -> list[str]:
         """Run folders of every committed version below ``version``, oldest first."""
-        older = [v for v in self.committed() if v < version]
-        if not older:
-            return []
-        rows = self.spark.read.parquet(*[self.versions.path(v) for v in older]).collect()
-        return [r["run_dir"] for r in sorted(rows, key=lambda r: r["version"])]
+        dirs = self._all()
+        return [dirs[v] for v in sorted(dirs) if v < version]
 
     def latest_run_dir_below(self, version: int) -> str | None:
-        v = self.versions.latest_below(version)
-        return None if v is None else self.run_dir(v)
+        older = [v for v in self._all() if v < version]
+        return self._all()[max(older)] if older else None
