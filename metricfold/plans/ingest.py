@@ -98,8 +98,13 @@ def ingest_requests(state: DataFrame, requests: DataFrame, run_dir: str, cidr: s
     else:
         adm = distinct_requests(requests).withColumn(
             "status", F.when(in_subnet(F.col("real_ip"), cidr), "ok").otherwise("forbidden"))
-    adm = adm.where(_write_kind(kinds))
-    adm = materialize(adm, os.path.join(run_dir, "admitted"))
+    adm = materialize(adm.where(_write_kind(kinds)), os.path.join(run_dir, "admitted"))
+    return ingest_admitted(state, adm, run_dir, kinds, atomic_batches)
+
+
+def ingest_admitted(state: DataFrame, adm: DataFrame, run_dir: str, kinds=ALL_WRITES,
+                    atomic_batches: bool = True) -> Ingest:
+    """The write path after admission: ``adm`` holds write requests with plain bodies and a ``status``."""
     admitted = adm.where(F.col("status") == "ok")
     decoded = materialize(decode_writes(admitted, kinds), os.path.join(run_dir, "decoded"))
     malformed = decoded.where(F.col("status") == "malformed").select("seq", "status")
@@ -137,7 +142,11 @@ def ingest_requests(state: DataFrame, requests: DataFrame, run_dir: str, cidr: s
 def answer_lookups(state: DataFrame, requests: DataFrame, cidr: str | None = DEFAULT_CIDR,
                    key: str | None = DEFAULT_KEY, unwrap=None) -> DataFrame:
     """``(seq, status, text)`` for every admitted read request, answered against ``state``."""
-    adm = admit(requests, cidr, key, unwrap)
+    return answer_admitted_lookups(state, admit(requests, cidr, key, unwrap))
+
+
+def answer_admitted_lookups(state: DataFrame, adm: DataFrame) -> DataFrame:
+    """``(seq, status, text)`` for the admitted read requests among ``adm`` (requests with a ``status``)."""
     admitted = adm.where((F.col("status") == "ok") & (request_kind(F.col("path"), F.col("transport")) == "lookup"))
     lookups = lookups_from_requests(admitted.drop("status"))
     malformed = lookups.where(F.col("status") != "ok").select("seq", "status", F.lit(None).cast("string").alias("text"))
@@ -152,11 +161,12 @@ def request_outcomes(state: DataFrame, requests: DataFrame, run_dir: str, cidr:
     Writes take their batch status from the replay, lookups the status of their answer
     against ``state`` as given, listings ok, and other routes not_found.
     """
-    ing = ingest_requests(state, requests, run_dir, cidr, key, unwrap)
-    reqs = admit(requests, cidr, key, unwrap).select("seq", "status", "path", "transport")
+    adm = materialize(admit(requests, cidr, key, unwrap), os.path.join(run_dir, "admitted-all"))
+    ing = ingest_admitted(state, adm.where(_write_kind(ALL_WRITES)), run_dir)
+    reqs = adm.select("seq", "status", "path", "transport")
     kind = request_kind(F.col("path"), F.col("transport"))
     writes = ing.outcomes
-    lookups = answer_lookups(state, requests, cidr, key, unwrap).select("seq", F.col("status").alias("lookup_status"))
+    lookups = answer_admitted_lookups(state, adm).select("seq", F.col("status").alias("lookup_status"))
     merged = (reqs.join(writes.select("seq", F.col("status").alias("write_status")), "seq", "left")
               .join(lookups, "seq", "left"))
     status = (F.when(F.col("status") != "ok", F.col("status"))
