@@ -59,6 +59,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`cut_lineage` that also returns the row count, from the same pass over ``df``.
+
+    The checkpoint is taken lazily: the count computes ``df`` into the cache and the
+    checkpoint files are then written from the cache.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cut = df.checkpoint(eager=False)
+        n = cut.count()
+    finally:
+        df.unpersist()
+    return cut, n
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back (a lineage cut that survives executor loss)."""
     df.write.mode("overwrite").parquet(path)

@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricfold.context import cut_lineage
+from metricfold.context import cut_lineage_counted
 from metricfold.functions.columns import add_int64, audit_time, wrap_int64
 from metricfold.operators.updates import batch_status, distinct_ids_of, fold_rows, merge_into_state
 
@@ -56,7 +56,7 @@ class Replay:
 def _keep(df: DataFrame, kept: list) -> DataFrame:
     """Persist a frame that is read more than once; its lineage is already short.
 
-    Frames carried from one round to the next are cut with :func:`cut_lineage` instead,
+    Frames carried from one round to the next are checkpointed instead,
     so that lineage never grows with the number of rounds.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -64,9 +64,10 @@ def _keep(df: DataFrame, kept: list) -> DataFrame:
     return df
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a frame whose row count has been checked against ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
+def _small(df: DataFrame, limit: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """Broadcast hint for a frame whose row count (``rows``, or counted here) is checked against ``limit``."""
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df
 
 
 def _per_id_changes(accepted: DataFrame) -> DataFrame:
@@ -134,14 +135,15 @@ def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None =
     if flagged.where(F.col("kind") == "contested").isEmpty():
         return decided, rounds
     undecided_seqs = decided.where(F.col("accepted").isNull()).select("seq")
-    pending = cut_lineage(
+    pending, n_pending = cut_lineage_counted(
         marked.where(F.col("kind") == "contested").select("seq", "id", "mtype")
         .join(undecided_seqs, "seq", "left_semi"))
     fixed = pending.limit(0).select("id", F.col("mtype").alias("fixed_type"), F.col("seq").alias("fixed_seq"))
-    while not pending.isEmpty():
+    n_fixed = 0
+    while n_pending > 0:
         rounds += 1
         # Step 2: reject batches contradicting a type fixed by an earlier accepted batch.
-        clash = (pending.join(_small(fixed), "id")
+        clash = (pending.join(_small(fixed, rows=n_fixed), "id")
                  .where((F.col("fixed_type") != F.col("mtype")) & (F.col("fixed_seq") < F.col("seq")))
                  .select("seq").distinct())
         open_rows = pending.join(clash, "seq", "left_anti")
@@ -160,10 +162,10 @@ def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None =
         newly_fixed = (pending.join(round_decided.where(F.col("accepted")), "seq", "left_semi")
                        .groupBy("id").agg(F.min_by("mtype", "seq").alias("fixed_type"),
                                           F.min("seq").alias("fixed_seq")))
-        fixed = cut_lineage(
+        fixed, n_fixed = cut_lineage_counted(
             fixed.unionByName(newly_fixed).groupBy("id")
             .agg(F.min_by("fixed_type", "fixed_seq").alias("fixed_type"), F.min("fixed_seq").alias("fixed_seq")))
-        pending = cut_lineage(pending.join(round_decided, "seq", "left_anti"))
+        pending, n_pending = cut_lineage_counted(pending.join(round_decided, "seq", "left_anti"))
     result = decided.where(F.col("accepted").isNotNull())
     for part in outcome_parts:
         result = result.unionByName(part)
@@ -173,12 +175,16 @@ def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None =
 def replay_batches(state: DataFrame, rows: DataFrame, empty_batches: DataFrame | None = None) -> Replay:
     """Apply clean, status-carrying update rows as all-or-nothing batches in ``seq`` order.
 
-    ``rows`` must be de-duplicated and normalized with a ``status`` column (see
-    :func:`metricfold.operators.updates.clean_log`); optional ``ts`` and ``client_ip``
+    ``rows`` must be de-duplicated and normalized with a ``status`` column, ideally straight
+    from :func:`metricfold.operators.updates.clean_log`, which leaves them partitioned by
+    ``seq``; optional ``ts`` and ``client_ip``
     columns feed the audit events.  ``empty_batches`` lists ``seq`` values of batches with no
     rows (accepted, no write, no audit event).
     """
     kept: list = []
+    # Rows come hash-partitioned by seq (clean_log); keeping them keeps that partitioning,
+    # so every per-batch and per-(batch, id) step below runs without another shuffle of the log.
+    rows = _keep(rows, kept)
     own = _keep(batch_status(rows), kept)
     folded = fold_rows(rows.where(F.col("status") == "ok"))
     candidates = _keep(folded.join(own.where(F.col("status") == "ok").select("seq"), "seq", "left_semi"), kept)

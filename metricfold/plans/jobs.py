@@ -110,8 +110,7 @@ def upsert_each(spark: SparkSession, base: str) -> DataFrame:
 def _replay(spark, base, state=None, run=None):
     run = run or new_run_dir(spark, "upsert-batches")
     state = _state(spark, base) if state is None else state
-    clean = materialize(U.clean_log(_updates(spark, base)), os.path.join(run, "rows"))
-    rp = R.replay_batches(state, clean)
+    rp = R.replay_batches(state, U.clean_log(_updates(spark, base)))
     return rp, run
 
 
@@ -393,8 +392,7 @@ def upsert_log_to_jdbc(spark: SparkSession, base: str, url: str, table: str,
     current = S.state_frame(J.read_state_table(spark, url, table, properties))
     run = new_run_dir(spark, "jdbc-upsert")
     current = materialize(current, os.path.join(run, "before"))
-    clean = materialize(U.clean_log(_updates(spark, base)), os.path.join(run, "rows"))
-    rp = R.replay_batches(current, clean)
+    rp = R.replay_batches(current, U.clean_log(_updates(spark, base)))
     J.upsert_state(materialize(touched_rows(rp), os.path.join(run, "changes")), url, table, properties,
                    value_as_text=value_as_text)
     rp.release()

@@ -179,8 +179,7 @@ def run_batch_upserts(initial_state: DataFrame, updates: DataFrame, root: str, s
         run_dir = os.path.join(root, "runs", f"b{batch_id}-{uuid.uuid4().hex[:8]}")
         state = _previous_state(spark, log, batch_id, initial_state)
         rows = _unseen(spark, log, batch_id, batch)
-        clean_log(rows).write.parquet(os.path.join(run_dir, "rows"))
-        rp = replay_batches(state, spark.read.parquet(os.path.join(run_dir, "rows")))
+        rp = replay_batches(state, clean_log(rows))
         rp.outcomes.write.parquet(os.path.join(run_dir, "outcomes"))
         write_audit_log(rp.audit, os.path.join(run_dir, "audit"))
         new_state = write_state(rp.state, os.path.join(run_dir, "state"))
