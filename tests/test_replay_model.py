@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pyarrow.parquet as pq
@@ -144,3 +145,47 @@ def test_state_type_wins_over_batch(spark):
     state, outcomes = _replay(spark, [("g", "gauge", None, 1.0, None)], updates)
     assert outcomes == {1: "type_conflict", 2: "ok"}
     assert state["g"]["value"] == 3.0
+
+
+def test_upsert_text_matches_model(spark):
+    base = data_dir("sf0.01")
+    typed = sorted((r.asDict() for r in jobs.type_text_values(spark, base).collect() if r["status"] == "ok"),
+                   key=lambda r: r["seq"])
+    rows = [dict(r, pos=0, hash=None) for r in typed]
+    want = model.single_updates(model_state_rows(base), rows)
+    assert model.diff_states(state_dict(jobs.upsert_text(spark, base)), want) == []
+
+
+def _text(mtype, delta, value):
+    import numpy as np
+
+    if mtype == "counter":
+        return str(delta)
+    if math.isnan(value):
+        return "NaN"
+    if math.isinf(value):
+        return "+Inf" if value > 0 else "-Inf"
+    return np.format_float_positional(value, unique=True, trim="-")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lookup_values_match_python(spark, scale):
+    base = data_dir(scale)
+    state = {s["id"]: s for s in model_state_rows(base)}
+    want = {}
+    for r in table_rows(base, "metric_lookups"):
+        if r["seq"] in want:
+            continue
+        mtype = None if r["mtype"] is None else model.trim(r["mtype"]).lower()
+        id_ = model.trim(r["id"])
+        s = state.get(id_)
+        if mtype not in ("gauge", "counter"):
+            want[r["seq"]] = ("bad_type", None)
+        elif s is None or s["mtype"] != mtype:
+            want[r["seq"]] = ("not_found", None)
+        elif (mtype == "counter" and s["delta"] is None) or (mtype == "gauge" and s["value"] is None):
+            want[r["seq"]] = ("bad_value", None)
+        else:
+            want[r["seq"]] = ("ok", _text(mtype, s["delta"], s["value"]))
+    got = {r["seq"]: (r["status"], r["text"]) for r in jobs.lookup_values(spark, base).collect()}
+    assert got == want
