@@ -339,7 +339,10 @@ def decode_segment(seg: Column) -> Column:
 def path_updates(reqs: DataFrame) -> DataFrame:
     """Text updates from http paths ``/update/TYPE/ID/VALUE/``: type trimmed and lower-cased, id trimmed."""
     http = reqs.where((F.col("transport") == "http") & F.col("path").rlike(PATH_UPDATE_PATTERN))
-    seg = lambda i: decode_segment(F.regexp_extract("path", PATH_UPDATE_PATTERN, i))
+
+    def seg(i):
+        return decode_segment(F.regexp_extract("path", PATH_UPDATE_PATTERN, i))
+
     return http.select("seq", "ts", "client_ip",
                        clean_type(seg(1)).alias("mtype"), clean_text(seg(2)).alias("id"), seg(3).alias("text"))
 
@@ -387,7 +390,10 @@ def lookups_from_requests(plain: DataFrame) -> DataFrame:
     from_body = from_body.select("seq", F.when(F.col("status") == "ok", F.col("mtype")).alias("mtype"),
                                  F.when(F.col("status") == "ok", F.col("id")).alias("id"), "status")
     paths = http.where(F.col("path").rlike(PATH_LOOKUP_PATTERN))
-    seg = lambda i: decode_segment(F.regexp_extract("path", PATH_LOOKUP_PATTERN, i))
+
+    def seg(i):
+        return decode_segment(F.regexp_extract("path", PATH_LOOKUP_PATTERN, i))
+
     from_path = paths.select("seq", clean_type(seg(1)).alias("mtype"), clean_text(seg(2)).alias("id"),
                              F.lit("ok").alias("status"))
     return from_body.unionByName(from_path)
