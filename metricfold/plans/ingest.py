@@ -154,12 +154,15 @@ def answer_admitted_lookups(state: DataFrame, adm: DataFrame) -> DataFrame:
     return answered.unionByName(malformed)
 
 
-def request_outcomes(state: DataFrame, requests: DataFrame, run_dir: str, cidr: str | None = DEFAULT_CIDR,
-                     key: str | None = DEFAULT_KEY, unwrap=None) -> DataFrame:
-    """One status per distinct request through admission, decoding, validation and replay.
-
-    Writes take their batch status from the replay, lookups the status of their answer
-    against ``state`` as given, listings ok, and other routes not_found.
+def serve_requests(state: DataFrame, requests: DataFrame, run_dir: str, cidr: str | None = DEFAULT_CIDR,
+                   key: str | None = DEFAULT_KEY, unwrap=None) -> tuple[Ingest, DataFrame]:
+    """The server over a whole request log: every write applied, one outcome written per request.
+
+    Requests are admitted once.  Writes go through :func:`ingest_admitted` (state, write
+    outcomes, quarantine and audit under ``run_dir``); reads are answered against ``state``
+    as given and change nothing.  Returns the ingest and the per-request outcomes, also
+    written to ``<run_dir>/request_outcomes``: writes take their batch status, lookups the
+    status of their answer, listings ok, and other routes not_found.
     """
     adm = materialize(admit(requests, cidr, key, unwrap), os.path.join(run_dir, "admitted-all"))
     ing = ingest_admitted(state, adm.where(_write_kind(ALL_WRITES)), run_dir)
@@ -174,4 +177,11 @@ def request_outcomes(state: DataFrame, requests: DataFrame, run_dir: str, cidr:
               .when(kind == "lookup", F.col("lookup_status"))
               .when(kind == "listing", F.lit("ok"))
               .otherwise(F.lit("not_found")))
-    return merged.select("seq", status.alias("status"))
+    outcomes = materialize(merged.select("seq", status.alias("status")), os.path.join(run_dir, "request_outcomes"))
+    return ing, outcomes
+
+
+def request_outcomes(state: DataFrame, requests: DataFrame, run_dir: str, cidr: str | None = DEFAULT_CIDR,
+                     key: str | None = DEFAULT_KEY, unwrap=None) -> DataFrame:
+    """One status per distinct request through admission, decoding, validation and replay."""
+    return serve_requests(state, requests, run_dir, cidr, key, unwrap)[1]

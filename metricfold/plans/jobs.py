@@ -9,6 +9,7 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from metricfold.sources.sinks import deliver as deliver_rows
 from metricfold.sources.state_store import read_state as read_state_files
 from metricfold.sources.state_store import write_state
 
+LOG = logging.getLogger("metricfold")
+
 
 def _updates(spark, base):
     return read_table(spark, base, "metric_updates")
@@ -207,9 +210,8 @@ def snapshot_job(spark: SparkSession, base: str) -> DataFrame:
     """Save the whole state as one snapshot (overwriting) and return it read back."""
     path = os.path.join(new_run_dir(spark, "snapshot"), "snapshot")
     written = N.write_snapshot(_state(spark, base), path)
-    back = N.read_saved_snapshot(spark, path)
-    spark.sparkContext.setJobDescription(f"snapshot rows written: {written}")
-    return back
+    LOG.info("snapshot at %s: %d rows written", path, written)
+    return N.read_saved_snapshot(spark, path)
 
 
 def read_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -322,9 +324,9 @@ def upsert_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def server_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """The whole write path over the request log; writes state, outcomes, quarantine and audit."""
+    """The whole write path over the request log; writes state, one outcome per request, quarantine and audit."""
     run = new_run_dir(spark, "server-ingest")
-    return I.ingest_requests(_state(spark, base), _requests(spark, base), run).state
+    return I.serve_requests(_state(spark, base), _requests(spark, base), run)[0].state
 
 
 def request_outcomes(spark: SparkSession, base: str) -> DataFrame:

@@ -54,7 +54,7 @@ def stream_snapshots(spark: SparkSession, base: str) -> DataFrame:
 def stream_server_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The server's whole write path over the request log read as a stream."""
     root = new_run_dir(spark, "stream-server-ingest")
-    ingest = functools.partial(I.ingest_requests, cidr=I.DEFAULT_CIDR, key=I.DEFAULT_KEY)
+    ingest = functools.partial(I.serve_requests, cidr=I.DEFAULT_CIDR, key=I.DEFAULT_KEY)
     return S.run_request_ingest(_state(spark, base), S.table_stream(spark, base, "requests"), root, ingest)
 
 

@@ -118,7 +118,8 @@ def run_current_values(updates: DataFrame, root: str, trigger_once: bool = True,
 
 # ---------------------------------------------------------------- atomic batches
 
-def _unseen(spark: SparkSession, log: CommitLog, batch_id: int, batch: DataFrame) -> DataFrame:
+def _unseen(spark: SparkSession, log: CommitLog, batch_id: int, batch: DataFrame,
+            outcomes: str = "outcomes") -> DataFrame:
     """Rows of ``batch`` whose ``seq`` no earlier micro-batch decided.
 
     Earlier outcomes are read with a filter on the micro-batch's ``seq`` range, which
@@ -130,7 +131,7 @@ def _unseen(spark: SparkSession, log: CommitLog, batch_id: int, batch: DataFrame
     bounds = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect()[0]
     if bounds["lo"] is None:
         return batch
-    seen = (spark.read.parquet(*[os.path.join(d, "outcomes") for d in dirs]).select("seq")
+    seen = (spark.read.parquet(*[os.path.join(d, outcomes) for d in dirs]).select("seq")
             .where(F.col("seq").between(bounds["lo"], bounds["hi"])))
     return batch.join(seen, "seq", "left_anti")
 
@@ -203,12 +204,14 @@ def _final_state(spark: SparkSession, log: CommitLog, initial: DataFrame) -> Dat
 
 
 def run_request_ingest(initial_state: DataFrame, requests: DataFrame, root: str, ingest: Callable,
-                       trigger_once: bool = True, timeout: float | None = None) -> DataFrame:
+                       trigger_once: bool = True, timeout: float | None = None,
+                       outcomes: str = "request_outcomes") -> DataFrame:
     """Run ``ingest(state, requests, run_dir)`` per micro-batch of raw requests; returns the final state.
 
-    ``ingest`` is :func:`metricfold.plans.ingest.ingest_requests` with its parameters bound;
-    it writes state, outcomes, quarantine and audit into ``run_dir``.  A request ``seq``
-    seen in an earlier micro-batch counts once.
+    ``ingest`` is :func:`metricfold.plans.ingest.serve_requests` (or ``ingest_requests``)
+    with its parameters bound; it writes state, quarantine, audit and one outcome per
+    request (the ``outcomes`` folder) into ``run_dir``.  A request ``seq`` seen in an
+    earlier micro-batch counts once.
     """
     spark = requests.sparkSession
     log = CommitLog(spark, root)
@@ -216,7 +219,7 @@ def run_request_ingest(initial_state: DataFrame, requests: DataFrame, root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_dir = os.path.join(root, "runs", f"b{batch_id}-{uuid.uuid4().hex[:8]}")
         state = _previous_state(spark, log, batch_id, initial_state)
-        reqs = _unseen(spark, log, batch_id, batch)
+        reqs = _unseen(spark, log, batch_id, batch, outcomes)
         reqs.write.parquet(os.path.join(run_dir, "input"))
         ingest(state, spark.read.parquet(os.path.join(run_dir, "input")), run_dir)
         log.commit(batch_id, run_dir)

@@ -96,7 +96,7 @@ def test_stream_server_ingest_equals_batch(spark, tmp_path):
     schema = spark.read.parquet(os.path.join(base, "requests.parquet")).schema
     state = state_frame(spark.read.parquet(os.path.join(base, "metric_state.parquet")))
     got = S.run_request_ingest(state, spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox),
-                               str(tmp_path / "run"), I.ingest_requests)
+                               str(tmp_path / "run"), I.serve_requests)
     want = as_dict(jobs.server_ingest(spark, base))
     assert model.diff_states(as_dict(got), want) == []
 
