@@ -38,7 +38,7 @@ def wrapped_sum(col: Column | str) -> Column:
     The sum is exact in ``decimal(38,0)`` (no overflow below 10^19 rows), then reduced modulo 2^64.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return wrap_int64(F.sum(c.cast("decimal(20,0)")))
+    return wrap_int64(F.sum(c.cast("decimal(38,0)")))
 
 
 def wrap_int64(total: Column) -> Column:

@@ -231,12 +231,12 @@ def running_state(state: DataFrame, accepted: DataFrame, bucket_width: int = 409
              .agg(F.min_by(F.struct("mtype", "delta", "value"), "seq").alias("f")))
     rows = accepted.withColumn("bucket", F.floor(F.col("seq") / bucket_width))
     counters = rows.where(F.col("mtype") == "counter")
-    bucket_tot = counters.groupBy("id", "bucket").agg(F.sum(F.col("delta").cast("decimal(20,0)")).alias("tot"))
+    bucket_tot = counters.groupBy("id", "bucket").agg(F.sum(F.col("delta").cast("decimal(38,0)")).alias("tot"))
     w_bucket = Window.partitionBy("id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_tot.select("id", "bucket", F.coalesce(F.sum("tot").over(w_bucket), F.lit(0)).alias("offset"))
     w_rows = Window.partitionBy("id", "bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     running = (counters.join(offsets, ["id", "bucket"])
-               .select("seq", "id", (F.col("offset") + F.sum(F.col("delta").cast("decimal(20,0)")).over(w_rows))
+               .select("seq", "id", (F.col("offset") + F.sum(F.col("delta").cast("decimal(38,0)")).over(w_rows))
                        .alias("run")))
     out = (rows.join(running, ["seq", "id"], "left").join(s, "id", "left").join(first, "id"))
     stored = F.col("s_mtype").isNotNull()

@@ -79,7 +79,7 @@ def current_values_aggregate(updates: DataFrame, dedupe: bool = True) -> DataFra
     is_gauge = F.col("mtype") == "gauge"
     per_id = rows.groupBy("id").agg(
         F.min_by(F.struct("mtype", "delta", "value", "hash"), order).alias("first"),
-        F.sum(F.when(is_counter, F.col("delta").cast("decimal(20,0)"))).alias("counter_sum"),
+        F.sum(F.when(is_counter, F.col("delta").cast("decimal(38,0)"))).alias("counter_sum"),
         F.max_by(F.when(is_gauge, F.col("value")), F.when(is_gauge, order)).alias("gauge_last"),
     )
     counter = F.col("first.mtype") == "counter"
