@@ -311,8 +311,8 @@ def read_proto_batches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_lookups(spark: SparkSession, base: str) -> DataFrame:
-    """Read requests turned into (type, id) lookups."""
-    return Q.lookups_from_requests(Q.plain_http(_requests(spark, base)).where(~F.col("encrypted")))
+    """Read requests turned into (type, id) lookups; sealed or undecodable bodies are malformed."""
+    return Q.lookups_from_requests(Q.plain_http(_requests(spark, base)))
 
 
 def upsert_text(spark: SparkSession, base: str) -> DataFrame:

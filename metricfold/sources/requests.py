@@ -381,14 +381,21 @@ def typed_path_rows(reqs: DataFrame) -> DataFrame:
 
 
 def lookups_from_requests(plain: DataFrame) -> DataFrame:
-    """``(seq, mtype, id, status)`` for admitted read requests: JSON ``/value/`` bodies or ``/value/TYPE/ID/`` paths."""
+    """``(seq, mtype, id, status)`` for read requests: JSON ``/value/`` bodies or ``/value/TYPE/ID/`` paths.
+
+    A request that arrives with a failed ``status`` (such as bad_encoding) keeps it, with
+    NULL fields; a body that does not decode is malformed.
+    """
     http = plain.where(F.col("transport") == "http")
-    body = http.where(F.col("path") == LOOKUP_PATH).withColumn("_d", _decode_json_objects(F.col("body")))
-    from_body = body.select("seq", clean_type(F.col("_d.row.mtype")).alias("mtype"),
-                            clean_text(F.col("_d.row.id")).alias("id"),
-                            F.when(F.col("_d.ok"), "ok").otherwise("malformed").alias("status"))
-    from_body = from_body.select("seq", F.when(F.col("status") == "ok", F.col("mtype")).alias("mtype"),
-                                 F.when(F.col("status") == "ok", F.col("id")).alias("id"), "status")
+    incoming = F.col("status") if "status" in plain.columns else F.lit("ok")
+    body = (http.where(F.col("path") == LOOKUP_PATH).withColumn("_in", incoming)
+            .withColumn("_d", F.when(F.col("_in") == "ok", _decode_json_objects(F.col("body")))))
+    good = (F.col("_in") == "ok") & F.coalesce(F.col("_d.ok"), F.lit(False))
+    from_body = body.select(
+        "seq",
+        F.when(good, clean_type(F.col("_d.row.mtype"))).alias("mtype"),
+        F.when(good, clean_text(F.col("_d.row.id"))).alias("id"),
+        F.when(F.col("_in") != "ok", F.col("_in")).when(good, F.lit("ok")).otherwise(F.lit("malformed")).alias("status"))
     paths = http.where(F.col("path").rlike(PATH_LOOKUP_PATTERN))
 
     def seg(i):

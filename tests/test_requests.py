@@ -191,3 +191,13 @@ def test_sealed_bodies_open_and_tampered_ones_do_not(spark, frame):
     assert adm[2]["status"] == "ok" and bytes(adm[2]["body"]).decode() == plain[1][1]
     assert adm[3]["status"] == "bad_envelope"
     assert Q.admit(frame(rows[:1]), "10.0.0.0/8", KEY, None).collect()[0]["status"] == "bad_envelope"
+
+
+def test_lookups_keep_encoding_failures_and_flag_sealed_bodies(frame):
+    rows = [req(1, "/value/", b"not gzip", enc="gzip"),
+            req(2, "/value/", b"\x00\x00\x00\x02ab" + b"\x01" * 40, encrypted=True),
+            req(3, "/value/", gzip.compress(b'{"id":"a","type":"counter"}'), enc="gzip")]
+    got = {r["seq"]: r for r in Q.lookups_from_requests(Q.plain_http(frame(rows))).collect()}
+    assert (got[1]["status"], got[1]["id"]) == ("bad_encoding", None)
+    assert (got[2]["status"], got[2]["id"]) == ("malformed", None)
+    assert (got[3]["status"], got[3]["mtype"], got[3]["id"]) == ("ok", "counter", "a")
