@@ -63,16 +63,24 @@ def _run(writer, trigger_once: bool, timeout: float | None):
 
 # ---------------------------------------------------------------- current values (single updates)
 
-def current_values_aggregate(updates: DataFrame, dedupe: bool = True) -> DataFrame:
+def current_values_aggregate(updates: DataFrame, dedupe: bool = True, dedupe_within: str | None = None) -> DataFrame:
     """Streaming aggregate of per-row single updates, one row per id.
 
     Both types are aggregated side by side and the id's first valid row picks which one
     counts, so rows of the other type (rejected as single updates) never leak in.  Counter
     sums are exact decimals in the state store, wrapped to int64 on output.  With
     ``dedupe`` a repeated ``(seq, pos)`` counts once across micro-batches (the state then
-    remembers every key, as there is no watermark).
+    remembers every key, as there is no watermark).  ``dedupe_within`` (a delay such as
+    ``"24 hours"``) bounds that memory instead: copies are matched only within that delay of
+    arrival time ``ts``, and rows older than the watermark are dropped.  The per-id state
+    never expires either way.
     """
-    rows = updates.dropDuplicates(["seq", "pos"]) if dedupe else updates
+    if dedupe and dedupe_within:
+        rows = updates.withWatermark("ts", dedupe_within).dropDuplicatesWithinWatermark(["seq", "pos"])
+    elif dedupe:
+        rows = updates.dropDuplicates(["seq", "pos"])
+    else:
+        rows = updates
     rows = with_status(normalize(rows)).where(F.col("status") == "ok")
     order = F.struct("seq", "pos")
     is_counter = F.col("mtype") == "counter"
@@ -92,7 +100,7 @@ def current_values_aggregate(updates: DataFrame, dedupe: bool = True) -> DataFra
 
 
 def run_current_values(updates: DataFrame, root: str, trigger_once: bool = True,
-                       timeout: float | None = None) -> DataFrame:
+                       timeout: float | None = None, dedupe_within: str | None = None) -> DataFrame:
     """Run the single-update aggregate in update mode; returns the final state read back.
 
     Each micro-batch merges its changed ids into a new version of ``<root>/state``.
@@ -108,7 +116,7 @@ def run_current_values(updates: DataFrame, root: str, trigger_once: bool = True,
             merged = table.read(prev).join(changed.select("id"), "id", "left_anti").unionByName(changed)
         table.write(merged, batch_id)
 
-    writer = (current_values_aggregate(updates).writeStream.outputMode("update")
+    writer = (current_values_aggregate(updates, dedupe_within=dedupe_within).writeStream.outputMode("update")
               .option("checkpointLocation", os.path.join(root, "checkpoint"))
               .foreachBatch(merge))
     _run(writer, trigger_once, timeout)

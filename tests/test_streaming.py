@@ -124,3 +124,10 @@ def test_stream_reports_follow_the_samples(spark):
         assert counts == sorted(counts)
         gaps = {(b["tick_ts"] - a["tick_ts"]).total_seconds() for a, b in zip(rows, rows[1:])}
         assert gaps <= {10.0}
+
+
+def test_bounded_dedupe_gives_the_same_state_for_timely_copies(spark, tmp_path):
+    base = data_dir("sf0.01")
+    stream = S.table_stream(spark, base, "metric_updates")
+    got = S.run_current_values(stream, str(tmp_path / "run"), dedupe_within="7 days")
+    assert model.diff_states(as_dict(got), as_dict(jobs.current_values(spark, base))) == []
