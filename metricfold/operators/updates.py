@@ -142,9 +142,11 @@ def batch_outcomes(updates: DataFrame) -> DataFrame:
 def fold_rows(rows: DataFrame) -> DataFrame:
     """Merge the valid rows of each batch into one row per ``(seq, id)``.
 
-    Input rows must be clean and ``ok`` and carry one type per ``(seq, id)``.  Counters sum
-    their deltas (64-bit wrap), gauges take the value of the highest pos, hash and the
-    off-type field come from the lowest-pos row even when NULL; ``first_pos`` is that pos.
+    Input rows must be clean and ``ok``.  A ``(seq, id)`` group sent under both types is
+    dropped by the same aggregate, so the log is never joined back to a conflict table.
+    Counters sum their deltas (64-bit wrap), gauges take the value of the highest pos,
+    hash and the off-type field come from the lowest-pos row even when NULL;
+    ``first_pos`` is that pos.
     """
     is_counter = F.col("mtype") == "counter"
     first = F.min_by(F.struct("mtype", "delta", "value", "hash"), "pos")
@@ -153,7 +155,9 @@ def fold_rows(rows: DataFrame) -> DataFrame:
         F.min("pos").alias("first_pos"),
         wrapped_sum(F.when(is_counter, F.col("delta"))).alias("delta_sum"),
         F.max_by(F.col("value"), F.col("pos")).alias("value_last"),
-    )
+        F.max(is_counter.cast("int")).alias("has_counter"),
+        F.min(is_counter.cast("int")).alias("all_counter"),
+    ).where(F.col("has_counter") == F.col("all_counter"))
     counter = F.col("first.mtype") == "counter"
     return folded.select(
         "seq", "id",
@@ -165,17 +169,9 @@ def fold_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def conflict_free_rows(rows: DataFrame) -> DataFrame:
-    """Valid rows whose ``(seq, id)`` group carries a single type."""
-    ok = rows.where(F.col("status") == "ok")
-    pairs = (pair_types(ok).where((F.col("has_gauge") == 1) & (F.col("has_counter") == 1))
-             .select("seq", "id"))
-    return ok.join(pairs, ["seq", "id"], "left_anti")
-
-
 def fold_updates(updates: DataFrame) -> DataFrame:
     """Per-batch fold of a raw log: valid rows only, ``(seq, id)`` groups with both types dropped."""
-    return fold_rows(conflict_free_rows(clean_log(updates)))
+    return fold_rows(clean_log(updates).where(F.col("status") == "ok"))
 
 
 def first_seen_order(folded: DataFrame) -> DataFrame:
