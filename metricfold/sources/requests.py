@@ -147,11 +147,17 @@ def open_envelopes_frame(requests: DataFrame, unwrap: Callable[[Column], Column]
 
 
 def open_envelopes(requests: DataFrame, unwrap: Callable[[Column], Column] | None = None) -> DataFrame:
-    """``(seq, body, status)`` for distinct http requests after gunzip: bad_envelope where a sealed body fails."""
+    """``(seq, body, status)`` for distinct http requests after gunzip.
+
+    A body whose gunzip failed keeps status bad_encoding (NULL body); a sealed body that
+    cannot be opened is bad_envelope with a NULL body; every other row passes as ok.
+    """
     http = inflate(distinct_requests(requests).where(F.col("transport") == "http"))
-    http = http.where(F.col("inflate_ok"))
-    out = open_envelopes_frame(http, unwrap)
-    return out.select("seq", "body", F.when(F.col("envelope_ok"), "ok").otherwise("bad_envelope").alias("status"))
+    out = open_envelopes_frame(http.withColumn("encrypted", F.col("encrypted") & F.col("inflate_ok")), unwrap)
+    status = (F.when(~F.col("inflate_ok"), F.lit("bad_encoding"))
+              .when(F.col("envelope_ok"), F.lit("ok"))
+              .otherwise(F.lit("bad_envelope")))
+    return out.select("seq", "body", status.alias("status"))
 
 
 # ---------------------------------------------------------------- digests

@@ -201,3 +201,10 @@ def test_lookups_keep_encoding_failures_and_flag_sealed_bodies(frame):
     assert (got[1]["status"], got[1]["id"]) == ("bad_encoding", None)
     assert (got[2]["status"], got[2]["id"]) == ("malformed", None)
     assert (got[3]["status"], got[3]["mtype"], got[3]["id"]) == ("ok", "counter", "a")
+
+
+def test_open_envelopes_keeps_every_http_request(frame):
+    rows = [req(1, "/updates/", b"[]"), req(2, "/updates/", b"junk", enc="gzip"),
+            req(3, "/updates/", b"\x00\x00\x00\x01x", encrypted=True), req(4, "grpc:x", b"", transport="grpc")]
+    got = {r["seq"]: (r["status"], r["body"]) for r in Q.open_envelopes(frame(rows), None).collect()}
+    assert got == {1: ("ok", bytearray(b"[]")), 2: ("bad_encoding", None), 3: ("bad_envelope", None)}
