@@ -131,3 +131,21 @@ def test_bounded_dedupe_gives_the_same_state_for_timely_copies(spark, tmp_path):
     stream = S.table_stream(spark, base, "metric_updates")
     got = S.run_current_values(stream, str(tmp_path / "run"), dedupe_within="7 days")
     assert model.diff_states(as_dict(got), as_dict(jobs.current_values(spark, base))) == []
+
+
+def test_stream_reports_equal_asof_records_at_their_ticks(spark):
+    from metricfold.operators.samples import samples_asof
+
+    base = data_dir("sf0.01")
+    reports = streams.stream_reports(spark, base)
+    ticks = reports.select("source", F.col("tick_ts").alias("ts"))
+    runtime = spark.read.parquet(os.path.join(base, "runtime_samples.parquet"))
+    host = spark.read.parquet(os.path.join(base, "host_samples.parquet"))
+    want = samples_asof(runtime, host, ticks)
+    cols = want.columns
+    got_rows = sorted(tuple(r[c] if c != "CPUutilization" else tuple(r[c]) for c in cols)
+                      for r in reports.select(*cols).collect())
+    want_rows = sorted(tuple(r[c] if c != "CPUutilization" else tuple(r[c]) for c in cols)
+                       for r in want.collect())
+    assert len(got_rows) == len(want_rows) > 0
+    assert got_rows == want_rows
