@@ -57,7 +57,8 @@ def _make_ticker(every_us: int, idle_us: int, runtime_types: dict[str, T.DataTyp
         (source,) = key
         if state.exists:
             next_tick, polls, rt, host, pending, last_seen = state.get
-            rt, host, pending = json.loads(rt), json.loads(host), json.loads(pending)
+            rt, host = json.loads(rt), json.loads(host)
+            pending = [tuple(p) for p in json.loads(pending)]
         else:
             next_tick, polls, rt, host, pending, last_seen = None, 0, None, None, [], None
         seen = set((p[0], p[1]) for p in pending)
@@ -68,8 +69,9 @@ def _make_ticker(every_us: int, idle_us: int, runtime_types: dict[str, T.DataTyp
                 seen.add((int(micros), kind))
                 pending.append((int(micros), kind, payload))
                 last_seen = int(micros) if last_seen is None else max(last_seen, int(micros))
-                if next_tick is None or int(micros) + every_us < next_tick:
-                    next_tick = int(micros) + every_us if next_tick is None else next_tick
+        if next_tick is None and pending:
+            # The first report comes one interval after the run's earliest sample.
+            next_tick = min(p[0] for p in pending) + every_us
         watermark_us = state.getCurrentWatermarkMs() * 1000
         pending.sort()
         out = []

@@ -149,3 +149,34 @@ def test_stream_reports_equal_asof_records_at_their_ticks(spark):
                        for r in want.collect())
     assert len(got_rows) == len(want_rows) > 0
     assert got_rows == want_rows
+
+
+def test_stream_reports_across_micro_batches(spark, tmp_path):
+    from metricfold.operators.samples import samples_asof
+    from metricfold.streaming.reports import run_reports
+
+    base = data_dir("sf0.01")
+    schemas = {}
+    for table in ("runtime_samples", "host_samples"):
+        df = spark.read.parquet(os.path.join(base, f"{table}.parquet"))
+        schemas[table] = df.schema
+        micros = df.withColumn("m", F.unix_micros("ts"))
+        mid = micros.approxQuantile("m", [0.5], 0.0)[0]
+        folder = str(tmp_path / "in" / table)
+        micros.where(F.col("m") <= mid).drop("m").coalesce(1).write.parquet(folder + "/a")
+        micros.where(F.col("m") > mid).drop("m").coalesce(1).write.parquet(folder + "/b")
+    rt = spark.readStream.schema(schemas["runtime_samples"]).option("maxFilesPerTrigger", 1) \
+        .parquet(str(tmp_path / "in" / "runtime_samples" / "*"))
+    hs = spark.readStream.schema(schemas["host_samples"]).option("maxFilesPerTrigger", 1) \
+        .parquet(str(tmp_path / "in" / "host_samples" / "*"))
+    reports = run_reports(rt, hs, str(tmp_path / "run"), watermark="7 days")
+    ticks = reports.select("source", F.col("tick_ts").alias("ts"))
+    runtime = spark.read.parquet(os.path.join(base, "runtime_samples.parquet"))
+    host = spark.read.parquet(os.path.join(base, "host_samples.parquet"))
+    want = samples_asof(runtime, host, ticks)
+    cols = want.columns
+    got_rows = sorted(tuple(r[c] if c != "CPUutilization" else tuple(r[c]) for c in cols)
+                      for r in reports.select(*cols).collect())
+    want_rows = sorted(tuple(r[c] if c != "CPUutilization" else tuple(r[c]) for c in cols)
+                       for r in want.collect())
+    assert got_rows == want_rows
