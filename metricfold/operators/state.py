@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricfold.context import materialize, new_run_dir
 from metricfold.functions.columns import add_int64, clean_text, clean_type, format_value, metric_json
 
 STATE_COLUMNS = ["id", "mtype", "delta", "value", "hash"]
@@ -80,16 +81,21 @@ def list_metrics(state: DataFrame) -> DataFrame:
 
 
 def number_in_order(df: DataFrame, key, name: str) -> DataFrame:
-    """``df`` with ``name`` = 1, 2, ... in ascending order of ``key`` (a distinct key), computed in parallel."""
-    keyed = df.withColumn("_key", key)
-    ranged = keyed.repartitionByRange("_key").withColumn("_part", F.spark_partition_id())
+    """``df`` with ``name`` = 1, 2, ... in ascending order of ``key`` (a distinct key), computed in parallel.
+
+    The range-partitioned rows are written once, with their partition number as a column:
+    Spark chooses range bounds anew each time a plan runs, so counts and row numbers taken
+    from two runs would not fit together.
+    """
+    keyed = df.withColumn("_key", key).repartitionByRange("_key").withColumn("_part", F.spark_partition_id())
+    ranged = materialize(keyed, new_run_dir(df.sparkSession, "numbered"))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition, so this small window is cheap.
+    # One row per partition, so this small window and its broadcast are cheap.
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_part").orderBy("_key")
     numbered = ranged.withColumn("_k", F.row_number().over(within)).join(F.broadcast(offsets), "_part")
-    return numbered.select(*df.columns, (F.col("_offset") + F.col("_k")).cast("int").alias(name))
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_k")).alias(name))
 
 
 def metric_json_rows(state: DataFrame) -> DataFrame:
