@@ -33,16 +33,24 @@ class _Float(str):
     """A JSON number literal with a fraction or exponent, kept as text."""
 
 
+class _NegativeZero(int):
+    """The literal ``-0``: zero as an integer, but a negative zero as a double."""
+
+
+def _integer(text: str) -> int:
+    return _NegativeZero() if text == "-0" else int(text)
+
+
 def _reject_constant(name: str):
     raise Malformed(f"non-standard JSON constant {name}")
 
 
 _DECODER = json.JSONDecoder(object_pairs_hook=lambda pairs: ("object", pairs),
-                            parse_float=_Float, parse_int=int, parse_constant=_reject_constant)
+                            parse_float=_Float, parse_int=_integer, parse_constant=_reject_constant)
 
 
-def first_json_value(body: bytes | None):
-    """Decode the first JSON value of ``body``; trailing bytes are ignored.
+def first_json_value(body: bytes | None, alone: bool = False):
+    """Decode the first JSON value of ``body``; later bytes are ignored, or malformed if it must stand ``alone``.
 
     Objects come back as ``("object", [(key, value), ...])``; numbers with a fraction or
     exponent as :class:`_Float` text; integers as ``int``.
@@ -51,9 +59,11 @@ def first_json_value(body: bytes | None):
         raise Malformed("no body")
     text = bytes(body).decode("utf-8", errors="replace").lstrip(_JSON_WS)
     try:
-        value, _ = _DECODER.raw_decode(text)
+        value, end = _DECODER.raw_decode(text)
     except (ValueError, RecursionError) as exc:
         raise Malformed(str(exc)) from exc
+    if alone and text[end:].strip(_JSON_WS):
+        raise Malformed("text after the value")
     return value
 
 
@@ -77,8 +87,13 @@ def _int64(v):
 def _float64(v):
     if isinstance(v, bool):
         raise Malformed("expected a number")
+    if isinstance(v, _NegativeZero):
+        return -0.0
     if isinstance(v, int):
-        f = float(v) if abs(v) < 2**1024 else math.inf
+        try:
+            f = float(v)
+        except OverflowError as exc:
+            raise Malformed("number out of range") from exc
     elif isinstance(v, _Float):
         f = float(v)
     else:
@@ -110,11 +125,9 @@ def metric_fields(obj) -> dict:
 
 
 def decode_json_batch(body: bytes | None) -> list[dict] | None:
-    """Rows of a JSON array body; ``None`` when the body is malformed.  ``null`` is an empty batch."""
+    """Rows of a JSON array body; ``None`` when the body is malformed, as is one that holds ``null``."""
     try:
         value = first_json_value(body)
-        if value is None:
-            return []
         if not isinstance(value, list):
             raise Malformed("expected an array")
         return [metric_fields(item) for item in value]
@@ -123,11 +136,11 @@ def decode_json_batch(body: bytes | None) -> list[dict] | None:
 
 
 def decode_json_object(body: bytes | None) -> dict | None:
-    """Fields of a single JSON object body; ``None`` when the body is malformed."""
+    """Fields of a single JSON object body; ``None`` when the body is malformed, as is one that holds ``null``."""
     try:
         value = first_json_value(body)
         if value is None:
-            return dict.fromkeys(_FIELDS)
+            raise Malformed("expected an object")
         return metric_fields(value)
     except Malformed:
         return None
@@ -148,8 +161,8 @@ def double_text(v: float | None) -> str | None:
 
 
 def gunzip(body: bytes | None) -> bytes | None:
-    """Decompressed bytes of a gzip stream (several members allowed); ``None`` if it is not valid gzip."""
-    if body is None:
+    """Decompressed bytes of a gzip stream (several members allowed); ``None`` if it is not valid gzip, as no bytes are."""
+    if not body:
         return None
     try:
         return gzip.decompress(bytes(body))

@@ -54,15 +54,21 @@ def test_json_batch_bodies(frame):
         req(10, "/updates/", b"not gzip", enc="gzip"),
         req(11, "/updates/", '[{"id":"a","type":"gauge","value":1e400}]'),         # beyond the double range
         req(12, "/updates/", '[{"id":5}]'),                                         # id must be a string
+        req(13, "/updates/", '[{"id":"n","type":"gauge","value":-0}]'),
+        req(14, "/updates/", '[{"id":"a","type":"gauge","value":%d}]' % (2**1024 - 1)),  # rounds beyond the doubles
+        req(15, "/updates/", b"", enc="gzip"),                                      # no bytes are no gzip
     ]
     got = json_batches(frame(rows))
     assert (1, 0, "a", "gauge", None, 1.5, None, "ok") in got
     assert (1, 1, "b", "counter", 2, None, None, "ok") in got
-    for seq in (2, 3, 4, 9, 11, 12):
+    for seq in (2, 3, 4, 7, 9, 11, 12, 14):
         assert (seq, None, None, None, None, None, None, "malformed") in got, seq
     assert (5, 0, None, None, None, None, None, "ok") in got
     assert (5, 1, " x ", None, None, None, "", "ok") in got
-    assert not [r for r in got if r[0] in (6, 7)]
+    assert not [r for r in got if r[0] == 6]
+    z = [r for r in got if r[0] == 13][0]
+    assert z[5] == 0 and math.copysign(1.0, z[5]) == -1.0
+    assert (15, None, None, None, None, None, None, "bad_encoding") in got
     z = [r for r in got if r[0] == 8][0]
     assert z[2] == "z" and math.copysign(1.0, z[5]) == -1.0
     assert (10, None, None, None, None, None, None, "bad_encoding") in got
