@@ -119,7 +119,7 @@ def test_mix_reaches_targets(docs):
 
 
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
-def test_tokens_decode_to_the_text_and_equal_the_reference_encoder(docs):
+def test_tokens_decode_to_the_text_and_equal_another_encoder(docs):
     import tiktoken
 
     rows = decode_tokens(encode_texts(docs, VOCABULARY), VOCABULARY).collect()
