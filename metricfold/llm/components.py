@@ -14,27 +14,34 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``edges`` links ``left`` to ``right``, two columns of one orderable type, in either
     direction; repeated links and links of a node to itself do no harm, links with a null end
     are ignored.  Rounds of two steps (every node hands its larger neighbours, then its smaller
-    ones, to the smallest of them) turn each component into a star.  Each round is written to the
-    shared folder, so plans stay short and a lost executor costs one round at most.  A node
-    with very many links is only ever one key of a partially aggregated minimum and of a join
-    that adaptive execution can split.
+    ones, to the smallest of them) go on until each component is a star.  Each round is written
+    to the shared folder, so plans stay short and a lost executor costs one round at most.  A
+    node with very many links is only ever one key of a partially aggregated minimum and of a
+    join that adaptive execution can split.
     """
     spark = edges.sparkSession
     folder = new_run_dir(spark, "components")
     links = edges.select(F.least(left, right).alias("low"), F.greatest(left, right).alias("high"))
     links = links.filter(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("low") < F.col("high")))
     links = materialize(links.distinct(), f"{folder}/0")
-    turn, before = 0, None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before, turn = state, turn + 1
+    turn = 0
+    while not _all_stars(links):
+        turn += 1
         links = materialize(_to_smallest(_to_smallest(links, larger=True), larger=False), f"{folder}/{turn}")
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node is either the low end of its links or the high end of a single one."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("low").alias("node"), F.lit(0).alias("highs"), F.lit(1).alias("lows")),
+        F.struct(F.col("high").alias("node"), F.lit(1).alias("highs"), F.lit(0).alias("lows")),
+    )).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("highs").alias("highs"), F.max("lows").alias("lows"))
+    return nodes.filter("highs + lows > 1").isEmpty()
+
+
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Link every node's larger (or smaller) neighbours to the smallest of its neighbourhood."""
     if larger:

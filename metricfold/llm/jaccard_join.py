@@ -33,10 +33,12 @@ from metricfold.llm.words import Words, distinct, mix, sequence_hashes, text_sli
 
 ROWS_PER_KEY = 6
 MISSED = 1e-8
-#: Shingles of one block of a family; a tile holds two blocks, about 16 MB of hashes.
-BLOCK_SHINGLES = 1_000_000
-#: Pairs compared at once in a tile.
-PAIRS_AT_ONCE = 1 << 18
+#: Shingles of one block of a family; a tile holds two blocks, at most 8 MB of hashes.
+BLOCK_SHINGLES = 500_000
+#: A smaller set weighs as much as one of this size, since a tile's work grows with its pairs of sets.
+LEAST_WEIGHT = 250
+#: 64-bit parts of bitmaps compared at once in a tile.
+PARTS_AT_ONCE = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -124,30 +126,37 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np
     Sizes and bitmaps rule pairs out first; what is left is intersected exactly.
     """
     sizes = np.array([len(s) for s in sets])
+    # The place of each hash among the tile's distinct ones takes the hash's part: an overlap is then a look-up.
+    distinct_hashes, places = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    held = np.zeros(len(distinct_hashes), dtype=bool)
     bits = max(256, 1 << int(2 * sizes.mean()).bit_length())
     maps = np.stack([bitmap(s, bits) for s in sets])
-    rows = max(1, PAIRS_AT_ONCE // maps.shape[1])
+    rows = max(1, PARTS_AT_ONCE // maps.shape[1])
     for i, own in enumerate(sets):
         to = int(np.searchsorted(sizes, len(own) * 100 // percent, side="right"))
-        found = []
+        found = [np.zeros(0, dtype=np.int64)]
+        mine = places[starts[i] : starts[i] + len(own)]
+        held[mine] = True
         for at in range(i + 1, to, rows):
             other, n = maps[at : min(to, at + rows)], sizes[at : min(to, at + rows)]
             most = np.minimum(
                 len(own) - np.bitwise_count(maps[i] & ~other).sum(axis=1, dtype=np.int64),
                 n - np.bitwise_count(other & ~maps[i]).sum(axis=1, dtype=np.int64),
             )
-            for j in np.flatnonzero(100 * most >= percent * (len(own) + n - most)) + at:
-                overlap = _overlap(own, sets[j])
-                if 100 * overlap >= percent * (len(own) + len(sets[j]) - overlap):
-                    found.append(int(j))
-        yield i, np.array(found, dtype=np.int64)
+            left = np.flatnonzero(100 * most >= percent * (len(own) + n - most)) + at
+            if len(left):
+                overlap = _overlaps(held, places, starts[left], sizes[left])
+                found.append(left[100 * overlap >= percent * (len(own) + sizes[left] - overlap)])
+        held[mine] = False
+        yield i, np.concatenate(found)
 
 
-def _overlap(a: np.ndarray, b: np.ndarray) -> int:
-    """Size of the intersection of two sorted arrays, ``a`` the shorter."""
-    at = np.searchsorted(b, a)
-    at[at == len(b)] = 0
-    return int((b[at] == a).sum())
+def _overlaps(held: np.ndarray, places: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many places ``held`` marks in each of the runs of ``places`` that begin at ``starts``."""
+    ends = np.cumsum(sizes)
+    runs = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
+    return np.add.reduceat(held[places[runs]], ends - sizes, dtype=np.int64)
 
 
 def _link_tile(rows: list[tuple], percent: int) -> list[tuple[int, int, int]]:
@@ -157,27 +166,23 @@ def _link_tile(rows: list[tuple], percent: int) -> list[tuple[int, int, int]]:
     links within a block count only in the block's own tile.
     """
     rows = sorted({r[0]: r for r in rows}.values(), key=lambda r: (len(r[3]), r[0]))
-    root, links = list(range(len(rows))), [0] * len(rows)
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    blocks = np.array([r[2] for r in rows])
-    two = len(set(blocks.tolist())) > 1
+    ids, copies, blocks = (np.array(column, dtype=np.int64) for column in list(zip(*rows))[:3])
+    two = len(np.unique(blocks)) > 1
+    group, links = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
     for i, found in linked_pairs([r[3] for r in rows], percent):
-        for j in found.tolist():
-            if two and blocks[i] == blocks[j]:
-                continue
-            links[i] += rows[j][1]
-            links[j] += rows[i][1]
-            a, b = find(i), find(j)
-            if a != b:
-                a, b = (a, b) if rows[a][0] < rows[b][0] else (b, a)
-                root[b] = a
-    return [(r[0], rows[find(i)][0], links[i]) for i, r in enumerate(rows) if links[i]]
+        if two:
+            found = found[blocks[found] != blocks[i]]
+        if not len(found):
+            continue
+        links[i] += copies[found].sum()
+        links[found] += copies[i]
+        joined = np.unique(group[np.append(found, i)])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    smallest = np.full(len(rows), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, group, ids)
+    linked = links > 0
+    return list(zip(ids[linked].tolist(), smallest[group[linked]].tolist(), links[linked].tolist()))
 
 
 def _link_tiles(percent: int):
@@ -232,20 +237,21 @@ def _families(signatures: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """Deal families over tiles: adds ``tile`` and ``block``, one row for each tile a set is in.
 
-    ``members`` has ``family``, ``set_id`` and ``n``, its set's size.  A family of up to
+    ``members`` has ``family``, ``set_id`` and ``n``, its set's size.  A family that weighs up to
     ``BLOCK_SHINGLES`` is one block and one tile.  A larger one is cut into size bands as wide
     as the similarity allows, so that only sets of one band or of neighbouring bands can link,
     and each band into blocks; there is a tile for each block and each two blocks that can link.
     """
     # A little wider than the similarity needs, so that rounding can't part two sizes at the limit.
     band = F.floor(F.log(F.col("n").cast("double")) / (1.001 * math.log(100 / percent))).cast("int")
-    whole = members.groupBy("family").agg(F.sum("n").alias("size"))
+    weight = F.greatest("n", F.lit(LEAST_WEIGHT))
+    whole = members.groupBy("family").agg(F.sum(weight).alias("size"))
     members = members.join(whole, "family")
     small = F.col("size") <= BLOCK_SHINGLES
     single = members.filter(small).withColumn("block", F.lit(0)).withColumn("tile", F.struct(
         "family", F.lit(0).alias("a"), F.lit(0).alias("i"), F.lit(0).alias("b"), F.lit(0).alias("j")))
     large = members.filter(~small).withColumn("band", band)
-    blocks = large.groupBy("family", "band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = large.groupBy("family", "band").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     near = blocks.select("family", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
                          F.struct(F.col("band").alias("band"), "blocks").alias("other"))
     near = near.groupBy("family", "band").agg(F.collect_set("other").alias("others"))  # three at most
