@@ -1,134 +1,74 @@
-"""Report ticks over a stream of samples: every ``every`` seconds of event time, per agent run.
-
-The agent reports the latest runtime and host sample and its running poll count on a
-timer.  Over a stream this is a stateful operator keyed by ``source``
-(``applyInPandasWithState`` with an event-time timeout): samples wait in state until the
-watermark passes the next tick, then ticks are emitted in order, also for intervals with
-no new samples.  Samples older than the watermark are dropped by Spark; a source that
-has been silent for ``idle_seconds`` of event time is forgotten.
+"""Reports over a stream of samples: every ``every_seconds`` of event time, per agent run.
+
+A report carries the run's latest runtime and host sample and its poll count so far.
+Every micro-batch stores its new samples, then reports anew on the runs that it touches,
+from their earliest new sample on, with the same as-of operator as the batch job.  So
+late samples correct the reports after them, a silent run keeps its count however long it
+pauses, and the result does not depend on how the stream was cut into micro-batches.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from typing import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from metricfold.operators.samples import CPU_FIELD, HOST_MEMORY, RUNTIME_FIELDS
+from metricfold.operators.samples import samples_asof
+from metricfold.streaming.store import VersionedTable
 
 REPORT_EVERY_SECONDS = 10
-_STATE = T.StructType([
-    T.StructField("next_tick", T.LongType()), T.StructField("polls", T.LongType()),
-    T.StructField("runtime", T.StringType()), T.StructField("host", T.StringType()),
-    T.StructField("pending", T.StringType()), T.StructField("last_seen", T.LongType()),
-])
-
-
-def _output_schema(runtime_types: dict[str, T.DataType]) -> T.StructType:
-    fields = [T.StructField("source", T.StringType()), T.StructField("tick_ts", T.TimestampType())]
-    fields += [T.StructField(f, runtime_types[f]) for f in RUNTIME_FIELDS]
-    fields += [T.StructField("RandomValue", T.DoubleType()), T.StructField("TotalMemory", T.DoubleType()),
-               T.StructField("FreeMemory", T.DoubleType()),
-               T.StructField(CPU_FIELD, T.ArrayType(T.DoubleType())), T.StructField("poll_count", T.LongType())]
-    return T.StructType(fields)
-
-
-def _samples(runtime: DataFrame, host: DataFrame) -> DataFrame:
-    """Both sample streams as one: ``source, ts, micros, kind, payload`` (payload as JSON text)."""
-    rt = runtime.select("source", "ts", F.lit("runtime").alias("kind"),
-                        F.to_json(F.struct(*RUNTIME_FIELDS, "RandomValue")).alias("payload"))
-    hs = host.select("source", "ts", F.lit("host").alias("kind"),
-                     F.to_json(F.struct(*HOST_MEMORY, CPU_FIELD)).alias("payload"))
-    both = rt.unionByName(hs).withColumn("ts", F.col("ts").cast("timestamp"))
-    return both.withColumn("micros", F.unix_micros("ts"))
-
-
-def _make_ticker(every_us: int, idle_us: int, runtime_types: dict[str, T.DataType]):
-    def zero(f):
-        return 0.0 if isinstance(runtime_types[f], T.DoubleType) else 0
-
-    def ticker(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (source,) = key
-        if state.exists:
-            next_tick, polls, rt, host, pending, last_seen = state.get
-            rt, host = json.loads(rt), json.loads(host)
-            pending = [tuple(p) for p in json.loads(pending)]
-        else:
-            next_tick, polls, rt, host, pending, last_seen = None, 0, None, None, [], None
-        seen = set((p[0], p[1]) for p in pending)
-        for pdf in batches:
-            for micros, kind, payload in zip(pdf["micros"], pdf["kind"], pdf["payload"]):
-                if (int(micros), kind) in seen:
-                    continue
-                seen.add((int(micros), kind))
-                pending.append((int(micros), kind, payload))
-                last_seen = int(micros) if last_seen is None else max(last_seen, int(micros))
-        if next_tick is None and pending:
-            # The first report comes one interval after the run's earliest sample.
-            next_tick = min(p[0] for p in pending) + every_us
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        pending.sort()
-        out = []
-        while next_tick is not None and next_tick <= watermark_us:
-            while pending and pending[0][0] <= next_tick:
-                _, kind, payload = pending.pop(0)
-                sample = json.loads(payload)
-                if kind == "runtime":
-                    rt, polls = sample, polls + 1
-                elif sample.get("TotalMemory") is not None and sample.get("FreeMemory") is not None:
-                    host = sample
-            row = {"source": source, "tick_ts": pd.Timestamp(next_tick, unit="us")}
-            for f in RUNTIME_FIELDS:
-                row[f] = rt[f] if rt else zero(f)
-            row["RandomValue"] = rt["RandomValue"] if rt else 0.0
-            for f in HOST_MEMORY:
-                row[f] = host[f] if host else 0.0
-            row[CPU_FIELD] = (host[CPU_FIELD] or []) if host else []
-            row["poll_count"] = polls
-            out.append(row)
-            next_tick += every_us
-        if last_seen is not None and not pending and watermark_us - last_seen > idle_us:
-            state.remove()
-        else:
-            state.update((next_tick, polls, json.dumps(rt), json.dumps(host), json.dumps(pending), last_seen))
-            if next_tick is not None:
-                state.setTimeoutTimestamp(max(next_tick // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out)
-
-    return ticker
-
-
-def report_stream(runtime: DataFrame, host: DataFrame, every_seconds: int = REPORT_EVERY_SECONDS,
-                  watermark: str = "1 hour", idle_seconds: int = 6 * 3600) -> DataFrame:
-    """Streaming frame of reports: one row per source and tick once the watermark has passed it.
-
-    The first tick of a source is ``every_seconds`` after its first sample.  Columns are
-    those of :func:`metricfold.operators.samples.samples_asof`.
-    """
-    runtime_types = {f.name: f.dataType for f in runtime.schema.fields}
-    samples = _samples(runtime, host).withWatermark("ts", watermark)
-    ticker = _make_ticker(every_seconds * 1_000_000, idle_seconds * 1_000_000, runtime_types)
-    return samples.groupBy("source").applyInPandasWithState(
-        ticker, _output_schema(runtime_types), _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def run_reports(runtime: DataFrame, host: DataFrame, root: str, every_seconds: int = REPORT_EVERY_SECONDS,
-                watermark: str = "1 hour") -> DataFrame:
-    """Run :func:`report_stream` into a Parquet file sink under ``root`` and return what it wrote."""
+def report_times(samples: DataFrame, since: DataFrame, every_seconds: int = REPORT_EVERY_SECONDS) -> DataFrame:
+    """``source, ts``: whole multiples of the interval between a run's first and last sample.
+
+    ``since`` has ``source, since``: only its runs get times, and none before ``since``.
+    """
+    every = every_seconds * 1_000_000
+    ends = samples.groupBy("source").agg(F.max(F.unix_micros("ts")).alias("last")).join(since, "source")
+    first = F.ceil(F.unix_micros("since") / F.lit(every)).cast("bigint")
+    last = F.floor(F.col("last") / F.lit(every)).cast("bigint")
+    ticks = ends.select("source", first.alias("a"), last.alias("b")).where("a <= b")
+    return ticks.select("source", F.explode(F.sequence("a", "b")).alias("tick")).select(
+        "source", F.timestamp_micros(F.col("tick") * every).alias("ts"))
+
+
+def run_reports(runtime: DataFrame, host: DataFrame, root: str,
+                every_seconds: int = REPORT_EVERY_SECONDS) -> DataFrame:
+    """Report on the sample streams until their input is consumed; returns all reports so far.
+
+    Columns are those of :func:`metricfold.operators.samples.samples_asof`.  Samples, reports
+    and the checkpoint stay under ``root``; a second call on it goes on where the first
+    ended.  Samples without a source or time are left out.
+    """
     spark = runtime.sparkSession
-    data = os.path.join(root, "reports")
-    stream = report_stream(runtime, host, every_seconds, watermark)
-    query = (stream.writeStream.format("parquet").outputMode("append").option("path", data)
-             .option("checkpointLocation", os.path.join(root, "checkpoint"))
-             .trigger(availableNow=True).start())
+    samples = VersionedTable(spark, os.path.join(root, "samples"))
+    reports = VersionedTable(spark, os.path.join(root, "reports"))
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        new = samples.write(batch, batch_id)
+        since = new.groupBy("source").agg(F.min("ts").alias("since"))
+        stored = spark.read.parquet(*[samples.path(v) for v in samples.committed() if v <= batch_id])
+        stored = stored.join(since.select("source"), "source", "left_semi")
+        polls = stored.where("kind = 'runtime'").select(*runtime.columns)
+        hosts = stored.where("kind = 'host'").select(*host.columns)
+        reports.write(samples_asof(polls, hosts, report_times(stored, since, every_seconds)), batch_id)
+
+    both = runtime.withColumn("kind", F.lit("runtime")).unionByName(
+        host.withColumn("kind", F.lit("host")), allowMissingColumns=True)
+    both = both.withColumn("ts", F.col("ts").cast("timestamp")).where("source IS NOT NULL AND ts IS NOT NULL")
+    query = (both.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+             .foreachBatch(report).trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.schema(stream.schema).parquet(data)
+    return _newest(reports)
+
+
+def _newest(reports: VersionedTable) -> DataFrame:
+    """The latest micro-batch's report of each run and time."""
+    versions = reports.committed()
+    if not versions:
+        raise ValueError(f"no samples have arrived below {reports.root}")
+    every = reports.spark.read.option("basePath", reports.root).parquet(*[reports.path(v) for v in versions])
+    turn = F.row_number().over(Window.partitionBy("source", "tick_ts").orderBy(F.desc("v")))
+    return every.withColumn("turn", turn).where("turn = 1").drop("turn", "v")

@@ -111,19 +111,36 @@ def test_stream_audit_copies_every_event_to_each_sink(spark):
         assert sorted((r["ts"], tuple(r["metric_ids"]), r["ip_address"]) for r in rows) == want
 
 
-def test_stream_reports_follow_the_samples(spark):
+def test_every_run_is_reported_from_its_first_to_its_last_sample(spark):
     base = data_dir("sf0.01")
-    reports = streams.stream_reports(spark, base).collect()
-    assert reports
-    by_source = {}
-    for r in reports:
-        by_source.setdefault(r["source"], []).append(r)
-    for rows in by_source.values():
-        rows.sort(key=lambda r: r["tick_ts"])
-        counts = [r["poll_count"] for r in rows]
-        assert counts == sorted(counts)
-        gaps = {(b["tick_ts"] - a["tick_ts"]).total_seconds() for a, b in zip(rows, rows[1:])}
-        assert gaps <= {10.0}
+    seen = {}
+    for table in ("runtime_samples", "host_samples"):
+        for r in spark.read.parquet(os.path.join(base, f"{table}.parquet")).select("source", F.unix_micros("ts")).collect():
+            seen.setdefault(r[0], []).append(r[1])
+    step = 10_000_000
+    want = sorted((source, tick * step) for source, times in seen.items()
+                  for tick in range(-(-min(times) // step), max(times) // step + 1))
+    reports = streams.stream_reports(spark, base)
+    assert sorted(map(tuple, reports.select("source", F.unix_micros("tick_ts")).collect())) == want
+
+
+def test_a_pause_keeps_the_count_and_a_late_sample_corrects_it(spark, tmp_path):
+    from metricfold.streaming.reports import run_reports
+
+    base = data_dir("sf0.01")
+    tables = {t: spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("runtime_samples", "host_samples")}
+    polls = tables["runtime_samples"].limit(1).drop("ts", "source").withColumn("source", F.lit("run"))
+    # Seconds of the polls in each delivery: the second comes a day later and brings a late one.
+    for name, seconds in (("a", [0, 10, 20]), ("b", [15, 86_400])):
+        times = spark.createDataFrame([(s,) for s in seconds], "s long").select(F.timestamp_seconds("s").alias("ts"))
+        polls.crossJoin(times).select(*tables["runtime_samples"].columns).coalesce(1).write.parquet(
+            str(tmp_path / "runtime" / name))
+        host = spark.readStream.schema(tables["host_samples"].schema).parquet(str(tmp_path / "runtime" / "none*"))
+        stream = spark.readStream.schema(tables["runtime_samples"].schema).parquet(str(tmp_path / "runtime" / "*"))
+        reports = run_reports(stream, host, str(tmp_path / "run"))
+    counts = dict(reports.select(F.unix_seconds("tick_ts"), "poll_count").collect())
+    assert len(counts) == 8641
+    assert [counts[s] for s in (0, 10, 20, 30, 86_390, 86_400)] == [1, 2, 4, 4, 4, 5]
 
 
 def test_bounded_dedupe_gives_the_same_state_for_timely_copies(spark, tmp_path):
@@ -169,7 +186,7 @@ def test_stream_reports_across_micro_batches(spark, tmp_path):
         .parquet(str(tmp_path / "in" / "runtime_samples" / "*"))
     hs = spark.readStream.schema(schemas["host_samples"]).option("maxFilesPerTrigger", 1) \
         .parquet(str(tmp_path / "in" / "host_samples" / "*"))
-    reports = run_reports(rt, hs, str(tmp_path / "run"), watermark="7 days")
+    reports = run_reports(rt, hs, str(tmp_path / "run"))
     ticks = reports.select("source", F.col("tick_ts").alias("ts"))
     runtime = spark.read.parquet(os.path.join(base, "runtime_samples.parquet"))
     host = spark.read.parquet(os.path.join(base, "host_samples.parquet"))
