@@ -29,11 +29,24 @@ class Rule:
     least: int = 1
 
 
+#: White space between the lines of a key, also as the escapes that strings in JSON or code have.
+_GAP = r"(?:\s|\\[nrt])"
+#: A private key from its BEGIN to its END line.  Where END is missing, the lines of base64 are the key; the last may be
+#: short.  Repeats are possessive, so that long texts need no stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}*+(?:Proc-Type:\s*+[\w,]++|DEK-Info:\s*+[\w,-]++))*+"
+    rf"(?:{_GAP}*+[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+    rf"(?:{_GAP}++[A-Za-z0-9+/]{{1,15}}+(?:={{1,2}}+|(?=[ \t]*(?:[\r\n]|\\[nr]|\Z))))?+"
+    r")?+"
+)
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{5,}"),

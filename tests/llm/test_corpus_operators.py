@@ -108,6 +108,25 @@ def test_secrets_are_found_where_the_rules_match(spark):
     assert trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up key blocks: no real key has these lines.
+    lines = ["MIIE" + "aB3+" * 15, "xY/9" * 16, "Qk9="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    info = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n"
+    texts = {
+        "\n".join(["a", begin, *lines, end, "b"]): "a\n[SECRET]\nb",
+        "\n".join(["a", begin, info, *lines, end, "b"]): "a\n[SECRET]\nb",
+        "\\n".join(['{"k": "' + begin, *lines, end + '"}']): '{"k": "[SECRET]"}',
+        "\n".join(["a", begin, *lines, "b c"]): "a\n[SECRET]\nb c",
+        "\n".join(["a", begin, info, *lines[:2], "xY/9"]): "a\n[SECRET]",
+        " ".join([begin, *lines, "b", begin, *lines, end, "c"]): "[SECRET] b [SECRET] c",
+        f"The line {begin} starts a key.": "The line [SECRET] starts a key.",
+        "\n".join([begin, *lines[:2] * 20_000, end]): "[SECRET]",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in mask_secrets(table).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_mix_reaches_targets(docs):
     rows = training_positions(docs).collect()
     sizes, taken = sum(r["size"] for r in rows), sum(r.taken for r in rows)
