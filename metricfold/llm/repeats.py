@@ -86,12 +86,12 @@ def _piece(data, offsets, ids, marks, window) -> pa.RecordBatch | None:
     inside = np.arange(len(full)) - begin[np.cumsum(cut) - 1]
     begin = np.flatnonzero(inside % RUN == 0)
     bit = np.left_shift(np.int64(1), inside % RUN)
-    tails = pa.array((full >> np.uint64(32)).astype(np.uint32).view(np.int32), mask=repeated)
+    hashes = pa.array(full.view(np.int64), mask=repeated)
     return pa.record_batch(
         [
             ids.take(pa.array(owner[begin])), marks.take(pa.array(owner[begin])),
             pa.array(anchors[begin].view(np.int64)), pa.array(start[begin].astype(np.int32)),
-            pa.ListArray.from_arrays(pa.array(np.append(begin, len(full)).astype(np.int32)), tails),
+            pa.ListArray.from_arrays(pa.array(np.append(begin, len(full)).astype(np.int32)), hashes),
             pa.array(np.add.reduceat(np.where(repeated, bit, 0), begin)),
         ],
         names=["doc_id", "text_hash", "anchor", "start", "windows", "known"],
@@ -143,7 +143,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = docs.select("doc_id", "text", F.hash("text").alias("text_hash")).mapInArrow(
         _runs(window),
-        f"doc_id {kind}, text_hash int, anchor long, start int, windows array<int>, known long",
+        f"doc_id {kind}, text_hash int, anchor long, start int, windows array<long>, known long",
     )
     shared = F.count("*").over(Window.partitionBy("anchor")) > 1
     runs = runs.withColumn("shared", shared).filter("shared OR known <> 0")

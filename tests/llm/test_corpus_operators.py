@@ -84,6 +84,12 @@ def test_repeats_equal_a_search_of_all_windows(docs):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_passages_with_different_edges_are_no_repeats(spark):
+    shared = " ".join(f"w{i}" for i in range(19))
+    table = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{shared} edge"), "id").alias("text"))
+    assert remove_repeats(table).agg(F.sum("n_removed")).first()[0] == 0
+
+
 def test_neighbours_equal_double_precision_search(spark):
     random = np.random.default_rng(5)
     rows = [(i, v.tolist()) for i, v in enumerate(random.normal(size=(300, 16)))]
