@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: filter, de-duplicate, mask secrets, mix sources, encode.
 
 ``STAGES`` lists the steps.  Each takes ``(spark, docs, base_dir)`` and returns what it keeps of ``docs``, with the
-columns of the documents table; the last returns token ids.  :func:`run` applies them in order and writes
+columns of the documents table; the last returns token ids and each text's place in the training order.  :func:`run` applies them in order and writes
 each result to the shared folder before the next step reads it, so that a lost executor costs
 one step at most.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from metricfold.context import materialize, new_run_dir, read_table
 from metricfold.llm.byte_bpe import encode_texts
 from metricfold.llm.jaccard_join import drop_near_duplicates
-from metricfold.llm.mixing import mix_sources
+from metricfold.llm.mixing import in_written_order, mix_sources
 from metricfold.llm.quality import keep_good, train
 from metricfold.llm.secret_scan import mask_secrets
 
@@ -42,9 +42,15 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every text under the multilingual vocabulary in ``TOKENIZER_DIR``."""
+    """Token ids of every text under the multilingual vocabulary in ``TOKENIZER_DIR``, in the order of ``docs``.
+
+    Sorting by ``place`` gives that order again, however the result is read.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return encode_texts(docs, path).select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"))
+    docs = in_written_order(docs.select("doc_id", "lang", "source", "text"))
+    return encode_texts(docs, path).select(
+        "place", "doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens")
+    )
 
 
 STAGES = [

@@ -122,7 +122,8 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` in training order, each as often as the mix reads it; columns as in ``docs``.
 
     Settings are those of :func:`training_positions`.  A document that is read in part only,
-    where its source reaches its target, is kept whole.  Partitions are ranges of the order.
+    where its source reaches its target, is kept whole.  Partitions are ranges of the order; once written
+    to files, :func:`in_written_order` restores it.
     """
     plan = training_positions(docs, **settings).select("row", "positions")
     # Rows that agree in all that tells them apart take turns; the window shares the join's shuffle.
@@ -134,3 +135,19 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
         .select("own", F.explode("positions").alias("position"))
         .repartitionByRange("position").sortWithinPartitions("position").select("own.*")
     )
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Rows in the order in which they were written, with ``place``, a number that grows in that order.
+
+    ``docs`` must come straight from Parquet files that Spark wrote.  It reads large files first,
+    so the order of partitions is found in the files' names, and that of rows in their places in the file.
+    """
+    name = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("long")
+    written = F.struct(
+        number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("piece"), name.alias("name"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    rows = docs.select("*", written.alias("written")).repartitionByRange("written").sortWithinPartitions("written")
+    return rows.select(*docs.columns, F.monotonically_increasing_id().alias("place"))

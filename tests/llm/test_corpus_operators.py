@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import encode
 from metricfold.llm.byte_bpe import SPLIT, Codec, Vocabulary, decode_tokens, encode_texts
 from metricfold.llm.components import connected_components
 from metricfold.llm.html_text import extract_main_text, main_text
@@ -156,6 +157,17 @@ def test_tokens_decode_to_the_text_and_equal_another_encoder(docs):
     assert [t.tolist() for t in Codec(vocabulary).encode(odd)] == [plain.encode_ordinary(t) for t in odd]
 
 
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
+def test_tokens_keep_the_training_order(spark, tmp_path):
+    # Later files are larger, and Spark reads large files first.
+    rows = [(i * 7 % 80, "en", "a", sentence(i, 20 * i + 1), i) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string, n long")
+    table.repartitionByRange(8, "n").sortWithinPartitions("n").drop("n").write.parquet(str(tmp_path / "mix"))
+    encode(spark, spark.read.parquet(str(tmp_path / "mix")), "").write.parquet(str(tmp_path / "tokens"))
+    got = spark.read.parquet(str(tmp_path / "tokens")).orderBy("place").collect()
+    assert [r.doc_id for r in got] == [r[0] for r in rows]
+
+
 def test_fingerprints_of_equal_and_edited_texts(docs):
     words = lexicon(docs, (0.0, 1.0))
     got = {r.doc_id: r.fingerprint for r in fingerprints(docs, words).collect()}
