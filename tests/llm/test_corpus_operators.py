@@ -9,6 +9,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from corpus_pipeline import encode
 from metricfold.llm.byte_bpe import SPLIT, Codec, Vocabulary, decode_tokens, encode_texts
 from metricfold.llm.components import connected_components
 from metricfold.llm.html_text import extract_main_text, main_text
-from metricfold.llm.imatch import edit_trial, edited, fingerprints, lexicon
+from metricfold.llm.imatch import edit_trial, edited, fingerprints, in_lexicon, lexicon, text_terms
 from metricfold.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from metricfold.llm.mixing import mix_sources, training_positions
 from metricfold.llm.nearest import nearest_neighbours
@@ -178,6 +179,18 @@ def test_fingerprints_of_equal_and_edited_texts(docs):
     assert len(edit_trial(docs, words).collect()) == docs.count()
 
 
+def test_fingerprints_of_a_text_that_many_rows_copy(spark):
+    base = sentence(999, 200)
+    rows = [(i, f"{base} n{i}" if i % 6 == 0 else base if i % 3 == 0 else sentence(i, 200)) for i in range(120)]
+    table = spark.createDataFrame([*rows, (120, " ".join(f"own{i}" for i in range(200)))], "doc_id long, text string")
+    words = lexicon(table)
+    assert len(in_lexicon(next(text_terms(pa.array([base]))), words)) > 100
+    trial = {r.doc_id: r for r in edit_trial(table, words).collect()}
+    assert np.mean([trial[i].near_edited > trial[i].near_next for i in range(0, 120, 3)]) > 0.9
+    # No other text has the words of the last one, so all of its terms count.
+    assert trial[120].near_edited > 0.2 and trial[120].near_next == 0
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy.</div><article><h1>A &amp; B</h1>"
