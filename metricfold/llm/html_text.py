@@ -3,7 +3,8 @@
 Every text node has a path of block elements from the root down.  Article text gathers on few
 paths, in long and punctuated nodes; menus, teasers and notices are many short ones.  So text
 length and punctuation are summed per path, smoothed over neighbouring nodes and fused into
-one ratio; a page's content is what lies on paths above a threshold.
+one ratio; a page's content is what lies on paths above a threshold.  Within an article, names such as
+"related" or "share" lower the ratio of a path.
 """
 
 from __future__ import annotations
@@ -44,6 +45,14 @@ ASIDE_NAMES = re.compile(
     r"subscribe|toolbar|widgets?)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: What each such word within an article or main element leaves of a path's ratio.
+NAMED = 0.25
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Blocks of running text.  Their ids are anchors, named after what the text says.
+FLOW = HEADINGS | {
+    "blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "table", "tbody", "tfoot",
+    "thead", "tr", "ul",
+}
 #: Elements that a new one of the same kind closes.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
@@ -53,17 +62,18 @@ THRESHOLD = 0.15
 
 @dataclass
 class Node:
-    """Text of one block: its path, what it says, and how much of that is links."""
+    """Text of one block: its path, what it says, how much of that is links, and what names leave of its ratio."""
 
     path: tuple[str, ...]
     text: str
     linked: int
+    weight: float = 1.0
 
 
 def text_nodes(page: str) -> list[Node]:
     """Blocks of a page in order, without parts that are marked as no article text."""
     nodes: list[Node] = []
-    stack: list[tuple[str, str, bool]] = []  # element, its name in paths, whether it or one above is left out
+    stack: list[tuple[str, str, bool, float]] = []  # element, its name in paths, whether it or one above is left out, weight
     parts: list[str] = []
     links, linked = 0, 0
 
@@ -71,7 +81,7 @@ def text_nodes(page: str) -> list[Node]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            nodes.append(Node(tuple(s[1] for s in stack), text, linked))
+            nodes.append(Node(tuple(s[1] for s in stack), text, linked, stack[-1][3] if stack else 1.0))
         parts.clear()
         linked = 0
 
@@ -117,15 +127,30 @@ def text_nodes(page: str) -> list[Node]:
                 close(CLOSES[name], {"ul", "ol", "dl", "table", "menu"})
             if name in EMPTY:
                 continue
-            names = " ".join(a or b or c for _, a, b, c in NAMES.findall(tag[3]))
-            aside = name in ASIDE or (name not in ("html", "body", "main", "article") and bool(ASIDE_NAMES.search(names)))
+            found = [(kind.lower(), a or b or c) for kind, a, b, c in NAMES.findall(tag[3])]
+            names = " ".join(value for _, value in found)
+            aside, weight = name in ASIDE, stack[-1][3] if stack else 1.0
+            if name not in ("html", "body", "main", "article"):
+                if any(s[0] in ("main", "article") for s in stack):
+                    telling = " ".join(value for kind, value in found if kind != "id" or name not in FLOW)
+                    weight *= NAMED ** len(ASIDE_NAMES.findall(telling))
+                else:
+                    aside = aside or bool(ASIDE_NAMES.search(names))
             if name == "article" and re.search(r"(?:^|[\s_-])(?:comment|reply)", names, re.IGNORECASE):
                 aside = True
-            stack.append((name, f"{name}.{names}" if names else name, aside or bool(stack and stack[-1][2])))
+            stack.append((name, f"{name}.{names}" if names else name, aside or bool(stack and stack[-1][2]), weight))
     flush()
     return nodes
 
 
+def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The part of a page that a path's headings, lists and paragraphs belong to."""
+    end = len(path)
+    while end and path[end - 1].split(".")[0] in FLOW:
+        end -= 1
+    return path[:end]
+
+
 def content(nodes: list[Node]) -> list[Node]:
     """Nodes on the paths that carry a page's main text."""
     if not nodes:
@@ -133,21 +158,32 @@ def content(nodes: list[Node]) -> list[Node]:
     own = np.array([max(0, len(n.text) - 2 * n.linked) + 10 * len(PUNCTUATION.findall(n.text)) for n in nodes], float)
     kernel = np.array([1.0, 2.0, 4.0, 2.0, 1.0])
     around = np.convolve(np.pad(own, 2), kernel, "valid") / np.convolve(np.pad(np.ones_like(own), 2), kernel, "valid")
-    fused = (own + around) / 2
+    # What is beside a part with a telling name says nothing about it.
+    fused = np.where([n.weight < 1 for n in nodes], own, (own + around) / 2) * [n.weight for n in nodes]
     ratios: dict[tuple[str, ...], list[float]] = {}
     for node, value in zip(nodes, fused):
         ratios.setdefault(node.path, []).append(value)
     total = {path: sum(values) for path, values in ratios.items()}
     best = max(total, key=total.get)
     least = THRESHOLD * total[best] / len(ratios[best])
-    # Headings, lists and short paragraphs of the article lie beside its best path.
+    rich = {path for path in total if total[path] / len(ratios[path]) >= least}
     marked = [i for i, name in enumerate(best) if name.split(".")[0] in ("article", "main")]
-    holder = best[: marked[-1] + 1] if marked else best[:-1]
-    whole = len(holder) > 2 or bool(marked)
-    return [
-        n for n in nodes
-        if (whole and n.path[: len(holder)] == holder) or (not marked and total[n.path] / len(ratios[n.path]) >= least)
-    ]
+    if not marked:
+        # Headings, lists and short paragraphs of the article lie beside its best path.
+        holder = best[:-1]
+        return [n for n in nodes if (len(holder) > 2 and n.path[: len(holder)] == holder) or n.path in rich]
+    holder = best[: marked[-1] + 1]
+    inside = [n for n in nodes if n.path[: len(holder)] == holder]
+    # Headings, lists and short paragraphs count with the text in the same part of the page, headings also with what follows.
+    parts = {_container(n.path) for n in inside if n.path in rich}
+    kept, follows = [], False
+    for node in reversed(inside):
+        heading = node.path[-1].split(".")[0] in HEADINGS
+        plain = heading or node.weight == 1
+        follows = node.path in rich or (plain and _container(node.path) in parts) or (heading and follows)
+        if follows:
+            kept.append(node)
+    return kept[::-1]
 
 
 def main_text(page: str | None) -> str:

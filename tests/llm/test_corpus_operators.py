@@ -201,6 +201,20 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in extract_main_text(table).orderBy("page_id").collect()] == [main_text(page), "", ""]
 
 
+def test_main_text_keeps_named_sections_and_drops_teasers():
+    long = [f"{sentence(i, 60)}, {sentence(i + 50, 20)}." for i in range(8)]
+    article = (
+        f"<h1>Title</h1><p>{long[0]}<p>Short.<p id='social-effects'>Also short.<ul><li>One<li>Two</ul><h2 id='search-results'>Found</h2>"
+        f"<p>{long[1]}<section id='legal-history'><h2>Law</h2><p>{long[2]}<p>{long[3]}</section>"
+    )
+    kept = ["Title", long[0], "Short.", "Also short.", "One", "Two", "Found", long[1], "Law", long[2], long[3]]
+    asides = "<div class='share'>Tell others.</div><div class='comments'><p>Nice text, thanks.</div>"
+    cards = "".join(f"<div class='card'><h3><a href=x>Story {i}</a></h3><p>Read on.</p></div>" for i in range(6))
+    for name in ("article", "main"):
+        page = f"<html><body><{name}>{article}{asides}<div class='cards'>{cards}</div></{name}></body></html>"
+        assert main_text(page).split("\n") == kept
+
+
 def test_classifiers_score_held_out_texts(spark):
     bad = ["dreadful", "awful"]
     rows = [(i, sentence(i, 60) + (f" {bad[i % 2]}{i % 7}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
