@@ -21,6 +21,8 @@ from metricfold.llm.words import Words, distinct, mix, text_slices
 #: Lengths in bytes of the word beginnings that count as terms, beside the whole word.
 BEGINNINGS = (4, 5, 6)
 BUCKET_BITS = 18
+#: Part of their value with which terms enter that tell nothing on their own.
+SHADE = 0.1
 
 
 def term_ids(texts: pa.Array, known: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -45,17 +47,21 @@ def term_ids(texts: pa.Array, known: np.ndarray | None = None) -> Iterator[np.nd
 
 
 def _evidence(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How many times likelier each term is in texts of label 1, as a logarithm; 0 where that may be chance.
+    """Value with which each term enters the machine; 0 for terms that no text has.
 
-    These are the values with which terms enter the machine.  Without them, the thousands of
-    ordinary words of a long text would drown the few that matter.
+    It is how many times likelier the term is in texts of label 1, as a logarithm.  Where that may be chance, the
+    term may still matter beside another.  It then enters by its inverse document frequency, less the rarer
+    it was seen, and at a small part of that: otherwise the thousands of ordinary words of a long text would drown
+    the few that matter.
     """
     share = labels.mean()
     seen = [np.bincount(np.concatenate([t for t, y in zip(terms, labels) if y == kind]), minlength=1 << BUCKET_BITS)
             for kind in (0, 1)]
     without, with_ = seen[0] + 2 * (1 - share), seen[1] + 2 * share
     ratio = np.log(with_ / without) - np.log(share / (1 - share))
-    return np.where(np.abs(ratio) > 2.5 * np.sqrt(1 / without + 1 / with_), ratio, 0)
+    part = (seen[0] + seen[1]) / len(terms)
+    alone = SHADE * np.sqrt(part) * np.log((1 + 1 / len(terms)) / np.maximum(part, 1 / len(terms)))
+    return np.where(np.abs(ratio) > 2.5 * np.sqrt(1 / without + 1 / with_), ratio, alone)
 
 
 @dataclass
@@ -76,7 +82,7 @@ class FactorizationMachine:
 
 
 def fit(terms: list[np.ndarray], labels: np.ndarray, size: int = 4, turns: int = 15, seed: int = 7) -> FactorizationMachine:
-    """Learn by adaptive gradient steps over small batches; terms without evidence are left out.
+    """Learn by adaptive gradient steps over small batches; terms that no text has are left out.
 
     With labels of one kind only, every score is that kind's share, held off 0 and 1.
     """
@@ -96,8 +102,9 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, size: int = 4, turns: int =
 
     random = np.random.default_rng(seed)
     w = np.zeros(len(known))
-    v = random.normal(0, 0.01, (len(known), size))
-    w_sum, v_sum = np.full(w.shape, 1e-2), np.full(v.shape, 1e-2)
+    v = random.normal(0, 0.1, (len(known), size))
+    # Pairs of weak terms start with tiny gradients, which a larger sum would hold back.
+    w_sum, v_sum = np.full(w.shape, 1e-2), np.full(v.shape, 1e-6)
     bias, rate, decay = model.bias, 0.1, 1e-4
     for turn in range(turns):
         order = random.permutation(len(terms))
@@ -119,7 +126,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, size: int = 4, turns: int =
             pull = (off[owner] * value)[:, None] * (total[owner] - rows)
             step = np.stack([np.bincount(back, pull[:, f]) for f in range(size)], axis=1) + decay * v[touched]
             v_sum[touched] += step * step
-            v[touched] -= 0.3 * rate * step / np.sqrt(v_sum[touched])
+            v[touched] -= rate * step / np.sqrt(v_sum[touched])
     model.bias, model.weights[known], model.vectors[known] = float(bias), w * evidence, v * evidence[:, None]
     return model
 

@@ -215,6 +215,18 @@ def test_main_text_keeps_named_sections_and_drops_teasers():
         assert main_text(page).split("\n") == kept
 
 
+def test_toxicity_learns_pairs_of_terms(spark):
+    # Made-up texts: each word alone is as common in both classes, only the pair tells them apart.
+    rows = [
+        (i, f"{sentence(i, 10)} {('vile', 'kind')[i // 2 % 2]} {sentence(-i % 9973, 10)} {('xenians', 'yorbans')[i % 2]}",
+         int(i % 2 == i // 2 % 2))
+        for i in range(3000)
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r.score for r in toxicity_scores(table, table.filter("doc_id < 2600")).collect()}
+    assert np.mean([(got[i] >= 0.5) == bool(y) for i, _, y in rows[2600:]]) > 0.9
+
+
 def test_classifiers_score_held_out_texts(spark):
     bad = ["dreadful", "awful"]
     rows = [(i, sentence(i, 60) + (f" {bad[i % 2]}{i % 7}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
