@@ -2,8 +2,8 @@
 
 A report carries the run's latest runtime and host sample and its poll count so far.
 Every micro-batch stores its new samples, then reports anew on the runs that it touches,
-from their earliest new sample on, with the same as-of operator as the batch job.  So
-late samples correct the reports after them, a silent run keeps its count however long it
+from their earliest new sample on or from the last one stored before, whichever is earlier, with
+the same as-of operator as the batch job.  So late samples correct the reports after them, a silent run keeps its count however long it
 pauses, and the result does not depend on how the stream was cut into micro-batches.
 """
 
@@ -49,6 +49,11 @@ def run_reports(runtime: DataFrame, host: DataFrame, root: str,
     def report(batch: DataFrame, batch_id: int) -> None:
         new = samples.write(batch, batch_id)
         since = new.groupBy("source").agg(F.min("ts").alias("since"))
+        earlier = [samples.path(v) for v in samples.committed() if v < batch_id]
+        if earlier:
+            # Times between a run's last stored sample and its first new one have no report yet.
+            until = spark.read.parquet(*earlier).groupBy("source").agg(F.max("ts").alias("until"))
+            since = since.join(until, "source", "left").select("source", F.least("since", "until").alias("since"))
         stored = spark.read.parquet(*[samples.path(v) for v in samples.committed() if v <= batch_id])
         stored = stored.join(since.select("source"), "source", "left_semi")
         polls = stored.where("kind = 'runtime'").select(*runtime.columns)

@@ -143,6 +143,23 @@ def test_a_pause_keeps_the_count_and_a_late_sample_corrects_it(spark, tmp_path):
     assert [counts[s] for s in (0, 10, 20, 30, 86_390, 86_400)] == [1, 2, 4, 4, 4, 5]
 
 
+def test_times_between_two_deliveries_are_reported(spark, tmp_path):
+    from metricfold.streaming.reports import run_reports
+
+    base = data_dir("sf0.01")
+    tables = {t: spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("runtime_samples", "host_samples")}
+    polls = tables["runtime_samples"].limit(1).drop("ts", "source").withColumn("source", F.lit("run"))
+    for name, seconds in (("a", [0, 109]), ("b", [111, 205])):
+        times = spark.createDataFrame([(s,) for s in seconds], "s long").select(F.timestamp_seconds("s").alias("ts"))
+        polls.crossJoin(times).select(*tables["runtime_samples"].columns).coalesce(1).write.parquet(
+            str(tmp_path / "runtime" / name))
+        host = spark.readStream.schema(tables["host_samples"].schema).parquet(str(tmp_path / "runtime" / "none*"))
+        stream = spark.readStream.schema(tables["runtime_samples"].schema).parquet(str(tmp_path / "runtime" / "*"))
+        reports = run_reports(stream, host, str(tmp_path / "run"))
+    counts = dict(reports.select(F.unix_seconds("tick_ts"), "poll_count").collect())
+    assert counts == {s: 1 if s < 109 else 2 if s < 111 else 3 for s in range(0, 201, 10)}
+
+
 def test_bounded_dedupe_gives_the_same_state_for_timely_copies(spark, tmp_path):
     base = data_dir("sf0.01")
     stream = S.table_stream(spark, base, "metric_updates")
