@@ -12,6 +12,7 @@ from pyspark.sql.types import BinaryType
 
 from metricfold.context import read_table
 from metricfold.llm.byte_bpe import decode_tokens, encode_texts
+from metricfold.llm.exact_copies import exact_copies
 from metricfold.llm.html_text import extract_main_text
 from metricfold.llm.imatch import edit_trial, lexicon
 from metricfold.llm.jaccard_join import near_duplicates
@@ -117,3 +118,8 @@ def fingerprint_trial(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
     )
+
+
+def exact_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which row of each group of equal texts stays: the one with the largest id."""
+    return exact_copies(read_table(spark, base_dir, "documents"), keep="largest")
