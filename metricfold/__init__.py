@@ -1,4 +1,4 @@
-"""metricfold: counter and gauge metrics as Spark DataFrame jobs.
+"""metricfold: counters and gauges as Spark DataFrame jobs.
 
 Updates arrive as rows (or as raw request bodies that decode to rows). They are
 validated, folded per id (counters add, gauges keep the latest value, an id keeps

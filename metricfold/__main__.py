@@ -1,6 +1,6 @@
 """Run one metricfold job from the command line and write its result.
 
-    python -m metricfold upsert_batches /data/metrics /data/out/state
+    python -m metricfold upsert_batches /data/tables /data/out/state
     python -m metricfold --list
 
 The job reads ``<base_dir>/<table>.parquet`` and its result is written as Parquet (or JSON

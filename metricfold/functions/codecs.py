@@ -175,8 +175,8 @@ def gzip_bytes(body: bytes | None) -> bytes | None:
     return None if body is None else gzip.compress(bytes(body), mtime=0)
 
 
-def _metrics_messages():
-    fdp = descriptor_pb2.FileDescriptorProto(name="metricfold/metrics.proto", package="metricfold", syntax="proto3")
+def _batch_messages():
+    fdp = descriptor_pb2.FileDescriptorProto(name="metricfold/updates.proto", package="metricfold", syntax="proto3")
     metric = fdp.message_type.add(name="Metric")
     f = descriptor_pb2.FieldDescriptorProto
     metric.field.add(name="id", number=1, type=f.TYPE_STRING, label=f.LABEL_OPTIONAL)
@@ -187,12 +187,12 @@ def _metrics_messages():
     enum = metric.enum_type.add(name="MType")
     enum.value.add(name="GAUGE", number=0)
     enum.value.add(name="COUNTER", number=1)
-    batch = fdp.message_type.add(name="UpdateMetricsRequest")
-    batch.field.add(name="metrics", number=1, type=f.TYPE_MESSAGE, type_name=".metricfold.Metric",
+    batch = fdp.message_type.add(name="UpdateBatch")
+    batch.field.add(name="updates", number=1, type=f.TYPE_MESSAGE, type_name=".metricfold.Metric",
                     label=f.LABEL_REPEATED)
     pool = descriptor_pool.DescriptorPool()
     pool.Add(fdp)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("metricfold.UpdateMetricsRequest"))
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("metricfold.UpdateBatch"))
 
 
 _BATCH_MESSAGE = None
@@ -202,7 +202,7 @@ COUNTER_TYPE = 1
 def _batch_class():
     global _BATCH_MESSAGE
     if _BATCH_MESSAGE is None:
-        _BATCH_MESSAGE = _metrics_messages()
+        _BATCH_MESSAGE = _batch_messages()
     return _BATCH_MESSAGE
 
 
@@ -215,14 +215,14 @@ def decode_proto_batch(body: bytes | None) -> list[tuple] | None:
         msg.ParseFromString(bytes(body))
     except Exception:
         return None
-    return [(m.id, int(m.type), int(m.delta), float(m.value)) for m in msg.metrics]
+    return [(m.id, int(m.type), int(m.delta), float(m.value)) for m in msg.updates]
 
 
-def encode_proto_batch(metrics: list[tuple]) -> bytes:
+def encode_proto_batch(updates: list[tuple]) -> bytes:
     """Protobuf bytes for ``(id, type, delta, value)`` tuples in order."""
     msg = _batch_class()()
-    for id_, mtype, delta, value in metrics:
-        m = msg.metrics.add()
+    for id_, mtype, delta, value in updates:
+        m = msg.updates.add()
         m.id = id_ or ""
         m.type = mtype
         m.delta = delta or 0

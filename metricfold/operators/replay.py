@@ -28,14 +28,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricfold.context import cut_lineage_counted
-from metricfold.functions.columns import add_int64, audit_time, wrap_int64
+from metricfold.context import cut_lineage, cut_lineage_counted, materialize, new_run_dir
+from metricfold.functions.columns import audit_time, wrap_int64
 from metricfold.operators.updates import batch_status, distinct_ids_of, fold_rows, merge_into_state
 
-# Largest flagged-pair or decision table that is broadcast; larger ones use a shuffle join.
-BROADCAST_ROWS = 2_000_000
-
-
 @dataclass
 class Replay:
     """Results of one replay: final state, one outcome per batch, the accepted folded rows and audit events."""
@@ -64,12 +60,6 @@ def _keep(df: DataFrame, kept: list) -> DataFrame:
     return df
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Broadcast hint for a frame whose row count (``rows``, or counted here) is checked against ``limit``."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
-
-
 def _per_id_changes(accepted: DataFrame) -> DataFrame:
     """Fold accepted per-batch rows into one change per id (first batch gives type, hash, off-type field)."""
     is_counter = F.col("mtype") == "counter"
@@ -118,7 +108,7 @@ def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None =
                           .alias("kind"))
                   .where(F.col("kind").isNotNull()))
     flagged = _keep(classified, kept)
-    marked = candidates.select("seq", "id", "mtype").join(_small(flagged), ["id", "mtype"], "left")
+    marked = candidates.select("seq", "id", "mtype").join(flagged, ["id", "mtype"], "left")
     per_seq = marked.groupBy("seq").agg(
         F.max((F.col("kind") == "state").cast("int")).alias("state_conflict"),
         F.max((F.col("kind") == "contested").cast("int")).alias("contested"),
@@ -139,11 +129,10 @@ def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None =
         marked.where(F.col("kind") == "contested").select("seq", "id", "mtype")
         .join(undecided_seqs, "seq", "left_semi"))
     fixed = pending.limit(0).select("id", F.col("mtype").alias("fixed_type"), F.col("seq").alias("fixed_seq"))
-    n_fixed = 0
     while n_pending > 0:
         rounds += 1
         # Step 2: reject batches contradicting a type fixed by an earlier accepted batch.
-        clash = (pending.join(_small(fixed, rows=n_fixed), "id")
+        clash = (pending.join(fixed, "id")
                  .where((F.col("fixed_type") != F.col("mtype")) & (F.col("fixed_seq") < F.col("seq")))
                  .select("seq").distinct())
         open_rows = pending.join(clash, "seq", "left_anti")
@@ -162,7 +151,7 @@ def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None =
         newly_fixed = (pending.join(round_decided.where(F.col("accepted")), "seq", "left_semi")
                        .groupBy("id").agg(F.min_by("mtype", "seq").alias("fixed_type"),
                                           F.min("seq").alias("fixed_seq")))
-        fixed, n_fixed = cut_lineage_counted(
+        fixed = cut_lineage(
             fixed.unionByName(newly_fixed).groupBy("id")
             .agg(F.min_by("fixed_type", "fixed_seq").alias("fixed_type"), F.min("fixed_seq").alias("fixed_seq")))
         pending, n_pending = cut_lineage_counted(pending.join(round_decided, "seq", "left_anti"))
@@ -210,41 +199,48 @@ def audit_events(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     meta_fields = [c for c in ("ts", "client_ip") if c in cols]
     ids = distinct_ids_of(accepted.select("seq", "id", F.col("first_pos").alias("pos")))
     if not meta_fields:
-        return ids.select(F.lit(None).cast("bigint").alias("ts"), F.col("ids").alias("metrics"),
+        return ids.select(F.lit(None).cast("bigint").alias("ts"), F.col("ids").alias("metric_ids"),
                           F.lit("").alias("ip_address"), "seq")
     meta = rows.groupBy("seq").agg(F.min_by(F.struct(*meta_fields), "pos").alias("m"))
     ts = audit_time(F.col("m.ts")) if "ts" in cols else F.lit(None).cast("bigint")
     ip = F.coalesce(F.col("m.client_ip"), F.lit("")) if "client_ip" in cols else F.lit("")
-    return ids.join(meta, "seq").select(ts.alias("ts"), F.col("ids").alias("metrics"), ip.alias("ip_address"), "seq")
+    return ids.join(meta, "seq").select(ts.alias("ts"), F.col("ids").alias("metric_ids"), ip.alias("ip_address"), "seq")
 
 
-def running_state(state: DataFrame, accepted: DataFrame, bucket_width: int = 4096) -> DataFrame:
+def running_state(state: DataFrame, accepted: DataFrame) -> DataFrame:
     """The full row a read would see for each id right after each accepted batch that touches it.
 
-    Counter totals are prefix sums over ``seq``.  To keep a hot id from landing in one task,
-    the prefix sum is split: totals per ``(id, seq bucket)`` are prefix-summed per id (one row
-    per bucket), and rows are then prefix-summed inside ``(id, bucket)`` windows.
+    A prefix scan over ranges of ``(id, seq)``: an id's stored row comes first, then its accepted rows.
+    Every partition scans its own range.  Only the id at a partition's start can have earlier
+    rows elsewhere, so one row per partition, with what that id came to before, completes the scan.  An id
+    with very many rows is thus spread over many tasks, and nothing is joined by id.
     """
-    s = state.select("id", F.col("mtype").alias("s_mtype"), F.col("delta").alias("s_delta"),
-                     F.col("value").alias("s_value"))
-    first = (accepted.groupBy("id")
-             .agg(F.min_by(F.struct("mtype", "delta", "value"), "seq").alias("f")))
-    rows = accepted.withColumn("bucket", F.floor(F.col("seq") / bucket_width))
-    counters = rows.where(F.col("mtype") == "counter")
-    bucket_tot = counters.groupBy("id", "bucket").agg(F.sum(F.col("delta").cast("decimal(38,0)")).alias("tot"))
-    w_bucket = Window.partitionBy("id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_tot.select("id", "bucket", F.coalesce(F.sum("tot").over(w_bucket), F.lit(0)).alias("offset"))
-    w_rows = Window.partitionBy("id", "bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = (counters.join(offsets, ["id", "bucket"])
-               .select("seq", "id", (F.col("offset") + F.sum(F.col("delta").cast("decimal(38,0)")).over(w_rows))
-                       .alias("run")))
-    out = (rows.join(running, ["seq", "id"], "left").join(s, "id", "left").join(first, "id"))
-    stored = F.col("s_mtype").isNotNull()
-    mtype = F.when(stored, F.col("s_mtype")).otherwise(F.col("f.mtype"))
-    delta = (F.when(mtype == "counter",
-                    F.when(stored & F.col("s_delta").isNotNull(), add_int64(F.col("s_delta"), F.col("run")))
-                    .otherwise(wrap_int64(F.col("run"))))
-             .otherwise(F.when(stored, F.col("s_delta")).otherwise(F.col("f.delta"))))
-    value = (F.when(mtype == "gauge", F.col("value"))
-             .otherwise(F.when(stored, F.col("s_value")).otherwise(F.col("f.value"))))
-    return out.select("seq", "id", mtype.alias("mtype"), delta.alias("delta"), value.alias("value"))
+    first = F.struct("mtype", "delta", "value")
+    stored = state.select(F.lit(None).cast("bigint").alias("seq"), "id", first.alias("row"))
+    rows = stored.unionByName(accepted.select("seq", "id", first.alias("row")))
+    ranged = rows.repartitionByRange("id", "seq").withColumn("part", F.spark_partition_id())
+    # Range bounds are drawn anew whenever a plan runs, so the parts are written before they are summed up.
+    ranged = materialize(ranged, new_run_dir(state.sparkSession, "running-state"))
+
+    delta = F.col("row.delta").cast("decimal(38,0)")
+    so_far = Window.partitionBy("part", "id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = ranged.withColumns({"first": F.first("row").over(so_far), "sum": F.sum(delta).over(so_far)})
+
+    ends = ranged.groupBy("part").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+    at_end = ranged.join(F.broadcast(ends.select("part", F.col("last_id").alias("id"))), ["part", "id"])
+    at_end = at_end.groupBy("part", "id").agg(F.min_by("row", F.struct("seq")).alias("row"), F.sum(delta).alias("sum"))
+    # One row per partition from here on.
+    parts = Window.partitionBy("id").orderBy("part")
+    at_end = at_end.select(F.col("id").alias("last_id"), "part", F.first("row").over(parts).alias("before_row"),
+                           F.sum("sum").over(parts).alias("before_sum"))
+    following = F.lead("part").over(Window.orderBy("part"))
+    carried = at_end.withColumn("part", following).join(ends.select("part", "id"), "part").where("id = last_id")
+    out = scanned.join(F.broadcast(carried.select("part", "id", "before_row", "before_sum")), ["part", "id"], "left")
+
+    start = F.coalesce("before_row", "first")
+    total = F.when(F.col("before_sum").isNull(), F.col("sum")).otherwise(F.col("before_sum") + F.coalesce("sum", F.lit(0)))
+    counter = start["mtype"] == "counter"
+    return out.where("seq IS NOT NULL").select(
+        "seq", "id", start["mtype"].alias("mtype"),
+        F.when(counter, wrap_int64(total)).otherwise(start["delta"]).alias("delta"),
+        F.when(counter, start["value"]).otherwise(F.col("row.value")).alias("value"))

@@ -37,7 +37,7 @@ def normalize_lookups(lookups: DataFrame) -> DataFrame:
             .select("seq", clean_type("mtype").alias("mtype"), clean_text("id").alias("id")))
 
 
-def lookup_metrics(state: DataFrame, lookups: DataFrame) -> DataFrame:
+def lookup_rows(state: DataFrame, lookups: DataFrame) -> DataFrame:
     """Full stored row per lookup, with a status.
 
     bad_type for a type other than gauge or counter; not_found for an unknown id or a stored
@@ -63,13 +63,13 @@ def lookup_metrics(state: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def lookup_values(state: DataFrame, lookups: DataFrame) -> DataFrame:
-    """:func:`lookup_metrics` answered with display text (NULL unless ok)."""
-    rows = lookup_metrics(state, lookups)
+    """:func:`lookup_rows` answered with display text (NULL unless ok)."""
+    rows = lookup_rows(state, lookups)
     text = F.when(F.col("status") == "ok", format_value(F.col("mtype"), F.col("delta"), F.col("value")))
     return rows.select("seq", "status", text.alias("text"))
 
 
-def list_metrics(state: DataFrame) -> DataFrame:
+def list_values(state: DataFrame) -> DataFrame:
     """Every id with its display text, numbered in byte order of the id (``n`` from 1).
 
     An invalid stored row gets NULL text instead of failing the listing.  Numbering never

@@ -11,6 +11,7 @@ written once to the run folder so the Python decoders never run twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from metricfold.context import materialize
 from metricfold.operators.replay import replay_batches
 from metricfold.operators.state import lookup_values
-from metricfold.operators.updates import clean_log, single_updates
+from metricfold.operators.updates import clean_log, normalize, single_updates
 from metricfold.sources.requests import (
     admit,
     decode_json_batches,
@@ -31,13 +32,16 @@ from metricfold.sources.requests import (
     request_kind,
     typed_path_rows,
 )
-from metricfold.sources.sinks import write_audit_log
+from metricfold.sources.sinks import read_audit_log, write_audit_log
 from metricfold.sources.state_store import write_state
 
 # The server's defaults for the trusted subnet and the digest key.
 DEFAULT_CIDR = "10.0.0.0/8"
 DEFAULT_KEY = "k9-synthetic-digest-key"
 
+#: Reads the stored rows that share a part of the store with any of ``ids``, or all rows without them.
+StoredState = Callable[..., DataFrame]
+
 ALL_WRITES = ("json_batch", "json_update", "path", "grpc")
 
 
@@ -83,7 +87,7 @@ def _write_kind(kinds) -> F.Column:
     return cond
 
 
-def ingest_requests(state: DataFrame, requests: DataFrame, run_dir: str, cidr: str | None = DEFAULT_CIDR,
+def ingest_requests(state: DataFrame | StoredState, requests: DataFrame, run_dir: str, cidr: str | None = DEFAULT_CIDR,
                     key: str | None = DEFAULT_KEY, unwrap=None, kinds=ALL_WRITES,
                     atomic_batches: bool = True, http_checks: bool = True) -> Ingest:
     """Run the write path over a request log and write state, outcomes, quarantine and audit under ``run_dir``.
@@ -102,15 +106,21 @@ def ingest_requests(state: DataFrame, requests: DataFrame, run_dir: str, cidr: s
     return ingest_admitted(state, adm, run_dir, kinds, atomic_batches)
 
 
-def ingest_admitted(state: DataFrame, adm: DataFrame, run_dir: str, kinds=ALL_WRITES,
+def ingest_admitted(state: DataFrame | StoredState, adm: DataFrame, run_dir: str, kinds=ALL_WRITES,
                     atomic_batches: bool = True) -> Ingest:
-    """The write path after admission: ``adm`` holds write requests with plain bodies and a ``status``."""
+    """The write path after admission: ``adm`` holds write requests with plain bodies and a ``status``.
+
+    ``state`` may be a function that reads the part of the state that holds given ids; the new state then
+    covers that part.
+    """
     admitted = adm.where(F.col("status") == "ok")
     decoded = materialize(decode_writes(admitted, kinds), os.path.join(run_dir, "decoded"))
     malformed = decoded.where(F.col("status") == "malformed").select("seq", "status")
     rows = decoded.where(F.col("status") == "ok").drop("status")
     empty = (admitted.select("seq").join(decoded.select("seq"), "seq", "left_anti"))
     clean = clean_log(rows)
+    if callable(state):
+        state = state(ids=normalize(rows))
     if atomic_batches:
         rp = replay_batches(state, clean, empty_batches=empty)
         new_state, write_status, audit = rp.state, rp.outcomes, rp.audit
@@ -134,8 +144,7 @@ def ingest_admitted(state: DataFrame, adm: DataFrame, run_dir: str, kinds=ALL_WR
     final = write_state(new_state, os.path.join(run_dir, "state"))
     if atomic_batches:
         rp.release()
-    audit_back = final.sparkSession.read.schema("ts bigint, metrics array<string>, ip_address string") \
-        .json(os.path.join(run_dir, "audit"))
+    audit_back = read_audit_log(final.sparkSession, os.path.join(run_dir, "audit"))
     return Ingest(final, outcomes, audit_back, quarantine, run_dir)
 
 
@@ -154,7 +163,7 @@ def answer_admitted_lookups(state: DataFrame, adm: DataFrame) -> DataFrame:
     return answered.unionByName(malformed)
 
 
-def serve_requests(state: DataFrame, requests: DataFrame, run_dir: str, cidr: str | None = DEFAULT_CIDR,
+def serve_requests(state: DataFrame | StoredState, requests: DataFrame, run_dir: str, cidr: str | None = DEFAULT_CIDR,
                    key: str | None = DEFAULT_KEY, unwrap=None) -> tuple[Ingest, DataFrame]:
     """The server over a whole request log: every write applied, one outcome written per request.
 
@@ -169,7 +178,7 @@ def serve_requests(state: DataFrame, requests: DataFrame, run_dir: str, cidr: st
     reqs = adm.select("seq", "status", "path", "transport")
     kind = request_kind(F.col("path"), F.col("transport"))
     writes = ing.outcomes
-    lookups = answer_admitted_lookups(state, adm).select("seq", F.col("status").alias("lookup_status"))
+    lookups = answer_admitted_lookups(state() if callable(state) else state, adm).select("seq", F.col("status").alias("lookup_status"))
     merged = (reqs.join(writes.select("seq", F.col("status").alias("write_status")), "seq", "left")
               .join(lookups, "seq", "left"))
     status = (F.when(F.col("status") != "ok", F.col("status"))

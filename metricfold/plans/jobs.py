@@ -24,8 +24,8 @@ from metricfold.sources import bodies as B
 from metricfold.sources import requests as Q
 from metricfold.sources import snapshots as N
 from metricfold.sources import jdbc as J
-from metricfold.sources.sinks import DirectoryReceiver, write_audit_log
-from metricfold.sources.sinks import deliver as deliver_rows
+from metricfold.sources.delivery import Outbox, Post, echo, json_requests
+from metricfold.sources.sinks import write_audit_log
 from metricfold.sources.state_store import read_state as read_state_files
 from metricfold.sources.state_store import write_state
 
@@ -188,10 +188,10 @@ def lookup_values(spark: SparkSession, base: str) -> DataFrame:
     return S.lookup_values(_state(spark, base), lookups)
 
 
-def lookup_metrics(spark: SparkSession, base: str) -> DataFrame:
+def lookup_rows(spark: SparkSession, base: str) -> DataFrame:
     """Full stored row answer for each logged lookup."""
     lookups = S.normalize_lookups(read_table(spark, base, "metric_lookups"))
-    return S.lookup_metrics(_state(spark, base), lookups)
+    return S.lookup_rows(_state(spark, base), lookups)
 
 
 def metric_json(spark: SparkSession, base: str) -> DataFrame:
@@ -199,9 +199,9 @@ def metric_json(spark: SparkSession, base: str) -> DataFrame:
     return S.metric_json_rows(_state(spark, base))
 
 
-def list_metrics(spark: SparkSession, base: str) -> DataFrame:
+def list_values(spark: SparkSession, base: str) -> DataFrame:
     """Every stored id with its display text, sorted in byte order."""
-    return S.list_metrics(_state(spark, base))
+    return S.list_values(_state(spark, base))
 
 
 # ------------------------------------------------------------------ snapshots
@@ -384,31 +384,39 @@ def touched_rows(replay: R.Replay) -> DataFrame:
     return replay.state.join(replay.accepted.select("id").distinct(), "id", "left_semi")
 
 
-def upsert_log_to_jdbc(spark: SparkSession, base: str, url: str, table: str,
-                       properties: dict | None = None, value_as_text: bool = False) -> DataFrame:
+def upsert_log_to_jdbc(spark: SparkSession, base: str, url: str, table: str, properties: dict | None = None,
+                       value_as_text: bool = False, column_types: str | None = None, readers: int = 16) -> DataFrame:
     """Replay the update log against the table's current rows and upsert the changed ids in one transaction.
 
-    ``value_as_text`` must match how the table stores gauge values (see
-    :func:`metricfold.sources.jdbc.write_table`).
+    ``value_as_text`` and ``column_types`` must match how the table stores its columns (see
+    :func:`metricfold.sources.jdbc.write_table`).  ``readers`` tasks read the table side by side.
     """
-    current = S.state_frame(J.read_state_table(spark, url, table, properties))
+    ranges = J.id_ranges(_updates(spark, base), readers)
+    current = S.state_frame(J.read_state_table(spark, url, table, properties, ranges))
     run = new_run_dir(spark, "jdbc-upsert")
     current = materialize(current, os.path.join(run, "before"))
     rp = R.replay_batches(current, U.clean_log(_updates(spark, base)))
     J.upsert_state(materialize(touched_rows(rp), os.path.join(run, "changes")), url, table, properties,
-                   value_as_text=value_as_text)
+                   value_as_text=value_as_text, column_types=column_types)
     rp.release()
-    return J.read_state_table(spark, url, table, properties)
+    return J.read_state_table(spark, url, table, properties, ranges)
 
 
-def deliver(spark: SparkSession, base: str) -> DataFrame:
-    """Every audit event sent to a receiver with retries; one receipt per event.
+def deliver(spark: SparkSession, base: str, post: Post = echo, root: str | None = None) -> DataFrame:
+    """Every audit event sent to a receiver with retries; one row per event with its status, attempts and delivery.
 
-    The receiver here stores what it gets as JSON lines in the run folder; pass
-    :func:`metricfold.sources.sinks.http_sender` to :func:`metricfold.sources.sinks.deliver`
-    for a remote one.
+    ``post`` is the receiver, for example :func:`metricfold.sources.delivery.http_post`; without one the events
+    go to a trial receiver that accepts them all.  Called again with the same ``root``, the job sends what has not
+    arrived yet.
     """
-    run = new_run_dir(spark, "deliver")
-    events = read_table(spark, base, "audit_events")
-    receipts = deliver_rows(events, DirectoryReceiver(os.path.join(run, "received")))
-    return materialize(receipts, os.path.join(run, "receipts"))
+    outbox = Outbox(spark, os.path.join(root or new_run_dir(spark, "deliver"), "outbox"))
+    outbox.put(json_requests(read_table(spark, base, "audit_events")), "events")
+    if not outbox.send(post):
+        LOG.warning("some events have not arrived; they stay in %s", outbox.path)
+    return outbox.report().drop("headers", "body", "answer")
+
+
+def audit_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Who changed which ids, and when: the audit log that the server's write path leaves for the request log."""
+    run = new_run_dir(spark, "audit-trail")
+    return I.ingest_requests(_state(spark, base), _requests(spark, base), run).audit

@@ -44,13 +44,13 @@ def pack_json_batches(updates: DataFrame) -> DataFrame:
 @F.pandas_udf(T.BinaryType())
 def _encode_proto(batches: pd.Series) -> pd.Series:
     def one(items):
-        metrics = []
+        updates = []
         for m in items:
             kind = codecs.COUNTER_TYPE if m["counter"] else 0
             delta = int(m["delta"]) if m["delta"] is not None else 0
             value = float(m["value"]) if m["value"] is not None else 0.0
-            metrics.append((m["id"], kind, delta, value))
-        return codecs.encode_proto_batch(metrics)
+            updates.append((m["id"], kind, delta, value))
+        return codecs.encode_proto_batch(updates)
 
     return pd.Series([one(items) for items in batches])
 

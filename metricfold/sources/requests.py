@@ -91,18 +91,22 @@ _BODY_STATUS = T.StructType([T.StructField("body", T.BinaryType()), T.StructFiel
 
 @F.pandas_udf(_BODY_STATUS)
 def _gunzip(bodies: pd.Series) -> pd.DataFrame:
-    out = [codecs.gunzip(b) for b in bodies]
+    out = [None if b is None else codecs.gunzip(b) for b in bodies]
     return pd.DataFrame({"body": out, "ok": [o is not None for o in out]})
 
 
+def gunzipped(body: Column) -> Column:
+    """Content of a gzip body, NULL if it is none."""
+    return _gunzip(body)["body"]
+
+
 def inflate(requests: DataFrame) -> DataFrame:
     """Replace ``body`` by its gunzipped bytes where ``content_encoding`` is exactly ``gzip``.
 
     Adds ``inflate_ok``; a body that claims gzip and is not gets NULL body and ``False``.
     """
     gz = F.coalesce(F.col("content_encoding") == "gzip", F.lit(False))
-    unzipped = _gunzip(F.col("body"))
-    return (requests.withColumn("_gz", F.when(gz, unzipped))
+    return (requests.withColumn("_gz", _gunzip(F.when(gz, F.col("body"))))
             .withColumn("inflate_ok", F.when(gz, F.col("_gz.ok")).otherwise(F.lit(True)))
             .withColumn("body", F.when(gz, F.col("_gz.body")).otherwise(F.col("body")))
             .drop("_gz"))
@@ -191,16 +195,16 @@ def body_digests(requests: DataFrame, key: str | None, unwrap=None) -> DataFrame
 # ---------------------------------------------------------------- admission
 
 def admit(requests: DataFrame, cidr: str | None, key: str | None, unwrap=None) -> DataFrame:
-    """Every distinct request with its plain ``body`` and an admission ``status``.
+    """Every distinct request with its plain ``body`` (as sent where it cannot be opened) and an admission ``status``.
 
     Status is the first failure of forbidden, bad_encoding, bad_envelope, bad_digest, else ok.
     """
     reqs = distinct_requests(requests)
     allowed = in_subnet(F.col("real_ip"), cidr)
     http = F.col("transport") == "http"
-    staged = reqs.withColumn("_allowed", allowed)
+    staged = reqs.withColumns({"_allowed": allowed, "_sent": F.col("body")})
     gz = F.coalesce(F.col("content_encoding") == "gzip", F.lit(False)) & http & F.col("_allowed")
-    staged = (staged.withColumn("_gz", F.when(gz, _gunzip(F.col("body"))))
+    staged = (staged.withColumn("_gz", _gunzip(F.when(gz, F.col("body"))))
               .withColumn("inflate_ok", F.when(gz, F.col("_gz.ok")).otherwise(F.lit(True)))
               .withColumn("body", F.when(gz, F.col("_gz.body")).otherwise(F.col("body")))
               .drop("_gz"))
@@ -214,7 +218,9 @@ def admit(requests: DataFrame, cidr: str | None, key: str | None, unwrap=None) -
               .when(~F.col("envelope_ok"), F.lit("bad_envelope"))
               .when(http & ~digest_ok(F.col("body"), F.col("digest"), key), F.lit("bad_digest"))
               .otherwise(F.lit("ok")))
-    return staged.withColumn("status", status).drop("_allowed", "inflate_ok", "envelope_ok")
+    lost = F.col("status").isin("bad_encoding", "bad_envelope")
+    return (staged.withColumn("status", status).withColumn("body", F.when(lost, F.col("_sent")).otherwise(F.col("body")))
+            .drop("_allowed", "_sent", "inflate_ok", "envelope_ok"))
 
 
 def admission_outcomes(requests: DataFrame, cidr: str | None, key: str | None, unwrap=None) -> DataFrame:
@@ -231,7 +237,6 @@ _METRIC = T.StructType([
 ])
 _DECODED_BATCH = T.StructType([T.StructField("ok", T.BooleanType()),
                                T.StructField("rows", T.ArrayType(_METRIC))])
-_DECODED_ONE = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("row", _METRIC)])
 
 
 def _metric_tuple(f: dict) -> dict:
@@ -241,21 +246,21 @@ def _metric_tuple(f: dict) -> dict:
 
 @F.pandas_udf(_DECODED_BATCH)
 def _decode_json_batches(bodies: pd.Series) -> pd.DataFrame:
-    decoded = [codecs.decode_json_batch(b) for b in bodies]
+    decoded = [None if b is None else codecs.decode_json_batch(b) for b in bodies]
     return pd.DataFrame({"ok": [d is not None for d in decoded],
                          "rows": [None if d is None else [_metric_tuple(f) for f in d] for d in decoded]})
 
 
-@F.pandas_udf(_DECODED_ONE)
+@F.pandas_udf(_DECODED_BATCH)
 def _decode_json_objects(bodies: pd.Series) -> pd.DataFrame:
-    decoded = [codecs.decode_json_object(b) for b in bodies]
+    decoded = [None if b is None else codecs.decode_json_object(b) for b in bodies]
     return pd.DataFrame({"ok": [d is not None for d in decoded],
-                         "row": [None if d is None else _metric_tuple(d) for d in decoded]})
+                         "rows": [None if d is None else [_metric_tuple(d)] for d in decoded]})
 
 
 @F.pandas_udf(_DECODED_BATCH)
 def _decode_proto_batches(bodies: pd.Series) -> pd.DataFrame:
-    decoded = [codecs.decode_proto_batch(b) for b in bodies]
+    decoded = [None if b is None else codecs.decode_proto_batch(b) for b in bodies]
 
     def rows(ms):
         out = []
@@ -279,61 +284,49 @@ def _field(col: Column, name: str) -> Column:
     return (col.cast("double") if name == "value" else col).alias(name)
 
 
-def _null_rows(rows: DataFrame, status: Column) -> DataFrame:
-    return rows.select(
-        "seq", F.lit(None).cast("int").alias("pos"), "ts", "client_ip",
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(_ROW_COLUMNS, ["string", "string", "bigint", "double", "string"])],
-        status.alias("status"))
-
+def _decoded_rows(reqs: DataFrame, decode: Callable[[Column], Column], sender: str) -> DataFrame:
+    """Decode each body once: one row per element (``pos`` from 0), or one NULL row for a request without any.
 
-def _split_by_status(plain: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows still to decode, and one NULL row per request that already failed (keeping its status)."""
-    if "status" not in plain.columns:
-        return plain, _null_rows(plain.limit(0), F.lit("ok"))
-    return plain.where(F.col("status") == "ok"), _null_rows(plain.where(F.col("status") != "ok"), F.col("status"))
-
-
-def _exploded(decoded: DataFrame, ok_status: str = "ok") -> DataFrame:
-    """One row per decoded element (``pos`` from 0), or one NULL row with status malformed."""
-    good = (decoded.where(F.col("_d.ok"))
-            .select("seq", "ts", "client_ip", F.posexplode(F.col("_d.rows")).alias("pos", "m"))
-            .select("seq", F.col("pos").cast("int").alias("pos"), "ts", "client_ip",
-                    *[_field(F.col(f"m.{c}"), c) for c in _ROW_COLUMNS], F.lit(ok_status).alias("status")))
-    bad = _null_rows(decoded.where(~F.col("_d.ok")), F.lit("malformed"))
-    return good.unionByName(bad)
+    Requests that already failed keep their status and are not decoded; bodies that do not decode are malformed.
+    """
+    known = F.col("status") if "status" in reqs.columns else F.lit("ok")
+    reqs = reqs.select("seq", "ts", F.col(sender).alias("client_ip"), known.alias("_known"), "body")
+    decoded = reqs.withColumn("_d", decode(F.when(F.col("_known") == "ok", F.col("body"))))
+    failed = F.array(F.lit(None).cast(_METRIC))
+    rows = decoded.select(
+        "seq", "ts", "client_ip", F.when(F.col("_known") != "ok", F.col("_known")).when(F.col("_d.ok"), "ok")
+        .otherwise("malformed").alias("status"),
+        F.posexplode(F.when(F.col("_d.ok"), F.col("_d.rows")).otherwise(failed)).alias("pos", "m"))
+    return rows.select("seq", F.when(F.col("status") == "ok", F.col("pos")).alias("pos"), "ts", "client_ip",
+                       *[_field(F.col(f"m.{c}"), c) for c in _ROW_COLUMNS], "status")
 
 
 def decode_json_batches(plain: DataFrame) -> DataFrame:
     """Update rows from admitted ``/updates/`` requests (``seq, pos, ts, client_ip, fields, status``).
 
-    The body must begin with one JSON array of objects (or ``null``, an empty batch); a
-    ``null`` element is a row with all fields NULL; fields are as sent, not trimmed.  A
-    body that does not decode gives one row with NULL pos and fields and status malformed.
+    The body must be one JSON array of objects; a ``null`` element is a row with all fields NULL; fields
+    are as sent, not trimmed.  A body that does not decode, ``null`` included, gives one row with NULL pos and
+    fields and status malformed.
     """
-    reqs, failed = _split_by_status(plain.where((F.col("transport") == "http") & (F.col("path") == BATCH_PATH)))
-    decoded = reqs.withColumn("_d", _decode_json_batches(F.col("body")))
-    return _exploded(decoded).unionByName(failed)
+    reqs = plain.where((F.col("transport") == "http") & (F.col("path") == BATCH_PATH))
+    return _decoded_rows(reqs, _decode_json_batches, "client_ip")
 
 
 def decode_json_updates(plain: DataFrame) -> DataFrame:
     """One update row per admitted ``/update/`` request (``pos`` 0), or NULL fields with status malformed."""
-    reqs, failed = _split_by_status(plain.where((F.col("transport") == "http") & (F.col("path") == UPDATE_PATH)))
-    d = reqs.withColumn("_d", _decode_json_objects(F.col("body")))
-    good = d.select("seq", F.lit(0).alias("pos"), "ts", "client_ip",
-                    *[_field(F.when(F.col("_d.ok"), F.col(f"_d.row.{c}")), c) for c in _ROW_COLUMNS],
-                    F.when(F.col("_d.ok"), "ok").otherwise("malformed").alias("status"))
-    return good.unionByName(failed)
+    reqs = plain.where((F.col("transport") == "http") & (F.col("path") == UPDATE_PATH))
+    return _decoded_rows(reqs, _decode_json_objects, "client_ip").withColumn(
+        "pos", F.when(F.col("status").isin("ok", "malformed"), 0))
 
 
 def decode_proto_batches(reqs: DataFrame) -> DataFrame:
     """Update rows from gRPC requests: COUNTER gives a counter with its delta, anything else a gauge.
 
     Absent protobuf fields are zero; ids are trimmed; hash is NULL.  Bytes that do not parse
-    give one row with NULL pos and fields and status malformed.
+    give one row with NULL pos and fields and status malformed.  Their ``client_ip`` is the address that the
+    agent gives, as a connection for gRPC may come from a proxy.
     """
-    grpc, failed = _split_by_status(reqs.where(F.col("transport") == "grpc"))
-    decoded = grpc.withColumn("_d", _decode_proto_batches(F.col("body")))
-    rows = _exploded(decoded).unionByName(failed)
+    rows = _decoded_rows(reqs.where(F.col("transport") == "grpc"), _decode_proto_batches, "real_ip")
     return rows.withColumn("id", clean_text("id"))
 
 
@@ -395,12 +388,13 @@ def lookups_from_requests(plain: DataFrame) -> DataFrame:
     http = plain.where(F.col("transport") == "http")
     incoming = F.col("status") if "status" in plain.columns else F.lit("ok")
     body = (http.where(F.col("path") == LOOKUP_PATH).withColumn("_in", incoming)
-            .withColumn("_d", F.when(F.col("_in") == "ok", _decode_json_objects(F.col("body")))))
+            .withColumn("_d", _decode_json_objects(F.when(F.col("_in") == "ok", F.col("body"))))
+            .withColumn("_one", F.get("_d.rows", F.lit(0))))
     good = (F.col("_in") == "ok") & F.coalesce(F.col("_d.ok"), F.lit(False))
     from_body = body.select(
         "seq",
-        F.when(good, clean_type(F.col("_d.row.mtype"))).alias("mtype"),
-        F.when(good, clean_text(F.col("_d.row.id"))).alias("id"),
+        F.when(good, clean_type(F.col("_one.mtype"))).alias("mtype"),
+        F.when(good, clean_text(F.col("_one.id"))).alias("id"),
         F.when(F.col("_in") != "ok", F.col("_in")).when(good, F.lit("ok")).otherwise(F.lit("malformed")).alias("status"))
     paths = http.where(F.col("path").rlike(PATH_LOOKUP_PATTERN))
 

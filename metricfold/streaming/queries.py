@@ -15,11 +15,13 @@ committed micro-batch ended; outputs are versioned by batch id (see
 
 from __future__ import annotations
 
+import functools
 import os
 import time
 import uuid
 from typing import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,12 +29,14 @@ from pyspark.sql import types as T
 from metricfold.functions.columns import wrap_int64
 from metricfold.operators.replay import replay_batches
 from metricfold.operators.updates import clean_log, normalize, with_status
+from metricfold.sources.delivery import RETRY_WAITS, Outbox, Post, json_requests
+from metricfold.sources.files import is_dir
 from metricfold.sources.sinks import write_audit_log
 from metricfold.sources.snapshots import write_snapshot
-from metricfold.sources.state_store import write_state
-from metricfold.streaming.store import CommitLog, VersionedTable, is_dir
+from metricfold.sources.state_store import STATE_SCHEMA
+from metricfold.streaming.store import BucketedState, CommitLog
 
-STATE_SCHEMA = "id string, mtype string, delta bigint, value double, hash string"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -49,38 +53,45 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     return reader.parquet(source)
 
 
-def _run(writer, trigger_once: bool, timeout: float | None):
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination(timeout)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+def _start(writer, trigger_once: bool):
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+
+
+def _await(queries: list, timeout: float | None = None) -> None:
+    """Wait until all ``queries`` have ended or ``timeout`` seconds are over, then stop them.
+
+    One that fails doesn't stop the others; its error is raised at the end.
+    """
+    until = None if timeout is None else time.monotonic() + timeout
+    failed = None
+    for query in queries:
+        try:
+            if until is None:
+                query.awaitTermination()
+            else:
+                query.awaitTermination(max(0.001, until - time.monotonic()))
+        except StreamingQueryException as error:
+            failed = failed or error
+    for query in queries:
+        if query.isActive:
+            query.stop()
+        failed = failed or query.exception()
+    if failed is not None:
+        raise failed
 
 
 # ---------------------------------------------------------------- current values (single updates)
 
-def current_values_aggregate(updates: DataFrame, dedupe: bool = True, dedupe_within: str | None = None) -> DataFrame:
+def current_values_aggregate(updates: DataFrame) -> DataFrame:
     """Streaming aggregate of per-row single updates, one row per id.
 
     Both types are aggregated side by side and the id's first valid row picks which one
     counts, so rows of the other type (rejected as single updates) never leak in.  Counter
-    sums are exact decimals in the state store, wrapped to int64 on output.  With
-    ``dedupe`` a repeated ``(seq, pos)`` counts once across micro-batches (the state then
-    remembers every key, as there is no watermark).  ``dedupe_within`` (a delay such as
-    ``"24 hours"``) bounds that memory instead: copies are matched only within that delay of
-    arrival time ``ts``, and rows older than the watermark are dropped.  The per-id state
-    never expires either way.
+    sums are exact decimals in the state store, wrapped to int64 on output.  A repeated
+    ``(seq, pos)`` counts once, however late it comes: the state store remembers every key, and
+    neither keys nor ids expire.
     """
-    if dedupe and dedupe_within:
-        rows = updates.withWatermark("ts", dedupe_within).dropDuplicatesWithinWatermark(["seq", "pos"])
-    elif dedupe:
-        rows = updates.dropDuplicates(["seq", "pos"])
-    else:
-        rows = updates
+    rows = updates.dropDuplicates(["seq", "pos"])
     rows = with_status(normalize(rows)).where(F.col("status") == "ok")
     order = F.struct("seq", "pos")
     is_counter = F.col("mtype") == "counter"
@@ -100,28 +111,36 @@ def current_values_aggregate(updates: DataFrame, dedupe: bool = True, dedupe_wit
 
 
 def run_current_values(updates: DataFrame, root: str, trigger_once: bool = True,
-                       timeout: float | None = None, dedupe_within: str | None = None) -> DataFrame:
+                       timeout: float | None = None) -> DataFrame:
     """Run the single-update aggregate in update mode; returns the final state read back.
 
-    Each micro-batch merges its changed ids into a new version of ``<root>/state``.
+    Keys and sums are kept by RocksDB on the executors' disks, with changes saved to the checkpoint, so they are
+    not bounded by memory.  Each micro-batch merges its changed ids into their buckets of the state.
     """
     spark = updates.sparkSession
-    table = VersionedTable(spark, os.path.join(root, "state"))
+    state = BucketedState(CommitLog(spark, root), root)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        prev = table.latest_below(batch_id)
-        if prev is None:
-            merged = changed
-        else:
-            merged = table.read(prev).join(changed.select("id"), "id", "left_anti").unionByName(changed)
-        table.write(merged, batch_id)
+        changed = changed.persist()
+        before = state.read(batch_id, changed).join(changed.select("id"), "id", "left_anti")
+        state.commit(batch_id, before.unionByName(changed), _run_dir(root, batch_id))
+        changed.unpersist()
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        query = _start(current_values_aggregate(updates).writeStream.outputMode("update")
+                       .option("checkpointLocation", os.path.join(root, "checkpoint")).foreachBatch(merge), trigger_once)
+    finally:
+        # A query keeps the settings it was started with.
+        spark.conf.set(provider, before)
+    _await([query], timeout)
+    return state.read()
+
 
-    writer = (current_values_aggregate(updates, dedupe_within=dedupe_within).writeStream.outputMode("update")
-              .option("checkpointLocation", os.path.join(root, "checkpoint"))
-              .foreachBatch(merge))
-    _run(writer, trigger_once, timeout)
-    latest = table.read_latest()
-    return latest if latest is not None else spark.createDataFrame([], STATE_SCHEMA)
+def _run_dir(root: str, batch_id: int) -> str:
+    return os.path.join(root, "runs", f"b{batch_id}-{uuid.uuid4().hex[:8]}")
 
 
 # ---------------------------------------------------------------- atomic batches
@@ -144,11 +163,6 @@ def _unseen(spark: SparkSession, log: CommitLog, batch_id: int, batch: DataFrame
     return batch.join(seen, "seq", "left_anti")
 
 
-def _previous_state(spark: SparkSession, log: CommitLog, batch_id: int, initial: DataFrame) -> DataFrame:
-    prev = log.latest_run_dir_below(batch_id)
-    return initial if prev is None else spark.read.parquet(os.path.join(prev, "state"))
-
-
 class Snapshotter:
     """Writes the whole state as a snapshot when ``every`` seconds have passed, and on :meth:`flush`."""
 
@@ -159,13 +173,13 @@ class Snapshotter:
         self.last = clock()
         self.written = 0
 
-    def maybe(self, state: DataFrame) -> None:
+    def maybe(self, state: Callable[[], DataFrame]) -> None:
         if self.path and self.every is not None and self.clock() - self.last >= self.every:
             self.flush(state)
 
-    def flush(self, state: DataFrame) -> None:
+    def flush(self, state: Callable[[], DataFrame]) -> None:
         if self.path:
-            write_snapshot(state, self.path)
+            write_snapshot(state(), self.path)
             self.last = self.clock()
             self.written += 1
 
@@ -182,33 +196,25 @@ def run_batch_upserts(initial_state: DataFrame, updates: DataFrame, root: str, s
     """
     spark = updates.sparkSession
     log = CommitLog(spark, root)
+    state = BucketedState(log, root)
+    state.start_from(initial_state)
     snaps = Snapshotter(snapshot_path, snapshot_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_dir = os.path.join(root, "runs", f"b{batch_id}-{uuid.uuid4().hex[:8]}")
-        state = _previous_state(spark, log, batch_id, initial_state)
+        run_dir = _run_dir(root, batch_id)
         rows = _unseen(spark, log, batch_id, batch)
-        rp = replay_batches(state, clean_log(rows))
+        rp = replay_batches(state.read(batch_id, normalize(rows)), clean_log(rows))
         rp.outcomes.write.parquet(os.path.join(run_dir, "outcomes"))
         write_audit_log(rp.audit, os.path.join(run_dir, "audit"))
-        new_state = write_state(rp.state, os.path.join(run_dir, "state"))
+        state.commit(batch_id, rp.state, run_dir)
         rp.release()
-        log.commit(batch_id, run_dir)
-        snaps.maybe(new_state)
-
-    writer = (updates.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
-              .foreachBatch(apply))
-    _run(writer, trigger_once, timeout)
-    final = _final_state(spark, log, initial_state)
-    snaps.flush(final)
-    return final
+        snaps.maybe(state.read)
 
-
-def _final_state(spark: SparkSession, log: CommitLog, initial: DataFrame) -> DataFrame:
-    versions = log.committed()
-    if not versions:
-        return initial
-    return spark.read.parquet(os.path.join(log.run_dir(versions[-1]), "state"))
+    query = _start(updates.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+                   .foreachBatch(apply), trigger_once)
+    _await([query], timeout)
+    snaps.flush(state.read)
+    return state.read()
 
 
 def run_request_ingest(initial_state: DataFrame, requests: DataFrame, root: str, ingest: Callable,
@@ -223,19 +229,21 @@ def run_request_ingest(initial_state: DataFrame, requests: DataFrame, root: str,
     """
     spark = requests.sparkSession
     log = CommitLog(spark, root)
+    state = BucketedState(log, root)
+    state.start_from(initial_state)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_dir = os.path.join(root, "runs", f"b{batch_id}-{uuid.uuid4().hex[:8]}")
-        state = _previous_state(spark, log, batch_id, initial_state)
+        run_dir = _run_dir(root, batch_id)
         reqs = _unseen(spark, log, batch_id, batch, outcomes)
         reqs.write.parquet(os.path.join(run_dir, "input"))
-        ingest(state, spark.read.parquet(os.path.join(run_dir, "input")), run_dir)
-        log.commit(batch_id, run_dir)
+        stored = functools.partial(state.read, batch_id)
+        ing = ingest(stored, spark.read.parquet(os.path.join(run_dir, "input")), run_dir)
+        state.commit(batch_id, (ing[0] if isinstance(ing, tuple) else ing).state, run_dir)
 
-    writer = (requests.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
-              .foreachBatch(apply))
-    _run(writer, trigger_once, timeout)
-    return _final_state(spark, log, initial_state)
+    query = _start(requests.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+                   .foreachBatch(apply), trigger_once)
+    _await([query], timeout)
+    return state.read()
 
 
 # ---------------------------------------------------------------- audit fan-out
@@ -246,24 +254,33 @@ AUDIT_SCHEMA = T.StructType([T.StructField("ts", T.LongType()),
                              T.StructField("ip_address", T.StringType())])
 
 
-def run_audit_copy(events: DataFrame, root: str, sinks: dict[str, Callable[[DataFrame, int], None] | None],
-                   trigger_once: bool = True, timeout: float | None = None) -> dict[str, str]:
-    """Copy an audit event stream to each sink with its own query and checkpoint.
+def run_audit_copy(events: DataFrame, root: str, sinks: dict[str, Post | None], trigger_once: bool = True,
+                   timeout: float | None = None, waits=RETRY_WAITS) -> dict[str, str | Outbox]:
+    """Copy an audit event stream to all sinks at the same time, each with its own query and checkpoint.
 
     ``sinks`` maps a sink name to ``None`` for the JSON-lines file log (the exactly-once
-    file sink, appending under ``<root>/<name>/data``) or to a ``foreachBatch`` function for
-    a remote receiver.  Returns the data folder of each file sink.
+    file sink, appending under ``<root>/<name>/data``) or to a receiver, see :mod:`metricfold.sources.delivery`.
+    Events for a receiver go through an outbox: what it does not accept stays there and is sent again with
+    the next micro-batch, or at the start of the next call.  Returns the data folder of each file log and
+    the outbox of each receiver.
     """
-    out = {}
-    for name, send in sinks.items():
+    out, queries = {}, []
+    for name, post in sorted(sinks.items(), key=lambda sink: sink[1] is not None):
         base = os.path.join(root, name)
         writer = events.select(*AUDIT_COLUMNS).writeStream.option("checkpointLocation",
                                                                    os.path.join(base, "checkpoint"))
-        if send is None:
-            data = os.path.join(base, "data")
-            writer = writer.format("json").outputMode("append").option("path", data)
-            out[name] = data
+        if post is None:
+            out[name] = os.path.join(base, "data")
+            writer = writer.format("json").outputMode("append").option("path", out[name])
         else:
-            writer = writer.foreachBatch(send)
-        _run(writer, trigger_once, timeout)
+            out[name] = outbox = Outbox(events.sparkSession, os.path.join(base, "outbox"))
+            outbox.send(post, waits=waits)
+            writer = writer.foreachBatch(functools.partial(_forward, outbox, post, waits))
+        queries.append(_start(writer, trigger_once))
+    _await(queries, timeout)
     return out
+
+
+def _forward(outbox: Outbox, post: Post, waits, events: DataFrame, batch_id: int) -> None:
+    outbox.put(json_requests(events), f"b{batch_id}")
+    outbox.send(post, waits=waits)

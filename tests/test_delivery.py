@@ -1,54 +1,118 @@
-"""Delivery with retries, using a made-up receiver whose answer depends only on the record and attempt."""
+"""Delivery to made-up receivers: retries, exact bytes and headers, and requests that arrive later."""
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
+from hashlib import sha256
 
-from metricfold.sources.sinks import DirectoryReceiver, deliver
-
-
-def test_retries_and_statuses(spark):
-    # Defined here so that Spark ships the class to its Python workers by value.
-    class FlakyReceiver:
-        """Made up for the test: answers by the record's ``kind`` and how often it has been tried."""
-
-        def __init__(self):
-            self.tries = {}
-
-        def __call__(self, record):
-            key = record["n"]
-            self.tries[key] = self.tries.get(key, 0) + 1
-            kind = record["kind"]
-            if kind == "ok":
-                return 200
-            if kind == "created":
-                return 201
-            if kind == "busy_once":
-                return 429 if self.tries[key] == 1 else 200
-            if kind == "down":
-                return 503
-            if kind == "network_once":
-                if self.tries[key] == 1:
-                    raise ConnectionError("made-up network error")
-                return 200
-            return 400
-
-    rows = [(1, "ok"), (2, "created"), (3, "busy_once"), (4, "down"), (5, "network_once"), (6, "bad")]
-    df = spark.createDataFrame(rows, "n int, kind string").coalesce(1)
-    receipts = deliver(df, FlakyReceiver(), waits=(0.0, 0.0, 0.0), sleep=lambda s: None).collect()
-    got = sorted((r["status"], r["attempts"], r["delivered"]) for r in receipts)
-    assert got == sorted([(200, 1, True), (201, 1, True), (200, 2, True), (503, 4, False), (200, 2, True),
-                          (400, 1, False)])
-
-
-def test_directory_receiver_keeps_every_record_once(spark, tmp_path):
-    df = spark.range(100).selectExpr("id as n", "concat('e', id) as name").repartition(4)
-    path = str(tmp_path / "received")
-    receipts = deliver(df, DirectoryReceiver(path)).collect()
-    assert len(receipts) == 100 and all(r["delivered"] for r in receipts)
-    seen = []
-    for name in os.listdir(path):
-        with open(os.path.join(path, name), encoding="utf-8") as f:
-            seen += [json.loads(line)["n"] for line in f]
-    assert sorted(seen) == list(range(100))
+from pyspark.sql import functions as F
+
+from conftest import data_dir
+from metricfold.plans import agent, jobs, streams
+from metricfold.sources.bodies import protect
+from metricfold.sources.delivery import Outbox, body_requests, echo, echoed, json_requests
+
+
+def flaky_receiver():
+    # Defined here so that Spark ships it to its Python workers by value.
+    tries = {}
+
+    def post(headers, body):
+        """Made up for the test: answers by the request's ``kind`` and how often it has been tried."""
+        record = json.loads(body)
+        tries[record["n"]] = tries.get(record["n"], 0) + 1
+        first = tries[record["n"]] == 1
+        if record["kind"] == "network_once" and first:
+            raise ConnectionError("made-up network error")
+        answers = {"created": 201, "busy_once": 429 if first else 200, "odd_error_once": 507 if first else 200, "down": 503, "bad": 400}
+        return answers.get(record["kind"], 200), b"seen"
+
+    return post
+
+
+def test_retries_and_statuses(spark, tmp_path):
+    kinds = ["ok", "created", "busy_once", "odd_error_once", "down", "network_once", "bad"]
+    outbox = Outbox(spark, str(tmp_path))
+    outbox.put(json_requests(spark.createDataFrame(list(enumerate(kinds)), "n int, kind string").coalesce(1)), "a")
+    assert not outbox.send(flaky_receiver(), waits=(0.0, 0.0, 0.0), sleep=lambda s: None)
+    got = {r.kind: (r.status, r.attempts, r.delivered) for r in outbox.report().collect()}
+    assert got == {"ok": (200, 1, True), "created": (201, 1, True), "busy_once": (200, 2, True), "odd_error_once": (200, 2, True),
+                   "down": (503, 4, False), "network_once": (200, 2, True), "bad": (400, 1, False)}
+    # Only what is open goes out again, and requests stored twice under one name are sent once.
+    outbox.put(json_requests(spark.createDataFrame([(9, "ok")], "n int, kind string")), "a")
+    assert sorted(r.kind for r in outbox.open().collect()) == ["bad", "down"]
+    assert outbox.send(echo) and outbox.open() is None
+    assert all(r.delivered for r in outbox.report().collect()) and outbox.report().count() == len(kinds)
+
+
+def test_an_outage_ends_early_and_loses_nothing(spark, tmp_path):
+    outbox = Outbox(spark, str(tmp_path))
+    outbox.put(json_requests(spark.range(1000).repartition(2)), "all")
+
+    def down(headers, body):
+        raise TimeoutError("made-up outage")
+
+    assert not outbox.send(down, waits=(0.0,), sleep=lambda s: None)
+    assert outbox.report().agg(F.sum("attempts")).first()[0] <= 2 * 2 * 3
+    assert outbox.send(echo, senders=2)
+    assert sorted(json.loads(r.body)["id"] for r in outbox.report().where("delivered").collect()) == list(range(1000))
+
+
+def test_receiver_gets_the_exact_bytes_and_headers(spark, tmp_path):
+    bodies = spark.createDataFrame([(1, '[{"id":"é"}]'), (2, "[]"), (3, None)], "seq long, body string")
+    sent = protect(bodies, "key").persist()
+    outbox = Outbox(spark, str(tmp_path))
+    outbox.put(body_requests(sent), "bodies")
+    assert outbox.send(echo)
+    headers, body = echoed(F.col("answer"))
+    got = {r.seq: (r.headers_got, bytes(r.body_got)) for r in
+           outbox.report().select("seq", headers.alias("headers_got"), body.alias("body_got")).collect()}
+    assert got == {r.seq: ({"Content-Type": "application/json", "Content-Encoding": "gzip", "Accept-Encoding": "gzip",
+                            "HashSHA256": r.digest}, bytes(r.body)) for r in sent.collect()}
+    assert gzip.decompress(got[1][1]).decode() == '[{"id":"é"}]'
+    assert got[1][0]["HashSHA256"] == sha256('[{"id":"é"}]key'.encode()).hexdigest()
+
+
+def test_reports_arrive_unsealed_without_a_key(spark):
+    base = data_dir("sf0.01")
+    got = agent.deliver_reports(spark, base).collect()
+    plain = {(r.source, r.tick_ts): gzip.decompress(r.body).decode() for r in agent.agent_send_bodies(spark, base).collect()}
+    assert len(got) > 0 and all(plain[r.source, r.tick_ts] == r.plain == gzip.decompress(r.body).decode() for r in got)
+    assert {(r.content_type, r.encrypted) for r in got} == {("application/json", None)}
+    assert all("NaN" in p or "Infinity" in p for key, p in plain.items() if key not in {(r.source, r.tick_ts) for r in got})
+
+
+def test_stream_to_a_receiver_that_was_down(spark, tmp_path):
+    base = data_dir("sf0.01")
+
+    def down(headers, body):
+        return 503, b""
+
+    def arrived(got, sink):
+        return sorted((r.ts, tuple(r.metric_ids), r.ip_address) for r in got.where(F.col("sink") == sink).collect())
+
+    events = spark.read.parquet(os.path.join(base, "audit_events.parquet")).collect()
+    want = sorted((r.ts, tuple(r.metric_ids), r.ip_address) for r in events)
+    first = streams.stream_audit(spark, base, str(tmp_path), down)
+    assert arrived(first, "file") == want and arrived(first, "remote") == []
+    # The second call finds no new events, and sends those that have not arrived.
+    second = streams.stream_audit(spark, base, str(tmp_path))
+    assert arrived(second, "file") == want and arrived(second, "remote") == want
+
+
+def test_audit_trail_names_every_accepted_write(spark):
+    base = data_dir("sf0.01")
+    trail = jobs.audit_trail(spark, base).collect()
+    requests = {r.seq: r for r in spark.read.parquet(os.path.join(base, "requests.parquet")).collect()}
+    outcomes = {r.seq: r.status for r in jobs.request_outcomes(spark, base).collect()}
+    assert len({r.seq for r in trail}) == len(trail) > 0
+    for r in trail:
+        request = requests[r.seq]
+        assert outcomes[r.seq] == "ok" and r.metric_ids and len(set(r.metric_ids)) == len(r.metric_ids)
+        assert r.ip_address == (request.real_ip if request.transport == "grpc" else request.client_ip)
+        assert r.ts == int(request.ts.timestamp())
+    named = {i for r in trail for i in r.metric_ids}
+    stored = {r.id for r in jobs.read_state(spark, base).collect()}
+    assert {r.id for r in jobs.server_ingest(spark, base).collect()} - stored <= named

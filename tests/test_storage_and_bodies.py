@@ -44,7 +44,7 @@ def test_listing_is_in_byte_order(spark):
                                    ("CPUutilization10", "gauge", None, 1.0, None),
                                    ("a", "gauge", None, 1.0, None), ("Z", "gauge", None, 1.0, None),
                                    ("é", "gauge", None, 1.0, None)], STATE_SCHEMA)
-    rows = sorted(S.list_metrics(state).collect(), key=lambda r: r["n"])
+    rows = sorted(S.list_values(state).collect(), key=lambda r: r["n"])
     assert [r["id"] for r in rows] == ["CPUutilization10", "CPUutilization2", "Z", "a", "é"]
 
 

@@ -160,11 +160,28 @@ def test_times_between_two_deliveries_are_reported(spark, tmp_path):
     assert counts == {s: 1 if s < 109 else 2 if s < 111 else 3 for s in range(0, 201, 10)}
 
 
-def test_bounded_dedupe_gives_the_same_state_for_timely_copies(spark, tmp_path):
-    base = data_dir("sf0.01")
-    stream = S.table_stream(spark, base, "metric_updates")
-    got = S.run_current_values(stream, str(tmp_path / "run"), dedupe_within="7 days")
-    assert model.diff_states(as_dict(got), as_dict(jobs.current_values(spark, base))) == []
+def test_micro_batches_rewrite_only_the_buckets_they_touch(spark, tmp_path):
+    from metricfold.sources.files import child_names
+    from metricfold.streaming.store import BucketedState, CommitLog
+
+    def rows(ids, delta):
+        return spark.createDataFrame([(i, "counter", delta, None, None) for i in ids],
+                                     "id string, mtype string, delta long, value double, hash string")
+
+    root = str(tmp_path)
+    state = BucketedState(CommitLog(spark, root), root, buckets=8)
+    ids = [f"id{i}" for i in range(100)]
+    state.start_from(rows(ids, 0))
+    for version in range(4):
+        changed = rows(["id7"], version + 1)
+        kept = state.read(version, changed).where("id <> 'id7'")
+        assert 0 < kept.count() < 50
+        state.commit(version, kept.unionByName(changed), f"{root}/runs/{version}")
+        assert len(child_names(spark, f"{root}/runs/{version}/buckets")) == 1
+    # Replaced buckets are gone, but for those that a repeated last micro-batch reads.
+    assert [len(child_names(spark, f"{root}/runs/{v}/buckets")) for v in range(4)] == [0, 0, 1, 1]
+    assert {r.id: r.delta for r in BucketedState(CommitLog(spark, root), root, 8).read().collect()} == {
+        i: 4 if i == "id7" else 0 for i in ids}
 
 
 def test_stream_reports_equal_asof_records_at_their_ticks(spark):
