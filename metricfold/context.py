@@ -7,7 +7,7 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,32 +44,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(work_dir(spark), "rdd-checkpoints"))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder, computing ``df`` once.
+def cut_lineage_counted(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Reliable checkpoint of ``df`` in the shared folder, and the number of its rows that meet ``condition``.
 
-    ``df`` is persisted while the checkpoint is taken, because checkpointing an unpersisted
-    plan computes it a second time to write it.  The result reads from the checkpoint
-    files, so it survives lost executors.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
-def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`cut_lineage` that also returns the row count, from the same pass over ``df``.
-
-    The checkpoint is taken lazily: the count computes ``df`` into the cache and the
-    checkpoint files are then written from the cache.
+    The checkpoint is taken lazily: the count computes ``df`` into the cache and the checkpoint files are
+    then written from the cache.  The result reads from those files, so it survives lost executors.
     """
     ensure_checkpoint_dir(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cut = df.checkpoint(eager=False)
-        n = cut.count()
+        n = cut.where(condition).count()
     finally:
         df.unpersist()
     return cut, n

@@ -28,9 +28,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricfold.context import cut_lineage, cut_lineage_counted, materialize, new_run_dir
+from metricfold.context import cut_lineage_counted, materialize, new_run_dir
 from metricfold.functions.columns import audit_time, wrap_int64
-from metricfold.operators.updates import batch_status, distinct_ids_of, fold_rows, merge_into_state
+from metricfold.operators.updates import distinct_ids_of, fold_and_judge, merge_into_state
 
 @dataclass
 class Replay:
@@ -86,79 +86,54 @@ def _per_id_changes(accepted: DataFrame) -> DataFrame:
 def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None = None) -> tuple[DataFrame, int]:
     """``(seq, accepted)`` for each candidate batch, and the number of rounds taken.
 
-    ``candidates`` derive from a written table of rows, so the frames built before the
-    rounds are persisted rather than checkpointed.
-
-    ``candidates`` are folded rows ``(seq, id, mtype, ...)`` of batches that passed their own checks.
-    Frames persisted on the way are appended to ``kept``.
+    ``candidates`` are folded rows ``(seq, id, mtype, ...)`` of batches that passed their own checks, persisted and
+    partitioned by ``seq``.  Frames persisted on the way are appended to ``kept``.
     """
     kept = [] if kept is None else kept
-    pairs = candidates.select("id", "mtype").distinct()
+    sent = candidates.groupBy("id").agg(F.min("mtype").alias("one"), F.max("mtype").alias("other"))
     stored = state.select("id", F.col("mtype").alias("stored_type"))
-    by_id = pairs.groupBy("id").agg(
-        F.max((F.col("mtype") == "gauge").cast("int")).alias("g"),
-        F.max((F.col("mtype") == "counter").cast("int")).alias("c"),
-    )
-    classified = (pairs.join(by_id, "id").join(stored, "id", "left")
-                  .select("id", "mtype",
-                          F.when(F.col("stored_type").isNotNull() & (F.col("stored_type") != F.col("mtype")),
-                                 F.lit("state"))
-                          .when(F.col("stored_type").isNull() & (F.col("g") == 1) & (F.col("c") == 1),
-                                F.lit("contested"))
-                          .alias("kind"))
-                  .where(F.col("kind").isNotNull()))
-    flagged = _keep(classified, kept)
-    marked = candidates.select("seq", "id", "mtype").join(flagged, ["id", "mtype"], "left")
-    per_seq = marked.groupBy("seq").agg(
-        F.max((F.col("kind") == "state").cast("int")).alias("state_conflict"),
-        F.max((F.col("kind") == "contested").cast("int")).alias("contested"),
-    )
-    per_seq = _keep(per_seq, kept)
-    decided = per_seq.select(
-        "seq",
-        F.when(F.col("state_conflict") == 1, F.lit(False))
-        .when(F.coalesce(F.col("contested"), F.lit(0)) == 0, F.lit(True))
-        .alias("accepted"))
-
-    outcome_parts = []
+    # Ids that can refuse a batch: stored under another type than some batch sends, or new and sent under both.
+    risky = sent.join(stored, "id", "left").where(
+        "one <> other OR (stored_type IS NOT NULL AND stored_type <> one)").select("id", "stored_type", F.lit(True).alias("risky"))
+    marked = candidates.select("seq", "id", "mtype").join(risky, "id", "left")
+    contested = F.col("risky") & F.col("stored_type").isNull()
+    # Rows come back by seq, where one pass finds each batch's conflicts and what is left to decide.
+    per_seq = _keep(marked.groupBy("seq").agg(
+        F.max(F.col("stored_type") != F.col("mtype")).alias("refused"),
+        F.collect_list(F.when(contested, F.struct("id", "mtype"))).alias("contested"),
+    ), kept)
+    refused, open_ = F.coalesce("refused", F.lit(False)), F.size("contested") > 0
+    decided = per_seq.select("seq", F.when(refused, F.lit(False)).when(~open_, F.lit(True)).alias("accepted"))
+
     rounds = 0
-    if flagged.where(F.col("kind") == "contested").isEmpty():
+    rows, undecided = cut_lineage_counted(
+        per_seq.where(~refused & open_).select("seq", F.explode("contested").alias("c"))
+        .select("seq", "c.id", "c.mtype", F.lit(None).cast("boolean").alias("accepted")), F.lit(True))
+    if not undecided:
         return decided, rounds
-    undecided_seqs = decided.where(F.col("accepted").isNull()).select("seq")
-    pending, n_pending = cut_lineage_counted(
-        marked.where(F.col("kind") == "contested").select("seq", "id", "mtype")
-        .join(undecided_seqs, "seq", "left_semi"))
-    fixed = pending.limit(0).select("id", F.col("mtype").alias("fixed_type"), F.col("seq").alias("fixed_seq"))
-    while n_pending > 0:
+    while undecided:
         rounds += 1
-        # Step 2: reject batches contradicting a type fixed by an earlier accepted batch.
-        clash = (pending.join(fixed, "id")
-                 .where((F.col("fixed_type") != F.col("mtype")) & (F.col("fixed_seq") < F.col("seq")))
-                 .select("seq").distinct())
-        open_rows = pending.join(clash, "seq", "left_anti")
-        # Step 3: accept batches that no earlier undecided batch contradicts.
-        first_seen = open_rows.groupBy("id", "mtype").agg(F.min("seq").alias("first_seq"))
-        other = first_seen.select("id", F.when(F.col("mtype") == "gauge", "counter").otherwise("gauge").alias("mtype"),
-                                  F.col("first_seq").alias("other_seq"))
-        blocked = (open_rows.join(other, ["id", "mtype"], "left")
-                   .groupBy("seq")
-                   .agg(F.max((F.col("other_seq") < F.col("seq")).cast("int")).alias("blocked")))
-        accepted_now = blocked.where(F.coalesce(F.col("blocked"), F.lit(0)) == 0).select("seq")
-        # One frame per round holds both decisions, so the round is computed once.
-        round_decided = _keep(clash.select("seq", F.lit(False).alias("accepted"))
-                              .unionByName(accepted_now.select("seq", F.lit(True).alias("accepted"))), kept)
-        outcome_parts.append(round_decided)
-        newly_fixed = (pending.join(round_decided.where(F.col("accepted")), "seq", "left_semi")
-                       .groupBy("id").agg(F.min_by("mtype", "seq").alias("fixed_type"),
-                                          F.min("seq").alias("fixed_seq")))
-        fixed = cut_lineage(
-            fixed.unionByName(newly_fixed).groupBy("id")
-            .agg(F.min_by("fixed_type", "fixed_seq").alias("fixed_type"), F.min("fixed_seq").alias("fixed_seq")))
-        pending, n_pending = cut_lineage_counted(pending.join(round_decided, "seq", "left_anti"))
-    result = decided.where(F.col("accepted").isNotNull())
-    for part in outcome_parts:
-        result = result.unionByName(part)
-    return result, rounds
+        rows, undecided = cut_lineage_counted(_decide_round(rows), F.col("accepted").isNull())
+    return decided.where(F.col("accepted").isNotNull()).unionByName(
+        rows.groupBy("seq").agg(F.first("accepted").alias("accepted"))), rounds
+
+
+def _decide_round(rows: DataFrame) -> DataFrame:
+    """Steps 2 and 3 for the contested rows ``(seq, id, mtype, accepted)``, where NULL means undecided."""
+    batch = Window.partitionBy("seq")
+    gauge = F.col("mtype") == "gauge"
+    fixed = rows.where("accepted").groupBy("id").agg(
+        F.min_by("mtype", "seq").alias("fixed_type"), F.min("seq").alias("fixed_seq"))
+    clash = (F.col("fixed_type") != F.col("mtype")) & (F.col("fixed_seq") < F.col("seq"))
+    rows = rows.join(fixed, "id", "left").withColumn(
+        "accepted", F.when(F.col("accepted").isNull() & F.max(F.coalesce(clash, F.lit(False))).over(batch), False)
+        .otherwise(F.col("accepted"))).drop("fixed_type", "fixed_seq")
+    waiting = rows.where("accepted IS NULL").groupBy("id").agg(
+        F.min(F.when(gauge, F.col("seq"))).alias("gauge_seq"), F.min(F.when(~gauge, F.col("seq"))).alias("counter_seq"))
+    earlier = F.when(gauge, F.col("counter_seq")).otherwise(F.col("gauge_seq")) < F.col("seq")
+    free = ~F.max(F.coalesce(earlier, F.lit(False))).over(batch)
+    return rows.join(waiting, "id", "left").select(
+        "seq", "id", "mtype", F.coalesce("accepted", F.when(free, True)).alias("accepted"))
 
 
 def replay_batches(state: DataFrame, rows: DataFrame, empty_batches: DataFrame | None = None) -> Replay:
@@ -171,14 +146,13 @@ def replay_batches(state: DataFrame, rows: DataFrame, empty_batches: DataFrame |
     rows (accepted, no write, no audit event).
     """
     kept: list = []
-    # Rows come hash-partitioned by seq (clean_log); keeping them keeps that partitioning,
-    # so every per-batch and per-(batch, id) step below runs without another shuffle of the log.
-    rows = _keep(rows, kept)
-    own = _keep(batch_status(rows), kept)
-    folded = fold_rows(rows.where(F.col("status") == "ok"))
-    candidates = _keep(folded.join(own.where(F.col("status") == "ok").select("seq"), "seq", "left_semi"), kept)
+    # Rows come hash-partitioned by seq (clean_log), so folding them and judging each batch needs no other shuffle.
+    folded = _keep(fold_and_judge(rows), kept)
+    candidates = folded.where(F.col("status") == "ok")
     decisions, rounds = decide_batches(state, candidates, kept)
+    decisions = _keep(decisions, kept)
 
+    own = folded.groupBy("seq").agg(F.first("status").alias("status"))
     outcomes = (own.join(decisions, "seq", "left")
                 .select("seq",
                         F.when(F.col("status") != "ok", F.col("status"))
@@ -189,7 +163,12 @@ def replay_batches(state: DataFrame, rows: DataFrame, empty_batches: DataFrame |
 
     accepted = candidates.join(decisions.where(F.col("accepted")).select("seq"), "seq", "left_semi")
     final_state = merge_into_state(state, _per_id_changes(accepted))
-    audit = audit_events(rows, accepted)
+    ids = F.transform(F.array_sort(F.collect_list(F.struct("first_pos", "id"))), lambda s: s["id"])
+    first = F.min_by("sender", "first_pos")
+    audit = accepted.groupBy("seq").agg(ids.alias("metric_ids"), first.alias("sender")).select(
+        audit_time(F.col("sender.ts")).alias("ts"), "metric_ids",
+        F.coalesce("sender.client_ip", F.lit("")).alias("ip_address"), "seq")
+    accepted = accepted.drop("status", "sender")
     return Replay(final_state, outcomes, accepted, audit, rounds, kept)
 
 

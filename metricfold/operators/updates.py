@@ -13,7 +13,7 @@ to one row per map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricfold.functions.columns import clean_text, clean_type, wrapped_sum
@@ -169,6 +169,39 @@ def fold_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def fold_and_judge(rows: DataFrame) -> DataFrame:
+    """:func:`fold_rows` and :func:`batch_status` in one aggregate, for clean rows of all kinds.
+
+    One row per ``(seq, id)`` with the columns of the fold, ``status`` of the whole batch, and ``sender``, the
+    time and address of its first row.  Merged fields only mean something where the batch is ok.
+    """
+    counter = F.col("mtype") == "counter"
+    typed = F.col("id").isNotNull() & (F.col("id") != "") & F.col("mtype").isin(*TYPES)
+    bad = (F.when(F.col("status") == "bad_type", F.col("pos").cast("bigint") * 2)
+           .when(F.col("status") == "bad_value", F.col("pos").cast("bigint") * 2 + 1))
+    known = [F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c)
+             for c, t in (("ts", "timestamp"), ("client_ip", "string"))]
+    per_id = rows.groupBy("seq", "id").agg(
+        F.min_by(F.struct("mtype", "delta", "value", "hash", *known), "pos").alias("first"),
+        F.min("pos").cast("int").alias("first_pos"), wrapped_sum(F.when(counter, F.col("delta"))).alias("delta_sum"),
+        F.max_by("value", "pos").alias("value_last"), F.min(bad).alias("bad"),
+        F.max(F.col("status") == "missing_id").alias("missing"),
+        (F.max(typed & counter) & F.max(typed & ~counter)).alias("conflict"),
+    )
+    batch = Window.partitionBy("seq")
+    first_bad = F.min("bad").over(batch)
+    status = (F.when(F.max("missing").over(batch), "missing_id")
+              .when(first_bad % 2 == 0, "bad_type").when(first_bad % 2 == 1, "bad_value")
+              .when(F.max("conflict").over(batch), "type_conflict").otherwise("ok"))
+    is_counter = F.col("first.mtype") == "counter"
+    return per_id.withColumn("status", status).select(
+        "seq", "id", F.col("first.mtype").alias("mtype"),
+        F.when(is_counter, F.col("delta_sum")).otherwise(F.col("first.delta")).alias("delta"),
+        F.when(is_counter, F.col("first.value")).otherwise(F.col("value_last")).alias("value"),
+        F.col("first.hash").alias("hash"), "first_pos", "status",
+        F.struct("first.ts", "first.client_ip").alias("sender"))
+
+
 def fold_updates(updates: DataFrame) -> DataFrame:
     """Per-batch fold of a raw log: valid rows only, ``(seq, id)`` groups with both types dropped."""
     return fold_rows(clean_log(updates).where(F.col("status") == "ok"))
@@ -176,8 +209,6 @@ def fold_updates(updates: DataFrame) -> DataFrame:
 
 def first_seen_order(folded: DataFrame) -> DataFrame:
     """Number each batch's folded rows from 1 in order of ``first_pos``."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("seq").orderBy("first_pos")
     return folded.select("seq", "id", F.row_number().over(w).cast("int").alias("n"))
 
