@@ -6,7 +6,8 @@ neighbours whose union has the lowest rank merge, leftmost first, until no union
 
 A recursive query does that for all new pieces of a task at once.  Its rows are tokens with
 their place; each turn joins neighbours with the merge table and contracts the best of every
-piece.  Decoding joins tokens with their bytes and strings them together in order.
+piece.  Long pieces are encoded in parts and mended at the seams: tokens are the encoding of a text if each two
+neighbours are that of theirs, so only what lies around a seam has to be encoded again.  Decoding joins tokens with their bytes and strings them together in order.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from metricfold.llm.words import text_slices
 #: How these vocabularies split a text before encoding.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 2 << 20
-#: Words whose tokens a worker remembers; when there are more, it starts afresh.
-REMEMBERED = 500_000
+#: Words whose tokens a worker remembers; when there are more, it starts afresh.  Longer ones are not remembered.
+REMEMBERED, REMEMBERED_CHARS = 200_000, 48
 #: A single space between two characters that are no white space.
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces in one recursive query.
@@ -135,6 +136,8 @@ FROM turns JOIN (SELECT piece, max(turn) AS turn FROM turns GROUP BY piece) USIN
 ORDER BY piece, place
 """
 SHORT_BYTES = 48
+#: Tokens on each side of a seam that are encoded again at first.
+SEAM = 4
 
 DECODE = """
 SELECT text, unhex(array_to_string(list(hex ORDER BY place), '')) AS bytes
@@ -146,9 +149,9 @@ class Codec:
     """Encodes and decodes with one in-memory DuckDB connection; pieces once encoded are remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         tokens = [(i, t) for i, t in enumerate(vocabulary.tokens) if t is not None]
-        self.ids = {t: i for i, t in tokens}
+        self.ids, self.tokens = {t: i for i, t in tokens}, vocabulary.tokens
         self.db.register("merges_", vocabulary.merges)
         self.db.execute("CREATE TABLE merges AS FROM merges_")
         self.db.register("tokens_", pa.table({"token": [i for i, _ in tokens], "hex": [t.hex() for _, t in tokens]}))
@@ -160,45 +163,87 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > REMEMBERED or len(self.pieces) > REMEMBERED:
             self.words, self.pieces = {}, {}
         # No piece reaches over a single space between two other characters.
         parts = [SPACE.sub("\0 ", text).split("\0") if "\0" not in text else [text] for text in texts]
-        words, pieces = self.words, self.pieces
+        words = self.words
         new = {word: self.split.findall(word) for word in set().union(*parts).difference(words)}
-        self._learn(list(set().union(*new.values()).difference(pieces)))
+        pieces = self._encoded(set().union(*new.values()))
+        long = {}
         for word, own in new.items():
-            words[word] = b"".join([pieces[piece] for piece in own])
-        return [np.frombuffer(b"".join([words[word] for word in own]), dtype="<i4") for own in parts]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces that are not known yet."""
-        short, long = [], []
-        for piece in pieces:
-            data = piece.encode()
-            whole = self.ids.get(data)
-            if whole is not None:
-                self.pieces[piece] = whole.to_bytes(4, "little")
-            else:
-                (short if len(data) <= SHORT_BYTES else long).append(piece)
+            known = words if len(word) <= REMEMBERED_CHARS else long
+            known[word] = b"".join([pieces[piece] for piece in own])
+        return [np.frombuffer(b"".join([words.get(w) or long.get(w, b"") for w in own]), dtype="<i4") for own in parts]
+
+    def _encoded(self, pieces: set[str]) -> dict[str, bytes]:
+        """Token ids of each piece, from memory where they are known."""
+        found = {piece: self.pieces[piece] for piece in pieces if piece in self.pieces}
+        new = list(pieces.difference(found))
+        data = [piece.encode() for piece in new]
+        whole = [self.ids.get(own) for own in data]
+        merged = iter(self._merge_long([own for own, token in zip(data, whole) if token is None]))
+        for piece, token in zip(new, whole):
+            found[piece] = next(merged).astype("<i4").tobytes() if token is None else token.to_bytes(4, "little")
+            if len(piece) <= REMEMBERED_CHARS:
+                self.pieces[piece] = found[piece]
+        return found
+
+    def _merge_long(self, pieces: list[bytes]) -> list[np.ndarray]:
+        """Token ids of byte strings of any length: those of short parts, joined two by two."""
+        cuts = [range(0, len(piece), SHORT_BYTES) for piece in pieces]
+        parts = iter(self._merge([piece[at : at + SHORT_BYTES] for piece, own in zip(pieces, cuts) for at in own]))
+        runs = [[next(parts) for _ in own] for own in cuts]
+        while any(len(run) > 1 for run in runs):
+            joined = iter(self._join([(run[i], run[i + 1]) for run in runs for i in range(0, len(run) - 1, 2)]))
+            runs = [[next(joined) if i + 1 < len(run) else run[i] for i in range(0, len(run), 2)] for run in runs]
+        return [run[0] for run in runs]
+
+    def _join(self, pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+        """Token ids of both sides of each pair as one string.
+
+        Tokens around the seam are encoded again.  If the outermost of them come out as they were, they fit
+        their other neighbours as before; if not, more tokens are taken.
+        """
+        out: list[np.ndarray | None] = [None] * len(pairs)
+        todo, reach = list(range(len(pairs))), SEAM
+        while todo:
+            around = [np.concatenate([pairs[i][0][-reach:], pairs[i][1][:reach]]) for i in todo]
+            again = self._merge([b"".join([self.tokens[t] for t in own.tolist()]) for own in around])
+            left = []
+            for i, before, after in zip(todo, around, again):
+                one, other = pairs[i]
+                if (len(one) <= reach or before[0] == after[0]) and (len(other) <= reach or before[-1] == after[-1]):
+                    out[i] = np.concatenate([one[:-reach], after, other[reach:]])
+                else:
+                    left.append(i)
+            todo, reach = left, reach * 4
+        return out
+
+    def _merge(self, pieces: list[bytes]) -> list[np.ndarray]:
+        """Token ids of byte strings, by the query that suits their length."""
+        out = [np.zeros(0, dtype=np.int32)] * len(pieces)
+        short = [i for i, piece in enumerate(pieces) if len(piece) <= 2 * SHORT_BYTES]
+        long = [i for i, piece in enumerate(pieces) if len(piece) > 2 * SHORT_BYTES]
         for own, query in ((short, MERGE_SHORT), (long, MERGE)):
             for at in range(0, len(own), PIECES_AT_ONCE):
-                self._merge(own[at : at + PIECES_AT_ONCE], query)
+                self._run_merges(own[at : at + PIECES_AT_ONCE], pieces, query, out)
+        return out
 
-    def _merge(self, pieces: list[str], query: str) -> None:
-        data = [piece.encode() for piece in pieces]
+    def _run_merges(self, own: list[int], pieces: list[bytes], query: str, out: list[np.ndarray]) -> None:
+        data = [pieces[i] for i in own]
         tokens = self.of_byte[np.frombuffer(b"".join(data), dtype=np.uint8)]
-        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), [len(d) for d in data])
+        piece = np.repeat(np.arange(len(own), dtype=np.int32), [len(d) for d in data])
         place = np.arange(len(tokens), dtype=np.int32)
         while len(piece):
             self.db.register("start", pa.table({"piece": piece, "place": place, "token": tokens}))
             state = self.db.sql(query).to_arrow_table()
             piece, place, tokens = (state[c].to_numpy() for c in ("piece", "place", "token"))
             left = state["turn"].to_numpy() == TURNS
-            done, ids = piece[~left], tokens[~left].astype("<i4")
+            done, ids = piece[~left], tokens[~left]
             cuts = np.append(np.flatnonzero(np.diff(done, prepend=-1)), len(done))
             for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                self.pieces[pieces[done[start]]] = ids[start:end].tobytes()
+                out[own[done[start]]] = ids[start:end]
             piece, place, tokens = piece[left], place[left], tokens[left]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
@@ -269,6 +314,29 @@ def decode_tokens(docs: DataFrame, path: str) -> DataFrame:
     return docs.mapInArrow(run, f"{types}, decoded binary")
 
 
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """Token ids of each text as they are stored in files, and the bytes that they decode to.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns ``doc_id``, ``n_tokens``, ``ids`` (unsigned
+    32-bit numbers, lowest byte first) and ``decoded``.  One worker does both, with one vocabulary.  Null texts count as
+    empty, repeated rows stay, texts and words may have any length, and an empty table gives an empty result.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_vocabulary(path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared)
+        for batch in batches:
+            for at, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+                ids = codec.encode([data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])])
+                yield pa.record_batch([
+                    batch.column("doc_id").slice(at, len(ids)), pa.array([len(i) for i in ids], pa.int64()),
+                    pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()), pa.array(codec.decode(ids), pa.binary()),
+                ], names=["doc_id", "n_tokens", "ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary, decoded binary")
+
+
 @lru_cache(maxsize=2)
 def _vocabulary(path: str) -> Vocabulary:
     return Vocabulary.read(path)

@@ -19,7 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    # Quotes only count where a value begins; within an unquoted one, or in a name, they are ordinary.
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
+    r"((?:=\s*\"[^\"]*\"|=\s*'[^']*'|=\s*[^\s>\"'][^\s>]*|[^>])*+)>",
+    re.DOTALL,
 )
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -37,6 +40,9 @@ ASIDE = {
     "nav", "header", "footer", "aside", "form", "noscript", "template", "iframe", "object", "svg", "canvas", "button",
     "select", "head", "dialog", "menu", "audio", "video", "map",
 }
+#: Elements that end with their own tag if it closes with a slash.
+FOREIGN = {"svg"}
+ENDS_ITSELF = re.compile(r"(?:^|[\s\"'])/$|^[^=]*/$")
 #: Words in a class, id or role that mark such parts.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
@@ -112,6 +118,8 @@ def text_nodes(page: str) -> list[Node]:
             elif name in BLOCKS or name in ASIDE:
                 close({name})
             continue
+        if name in FOREIGN and ENDS_ITSELF.search(tag[3]):
+            continue
         if name in RAW:
             over = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = over.end() if over else end

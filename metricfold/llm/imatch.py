@@ -136,31 +136,43 @@ def in_lexicon(terms: np.ndarray, words: np.ndarray) -> np.ndarray:
     return terms[words[at] == terms]
 
 
-def fingerprint(terms: np.ndarray) -> np.ndarray:
-    """16 bits for each random subset of all terms; 0 where ``terms`` has none of the subset."""
+def _sums(terms: np.ndarray) -> np.ndarray:
+    """Sum of the hashes of ``terms`` in each random subset of all terms."""
     out = np.zeros((len(LEVELS), DRAWS), dtype=np.uint64)
     for at in range(0, len(terms), 2048):
         draws = mix(terms[at : at + 2048] ^ _SEEDS[:, None])
         values = mix(draws + np.uint64(7))
         for row, level in enumerate(LEVELS):
             out[row] += np.where(draws >> np.uint64(64 - level) == 0, values, 0).sum(axis=1, dtype=np.uint64)
-    short = (out >> np.uint64(48)).astype(np.uint16)
-    return np.where(out == 0, np.uint16(0), np.maximum(short, 1)).ravel()
+    return out
+
+
+def _short(sums: np.ndarray) -> np.ndarray:
+    """16 bits for each subset; 0 where a text has no term of it."""
+    short = (sums >> np.uint64(48)).astype(np.uint16)
+    return np.where(sums == 0, np.uint16(0), np.maximum(short, 1)).ravel()
 
 
 class Print:
-    """A text's fingerprint by its terms in a lexicon, or by all of its terms (``whole``) if it has none there."""
+    """A text's fingerprint: one part by its terms in a lexicon, one by all of its terms."""
 
     def __init__(self, terms: np.ndarray, words: np.ndarray):
         known = in_lexicon(terms, words)
-        self.terms, self.whole = terms, not len(known)
-        self.bits = fingerprint(terms if self.whole else known)
-
-    def bits_like(self, other: Print) -> np.ndarray:
-        """Fingerprint by the kind of terms that ``other`` is taken from."""
-        return self.bits if self.whole == other.whole else fingerprint(self.terms if other.whole else self.terms[:0])
+        sums = _sums(known)
+        self.known = _short(sums)
+        self.all = _short(sums + _sums(np.setdiff1d(terms, known, assume_unique=True)))
 
     def likeness(self, other: Print) -> float:
+        """:func:`likeness` of the parts by the lexicon, or of those by all terms if a text has none in the lexicon."""
+        if self.known.any() and other.known.any():
+            return likeness(self.known, other.known)
+        return likeness(self.all, other.all)
+
+    def __str__(self) -> str:
+        return np.concatenate([self.known, self.all]).astype(">u2").tobytes().hex()
+
+
+def likeness(self, other: Print) -> float:
         """:func:`likeness` of both texts by the same kind of terms: all, unless both have some in the lexicon."""
         if self.whole == other.whole:
             return likeness(self.bits, other.bits)
@@ -185,20 +197,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return agreed / compared if compared else 0.0
 
 
-def _text(value: np.ndarray) -> str:
-    return value.astype(">u2").tobytes().hex()
-
-
 def fingerprints(docs: DataFrame, words: np.ndarray) -> DataFrame:
     """Fingerprint of each text under a lexicon: ``doc_id``, ``fingerprint`` (hexadecimal).
 
-    A text without any term of the lexicon is fingerprinted by all of its terms.  Equal texts have equal fingerprints; null and blank texts have that of no terms, all zeros.
+    Its first half is by the text's terms in the lexicon, the second by all of them.  Equal texts have equal fingerprints; null and blank texts have that of no terms, all zeros.
     """
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_text(Print(t, shared.value).bits) for t in text_terms(batch.column("text"))]
+            found = [str(Print(t, shared.value)) for t in text_terms(batch.column("text"))]
             yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.string())], names=["doc_id", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -240,7 +248,7 @@ def edit_trial(docs: DataFrame, words: np.ndarray) -> DataFrame:
 
     ``docs`` needs ``doc_id`` (a whole number) and ``text``.  Returns ``doc_id``, ``edited`` (the new text),
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next`` (likeness to the edited
-    text and to the next document).  ``edited_fingerprint`` is by the same kind of terms as ``fingerprint``.  Null ids come first, texts that share an id in the order of a hash; a single
+    text and to the next document).  Null ids come first, texts that share an id in the order of a hash; a single
     document is its own next one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(words)
@@ -261,8 +269,8 @@ def edit_trial(docs: DataFrame, words: np.ndarray) -> DataFrame:
                     [
                         pa.array([a[2] for a, _ in pairs], part.column("doc_id").type), texts,
                         pa.array([len(a[3]) for a, _ in pairs], pa.int64()),
-                        pa.array([_text(a[4].bits) for a, _ in pairs], pa.string()),
-                        pa.array([_text(n.bits_like(a[4])) for (a, _), n in zip(pairs, new)], pa.string()),
+                        pa.array([str(a[4]) for a, _ in pairs], pa.string()),
+                        pa.array([str(n) for n in new], pa.string()),
                         pa.array([a[4].likeness(n) for (a, _), n in zip(pairs, new)], pa.float64()),
                         pa.array([a[4].likeness(b[4]) for a, b in pairs], pa.float64()),
                     ],

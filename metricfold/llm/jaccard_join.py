@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from metricfold.context import materialize, new_run_dir
 from metricfold.llm.components import connected_components
+from metricfold.llm.sieve import may_hold, sieve
 from metricfold.llm.words import Words, distinct, mix, sequence_hashes, text_slices
 
 ROWS_PER_KEY = 6
@@ -209,16 +210,19 @@ def _link_tiles(percent: int):
     return run
 
 
-def _with_hashes(words: int):
-    """Add the sorted shingle hashes, a few texts at a time so that batches stay small."""
+def _candidate_hashes(words: int, candidates):
+    """Sorted shingle hashes of the rows whose key ``candidates`` may hold, a few texts at a time so that batches stay small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys = batch.column("row_key").to_numpy().view(np.uint64)
+            batch = batch.filter(pa.array(may_hold(candidates.value, keys)))
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 hashes = [s.tobytes() for s in shingle_sets(part.column("text"), words)]
                 yield pa.record_batch(
-                    [part.column("set_id"), pa.array(hashes, pa.binary())], names=["set_id", "hashes"]
+                    [part.column("doc_id"), part.column("text_key"), pa.array(hashes, pa.binary())],
+                    names=["doc_id", "text_key", "hashes"],
                 )
 
     return run
@@ -320,10 +324,12 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     members = materialize(_families(signatures).join(sets, "set_id"), f"{folder}/members")
 
     # One text of each set is read again for its hashes: storing those of every text would take twice its size.
+    candidates = sieve(members.select(F.xxhash64("row.doc_id", "row.text_key").alias("row_key")), "row_key")
+    hashes = own.withColumn("row_key", F.xxhash64("doc_id", "text_key")).mapInArrow(
+        _candidate_hashes(words, candidates), f"doc_id {id_type}, text_key long, hashes binary"
+    ).alias("own")
     same_row = F.col("own.text_key").eqNullSafe(F.col("row.text_key")) & F.col("own.doc_id").eqNullSafe(F.col("row.doc_id"))
-    hashes = own.alias("own").join(members.select("row", "set_id"), same_row).select("set_id", "own.text").mapInArrow(
-        _with_hashes(words), "set_id long, hashes binary"
-    )
+    hashes = hashes.join(members.select("row", "set_id"), same_row).select("set_id", "hashes")
     tiles = _tiles(members, percent).join(members.select("set_id", "copies"), "set_id").join(hashes, "set_id")
     links = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(
         _link_tiles(percent), "set_id long, root long, links long"

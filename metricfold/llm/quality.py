@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metricfold.llm.labels import labelled_sample
 from metricfold.llm.words import text_slices
@@ -184,15 +185,18 @@ def train(docs: DataFrame, labelled: DataFrame, most_labelled: int = 2_500) -> B
 
 
 def keep_good(docs: DataFrame, net: ByteNetwork, least: float = 0.5) -> DataFrame:
-    """Rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
-    return _scored(docs, net, docs.columns).filter(f"score >= {least}").select(*docs.columns)
+    """Rows of ``docs`` whose text scores ``least`` or more, with all their columns, whatever their names."""
+    name = "score"
+    while name in docs.columns:
+        name += "_"
+    return _scored(docs, net, docs.columns, name).filter(F.col(name) >= least).select(*docs.columns)
 
 
-def _scored(docs: DataFrame, net: ByteNetwork, columns: list[str]) -> DataFrame:
+def _scored(docs: DataFrame, net: ByteNetwork, columns: list[str], name: str = "score") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [batch.column(c) for c in columns]
-            yield pa.record_batch([*kept, pa.array(net.scores(batch.column("text")))], names=[*columns, "score"])
+            yield pa.record_batch([*kept, pa.array(net.scores(batch.column("text")))], names=[*columns, name])
 
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(run, f"{types}, score double")
+    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(run, f"{types}, {name} double")

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from metricfold.context import read_table
-from metricfold.llm.byte_bpe import decode_tokens, encode_texts
+from metricfold.llm.byte_bpe import round_trip
 from metricfold.llm.exact_copies import exact_copies
 from metricfold.llm.html_text import extract_main_text
 from metricfold.llm.imatch import edit_trial, lexicon
@@ -97,20 +94,11 @@ def token_round_trip(spark: SparkSession, base_dir: str, vocabulary: str | None
     ``vocabulary`` is the file of token ranks; by default the multilingual one in ``TOKENIZER_DIR``.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    decoded = decode_tokens(encode_texts(docs, path).drop("text"), path)
-    return decoded.select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("tokens"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    return round_trip(read_table(spark, base_dir, "documents"), path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
-@F.pandas_udf(BinaryType())
-def _little_endian(tokens: pd.Series) -> pd.Series:
-    """Token ids as unsigned 32-bit numbers, lowest byte first."""
-    return tokens.map(lambda ids: np.asarray(ids, dtype="<u4").tobytes())
-
-
 def fingerprint_trial(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document before and after half of it is replaced, and how alike they are."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

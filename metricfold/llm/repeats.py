@@ -4,8 +4,8 @@ A window of words can only be repeated if its halves are.  So the search goes le
 
 1. Each window is filed under one half-length sequence inside it, the one with the smallest
    hash.  Equal windows choose equal sequences, and neighbouring windows mostly share theirs,
-   so a row for each run of windows is enough.  Sequences that occur once end here.
-2. Windows under a repeated sequence are extended to their full length, twice as long, and
+   so the sequences of runs of windows are counted.  Those that occur once end here.
+2. Only windows under a repeated sequence are extended to their full length, twice as long, and
    compared.  All but the earliest of equal windows are repeats.
 
 Windows that are repeated within the few megabytes that a task has at hand are marked there.
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricfold.llm.sieve import may_hold, sieve
 from metricfold.llm.words import Words, mix, sequence_hashes, text_slices
 
 #: Text searched for repeats before anything is sent on.
@@ -40,34 +41,64 @@ def _smallest(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _runs(window: int):
-    """Runs of neighbouring windows that are filed under one half-length sequence."""
+def _anchors(window: int):
+    """The half-length sequence under which each run of neighbouring windows is filed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column("text"), PIECE_BYTES):
+                words = Words(data, offsets)
+                half = sequence_hashes(words.hashes, window // 2)
+                if len(half) > window // 2:
+                    place, owner, _ = _windows(words, window)
+                    anchors = _smallest(half, window // 2 + 1)[place]
+                    begin = np.flatnonzero(_run_starts(anchors, owner))
+                    yield pa.record_batch([pa.array(anchors[begin].view(np.int64))], names=["anchor"])
+
+    return run
+
+
+def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every window: the place of its first word, its text, and its start in that text."""
+    counts = np.maximum(np.diff(words.bounds) - window + 1, 0)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return words.bounds[owner] + start, owner, start
+
+
+def _run_starts(anchors: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether each window begins a run: up to ``RUN`` windows of one text under one sequence."""
+    cut = np.ones(len(anchors), dtype=bool)
+    cut[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
+    begin = np.flatnonzero(cut)
+    return (np.arange(len(anchors)) - begin[np.cumsum(cut) - 1]) % RUN == 0 if len(anchors) else cut
+
+
+def _runs(window: int, repeated):
+    """Runs of neighbouring windows that are filed under one half-length sequence that may be ``repeated``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, marks = batch.column("doc_id"), batch.column("text_hash")
             for at, data, offsets in text_slices(batch.column("text"), PIECE_BYTES):
                 n = len(offsets) - 1
-                found = _piece(data, offsets, ids.slice(at, n), marks.slice(at, n), window)
+                found = _piece(data, offsets, ids.slice(at, n), marks.slice(at, n), window, repeated.value)
                 if found is not None:
                     yield found
 
     return run
 
 
-def _piece(data, offsets, ids, marks, window) -> pa.RecordBatch | None:
+def _piece(data, offsets, ids, marks, window, repeated_halves) -> pa.RecordBatch | None:
     words = Words(data, offsets)
     half = sequence_hashes(words.hashes, window // 2)
     if len(half) <= window // 2:
         return None
     full = mix(half[: -(window // 2)] * np.uint64(0x9E3779B97F4A7C15) + half[window // 2 :])
     anchors = _smallest(half, window // 2 + 1)
-    counts = np.maximum(np.diff(words.bounds) - window + 1, 0)
-    owner = np.repeat(np.arange(len(counts)), counts)
+    place, owner, start = _windows(words, window)
     if not len(owner):
         return None
-    start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    place = words.bounds[owner] + start
     full, anchors = full[place], anchors[place]
 
     # Documents in the order of id and text; a window is a repeat if an equal one comes earlier.
@@ -80,12 +111,16 @@ def _piece(data, offsets, ids, marks, window) -> pa.RecordBatch | None:
     repeated = np.zeros(len(full), dtype=bool)
     repeated[by_text] = when[by_text] > first
 
-    cut = np.ones(len(full), dtype=bool)
-    cut[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
-    begin = np.flatnonzero(cut)
-    inside = np.arange(len(full)) - begin[np.cumsum(cut) - 1]
-    begin = np.flatnonzero(inside % RUN == 0)
-    bit = np.left_shift(np.int64(1), inside % RUN)
+    starts = _run_starts(anchors, owner)
+    # A run with a repeat in it lies under a repeated sequence, so nothing is lost here.
+    going_on = may_hold(repeated_halves, anchors)
+    full, anchors, owner, start, repeated, starts = (
+        column[going_on] for column in (full, anchors, owner, start, repeated, starts)
+    )
+    if not len(full):
+        return None
+    begin = np.flatnonzero(starts)
+    bit = np.left_shift(np.int64(1), np.arange(len(full)) - begin[np.cumsum(starts) - 1])
     hashes = pa.array(full.view(np.int64), mask=repeated)
     return pa.record_batch(
         [
@@ -141,8 +176,10 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     place, from 0), ``repeated`` has bit i set if the window at ``start + i`` is a repeat.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    halves = docs.select("text").mapInArrow(_anchors(window), "anchor long").groupBy("anchor").count()
+    repeated = sieve(halves.filter("count > 1"), "anchor")
     runs = docs.select("doc_id", "text", F.hash("text").alias("text_hash")).mapInArrow(
-        _runs(window),
+        _runs(window, repeated),
         f"doc_id {kind}, text_hash int, anchor long, start int, windows array<long>, known long",
     )
     shared = F.count("*").over(Window.partitionBy("anchor")) > 1

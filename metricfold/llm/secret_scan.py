@@ -184,4 +184,5 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "
 
     rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
     masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, step, rest)).otherwise(F.col("text"))
-    return find_secrets(docs, rules).withColumn("text", masked).select(*docs.columns)
+    found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("own")), rules).withColumn("text", masked)
+    return found.select(*[F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns])

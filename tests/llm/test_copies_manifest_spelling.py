@@ -75,7 +75,7 @@ def proofs_by_hand(leaves):
 def test_manifest_equals_trees_built_by_hand(spark, monkeypatch, levels):
     # Small blocks make a tree of several passes.
     monkeypatch.setattr("metricfold.llm.manifest.BLOCK_LEVELS", levels)
-    sizes = {None: 1, "aa": 21, "b": 2, "é": 3, "z": 1}
+    sizes = {None: 1, "aa": 21, "b": 2, "z": 1, "é": 3}
     rows = [(i, lang, digest(f"{lang} {i}"), "x" * i) for lang, size in sizes.items() for i in range(size)]
     rows.append(rows[5])
     table = spark.createDataFrame(rows, "doc_id long, lang string, leaf string, place string").repartition(5)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import encode
+from corpus_pipeline import STAGES, encode
 from metricfold.llm.byte_bpe import SPLIT, Codec, Vocabulary, decode_tokens, encode_texts
 from metricfold.llm.components import connected_components
 from metricfold.llm.html_text import extract_main_text, main_text
@@ -86,6 +86,24 @@ def test_repeats_equal_a_search_of_all_windows(docs):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_kept_words_equal_a_search_of_all_windows(spark):
+    random = np.random.default_rng(11)
+    passages = [sentence(700 + i, 25) for i in range(6)]
+    rows = [(i, " ".join(passages[random.integers(6)] if random.random() < 0.5 else sentence(1000 * i + j, int(random.integers(1, 15)))
+                         for j in range(int(random.integers(1, 8))))) for i in range(60)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - 19):
+            window = tuple(words[at : at + 20])
+            gone |= set(range(at, at + 20)) if window in seen else set()
+            seen.add(window)
+        expected[doc_id] = " ".join(w for i, w in enumerate(words) if i not in gone)
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(7)).collect()
+    assert {r.doc_id: r.kept for r in got} == expected
+
+
 def test_passages_with_different_edges_are_no_repeats(spark):
     shared = " ".join(f"w{i}" for i in range(19))
     table = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{shared} edge"), "id").alias("text"))
@@ -158,6 +176,43 @@ def test_tokens_decode_to_the_text_and_equal_another_encoder(docs):
     assert [t.tolist() for t in Codec(vocabulary).encode(odd)] == [plain.encode_ordinary(t) for t in odd]
 
 
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
+def test_long_words_equal_another_encoder():
+    import tiktoken
+
+    vocabulary = Vocabulary.read(VOCABULARY)
+    ranks = {t: i for i, t in enumerate(vocabulary.tokens) if t is not None}
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    random, codec = np.random.default_rng(8), Codec(vocabulary)
+    letters = list("etaoinshrdlu日本語東京")
+    texts = ["".join(random.choice(letters[: 2 + i % 16], 60 * i + 49)) for i in range(40)]
+    texts += ["".join(random.choice(letters[:12], 100_000)), "abcde" * 999, "a" * 5001, "-=" * 999, " " * 3000 + "x"]
+    assert [t.tolist() for t in codec.encode(texts)] == [plain.encode_ordinary(t) for t in texts]
+    assert [d.decode() for d in codec.decode(codec.encode(texts))] == texts
+    assert not codec.words and not codec.pieces
+
+
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
+def test_pipeline_keeps_columns_with_any_names(spark, tmp_path):
+    clash = ["score", "secrets", "tokens", "place", "own", "position", "key"]
+    rows = [(i, sentence(i, 80) if i % 3 else f"junk{i}!! " * 80) for i in range(90)]
+    rows += [(90, rows[1][1]), (90, rows[1][1]), (91, None), (92, ""), (None, sentence(500, 90) + " password: hunter22")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    docs = docs.withColumns({"n_chars": F.length("text").cast("long"), **{c: F.concat(F.lit(c), "doc_id") for c in clash}})
+    labels = docs.where("doc_id < 90").select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("quality"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    for number, start in enumerate((docs, docs.limit(0))):
+        kept = start
+        for name, stage in STAGES:
+            before = kept
+            stage(spark, kept, str(tmp_path)).write.parquet(str(tmp_path / f"{number}-{name}"))
+            kept = spark.read.parquet(str(tmp_path / f"{number}-{name}"))
+            if name != STAGES[-1][0]:
+                assert kept.columns == docs.columns
+                assert all(r[c] == (None if r.doc_id is None else f"{c}{r.doc_id}") for r in kept.collect() for c in clash)
+        assert (kept.count() > 50) == (number == 0)
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
 def test_tokens_keep_the_training_order(spark, tmp_path):
     # Later files are larger, and Spark reads large files first.
@@ -179,6 +234,15 @@ def test_fingerprints_of_equal_and_edited_texts(docs):
     assert len(edit_trial(docs, words).collect()) == docs.count()
 
 
+def test_a_text_has_one_fingerprint_however_it_came_about(spark):
+    # The third text is what the first becomes when its half is replaced by the second.
+    first, second = "known " * 20 + "x" * 120, "other words here " * 20
+    table = spark.createDataFrame([(1, first), (2, second), (3, edited(first, second)), (4, "")], "doc_id long, text string")
+    for words in (lexicon(table, (0.0, 1.0)), np.zeros(0, dtype=np.uint64)):
+        trial = {r.doc_id: r for r in edit_trial(table, words).collect()}
+        assert trial[1].edited_fingerprint == trial[3].fingerprint
+
+
 def test_fingerprints_of_a_text_that_many_rows_copy(spark):
     base = sentence(999, 200)
     rows = [(i, f"{base} n{i}" if i % 6 == 0 else base if i % 3 == 0 else sentence(i, 200)) for i in range(120)]
@@ -201,6 +265,11 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in extract_main_text(table).orderBy("page_id").collect()] == [main_text(page), "", ""]
 
 
+def test_main_text_reads_tags_as_browsers_do():
+    page = "<article><p>One <svg class='i'/> two three.</p><p title=it's>Fo\"ur, <b data-x=5\"/>five.</b></p><svg width=5/><p>In.</p></svg></article>"
+    assert main_text(page) == "One two three.\nFo\"ur, five."
+
+
 def test_main_text_keeps_named_sections_and_drops_teasers():
     long = [f"{sentence(i, 60)}, {sentence(i + 50, 20)}." for i in range(8)]
     article = (
