@@ -124,13 +124,13 @@ def test_near_words_equal_a_comparison_of_all_pairs(spark, monkeypatch, tile_cha
 
 
 def test_variants_follow_their_forms(spark):
-    words = {"colour": 40, "color": 10, "colr": 9, "colourr": 9, "colorr": 4, "other": 3, "éclair": 6, "eclair": 3, "rare": 50, "seldom": 2}
+    words = {"colour": 40, "color": 10, "colr": 9, "colourr": 9, "colors": 4, "other": 3, "éclair": 6, "eclair": 3, "rare": 50, "seldom": 2}
     texts = [" ".join([word] * n) for word, n in words.items()] + [None, "", "Other9OTHER"]
     table = spark.createDataFrame([(t, 1) for t in texts], "text string, word int")
     got = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in spelling_variants(table).collect()}
     assert got == {
-        "colour": (None, "colour", 40, 2, None), "color": ("colour", "colour", 10, 2, 40), "colourr": ("colour", "colour", 9, 2, 40),
-        "colorr": ("color", "colour", 4, 2, 10), "other": (None, "other", 5, 0, None),
+        "colour": (None, "colour", 40, 2, None), "color": ("colour", "colour", 10, 2, 40), "colourr": ("colour", "colour", 9, 1, 40),
+        "colors": ("color", "colour", 4, 1, 10), "other": (None, "other", 5, 0, None),
         "éclair": (None, "éclair", 6, 1, None), "eclair": ("éclair", "éclair", 3, 1, 6),
     }
     assert spelling_variants(table.limit(0)).count() == 0

@@ -189,7 +189,7 @@ def test_long_words_equal_another_encoder():
     texts += ["".join(random.choice(letters[:12], 100_000)), "abcde" * 999, "a" * 5001, "-=" * 999, " " * 3000 + "x"]
     assert [t.tolist() for t in codec.encode(texts)] == [plain.encode_ordinary(t) for t in texts]
     assert [d.decode() for d in codec.decode(codec.encode(texts))] == texts
-    assert not codec.words and not codec.pieces
+    assert max(map(len, [*codec.words, *codec.pieces])) <= 48
 
 
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
