@@ -206,9 +206,12 @@ def list_values(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ snapshots
 
-def snapshot_job(spark: SparkSession, base: str) -> DataFrame:
-    """Save the whole state as one snapshot (overwriting) and return it read back."""
-    path = os.path.join(new_run_dir(spark, "snapshot"), "snapshot")
+def snapshot_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Save the whole state as one snapshot and return it read back.
+
+    It replaces any earlier snapshot at ``path``, by default a new folder.
+    """
+    path = path or os.path.join(new_run_dir(spark, "snapshot"), "snapshot")
     written = N.write_snapshot(_state(spark, base), path)
     LOG.info("snapshot at %s: %d rows written", path, written)
     return N.read_saved_snapshot(spark, path)

@@ -172,6 +172,7 @@ class Snapshotter:
         self.clock = clock
         self.last = clock()
         self.written = 0
+        self.folders: list[str] = []
 
     def maybe(self, state: Callable[[], DataFrame]) -> None:
         if self.path and self.every is not None and self.clock() - self.last >= self.every:
@@ -179,7 +180,7 @@ class Snapshotter:
 
     def flush(self, state: Callable[[], DataFrame]) -> None:
         if self.path:
-            write_snapshot(state(), self.path)
+            write_snapshot(state(), self.path, self.folders)
             self.last = self.clock()
             self.written += 1
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import gzip
 import hashlib
 import json
@@ -143,3 +145,23 @@ def test_agent_send_bodies_parse_to_report_rows(spark):
         items = json.loads(gzip.decompress(s["body"]))
         assert items[-1]["id"] == "PollCount"
         assert sorted(json.dumps(i, sort_keys=True) for i in items) == sorted(rows[(s["source"], s["tick_ts"])])
+
+
+def test_a_failed_snapshot_leaves_the_old_one(spark, tmp_path):
+    from metricfold.sources.files import child_names
+    from metricfold.sources.snapshots import read_saved_snapshot, write_snapshot
+
+    def state(delta):
+        return spark.createDataFrame([("a", "counter", delta, None, None)],
+                                     "id string, mtype string, delta long, value double, hash string")
+
+    path, written = str(tmp_path / "snap"), []
+    assert read_saved_snapshot(spark, path).count() == 0
+    assert write_snapshot(state(1), path, written) == 1
+    broken = state(2).withColumn("id", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_snapshot(broken, path, written)
+    assert read_saved_snapshot(spark, path).first().delta == 1
+    write_snapshot(state(3), path, written)
+    assert read_saved_snapshot(spark, path).first().delta == 3
+    assert "v=1" not in child_names(spark, path)
