@@ -30,7 +30,7 @@ from metricfold.llm.words import text_slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 2 << 20
 #: Words whose tokens a worker remembers; when there are more, it starts afresh.  Longer ones are not remembered.
-REMEMBERED, REMEMBERED_CHARS = 200_000, 48
+REMEMBERED, REMEMBERED_CHARS = 500_000, 48
 #: A single space between two characters that are no white space.
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces in one recursive query.
