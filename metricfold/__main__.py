@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from metricfold.plans import agent, jobs, streams
+from metricfold.plans import agent, jobs, reports, streams
 
-MODULES = (jobs, agent, streams)
+MODULES = (jobs, agent, reports, streams)
 
 
 def available() -> dict:

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,20 +45,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(work_dir(spark), "rdd-checkpoints"))
 
 
-def cut_lineage_counted(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Reliable checkpoint of ``df`` in the shared folder, and the number of its rows that meet ``condition``.
+def cut_lineage_sized(df: DataFrame, size: Column) -> tuple[DataFrame, int]:
+    """Reliable checkpoint of ``df`` in the shared folder, and the sum of ``size`` over its rows.
 
-    The checkpoint is taken lazily: the count computes ``df`` into the cache and the checkpoint files are
+    The checkpoint is taken lazily: the sum computes ``df`` into the cache and the checkpoint files are
     then written from the cache.  The result reads from those files, so it survives lost executors.
     """
     ensure_checkpoint_dir(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cut = df.checkpoint(eager=False)
-        n = cut.where(condition).count()
+        total = cut.agg(F.sum(size)).first()[0] or 0
     finally:
         df.unpersist()
-    return cut, n
+    return cut, total
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

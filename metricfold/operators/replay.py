@@ -3,7 +3,7 @@
 Whether a batch is accepted can depend on earlier acceptances: ``[g(a)]``, ``[c(a), c(b)]``,
 ``[g(b)]`` accepts the first and third batch, because the second fails on ``a`` and so never
 fixes ``b`` as a counter.  The replay is therefore computed as a greedy maximal independent
-set over conflicting batches, in rounds of joins:
+set over conflicting batches:
 
 1. Batches that fail on their own rows are rejected.  Every ``(id, type)`` pair sent by the
    remaining batches is classified once against state: a pair whose id is stored under the
@@ -13,25 +13,32 @@ set over conflicting batches, in rounds of joins:
    an earlier accepted batch fixed.
 3. Accept every undecided batch for which no earlier undecided batch sends one of its
    contested ids with the other type.  The earliest undecided batch always qualifies.
-4. Repeat 2-3 until nothing is undecided; each round's frames are checkpointed.
+4. Repeat 2-3 until what is undecided is small enough for one task, which decides it in ``seq`` order.
 
-Only contested rows take part in the rounds, and each round decides at least one batch.
+Only contested rows take part, and each round decides at least one batch and is checkpointed.  Usually
+the contested rows are few and no round is needed, however long the chains of conflicts are.
 The accepted batches are then folded per id in one aggregation and merged into state
 with one full outer join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricfold.context import cut_lineage_counted, materialize, new_run_dir
+from metricfold.context import cut_lineage_sized, materialize, new_run_dir
 from metricfold.functions.columns import audit_time, wrap_int64
 from metricfold.operators.updates import distinct_ids_of, fold_and_judge, merge_into_state
 
+#: Contested rows of at most this many bytes are left to one task.
+ONE_TASK_BYTES = 64 << 20
+
+
 @dataclass
 class Replay:
     """Results of one replay: final state, one outcome per batch, the accepted folded rows and audit events."""
@@ -83,11 +90,13 @@ def _per_id_changes(accepted: DataFrame) -> DataFrame:
     )
 
 
-def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None = None) -> tuple[DataFrame, int]:
+def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None = None,
+                   one_task_bytes: int = ONE_TASK_BYTES) -> tuple[DataFrame, int]:
     """``(seq, accepted)`` for each candidate batch, and the number of rounds taken.
 
     ``candidates`` are folded rows ``(seq, id, mtype, ...)`` of batches that passed their own checks, persisted and
-    partitioned by ``seq``.  Frames persisted on the way are appended to ``kept``.
+    partitioned by ``seq``.  Frames persisted on the way are appended to ``kept``.  Rounds go on until the
+    undecided rows hold at most ``one_task_bytes``; the decisions don't depend on it.
     """
     kept = [] if kept is None else kept
     sent = candidates.groupBy("id").agg(F.min("mtype").alias("one"), F.max("mtype").alias("other"))
@@ -106,36 +115,63 @@ def decide_batches(state: DataFrame, candidates: DataFrame, kept: list | None =
     decided = per_seq.select("seq", F.when(refused, F.lit(False)).when(~open_, F.lit(True)).alias("accepted"))
 
     rounds = 0
-    rows, undecided = cut_lineage_counted(
+    size = F.when(F.col("accepted").isNull(), F.octet_length("id") + 32)
+    rows, undecided = cut_lineage_sized(
         per_seq.where(~refused & open_).select("seq", F.explode("contested").alias("c"))
-        .select("seq", "c.id", "c.mtype", F.lit(None).cast("boolean").alias("accepted")), F.lit(True))
+        .select("seq", "c.id", "c.mtype", F.lit(None).cast("boolean").alias("accepted")), size)
     if not undecided:
         return decided, rounds
-    while undecided:
+    while undecided > one_task_bytes:
         rounds += 1
-        rows, undecided = cut_lineage_counted(_decide_round(rows), F.col("accepted").isNull())
-    return decided.where(F.col("accepted").isNotNull()).unionByName(
-        rows.groupBy("seq").agg(F.first("accepted").alias("accepted"))), rounds
+        rows, undecided = cut_lineage_sized(_decide_round(rows), size)
+    if rounds:
+        rows = _refuse_clashes(rows)
+    return (decided.where(F.col("accepted").isNotNull())
+            .unionByName(rows.where("accepted IS NOT NULL").groupBy("seq").agg(F.first("accepted").alias("accepted")))
+            .unionByName(_decide_in_order(rows.where("accepted IS NULL")))), rounds
 
 
-def _decide_round(rows: DataFrame) -> DataFrame:
-    """Steps 2 and 3 for the contested rows ``(seq, id, mtype, accepted)``, where NULL means undecided."""
-    batch = Window.partitionBy("seq")
-    gauge = F.col("mtype") == "gauge"
+def _refuse_clashes(rows: DataFrame) -> DataFrame:
+    """Step 2 for the contested rows ``(seq, id, mtype, accepted)``, where NULL means undecided."""
     fixed = rows.where("accepted").groupBy("id").agg(
         F.min_by("mtype", "seq").alias("fixed_type"), F.min("seq").alias("fixed_seq"))
     clash = (F.col("fixed_type") != F.col("mtype")) & (F.col("fixed_seq") < F.col("seq"))
-    rows = rows.join(fixed, "id", "left").withColumn(
-        "accepted", F.when(F.col("accepted").isNull() & F.max(F.coalesce(clash, F.lit(False))).over(batch), False)
-        .otherwise(F.col("accepted"))).drop("fixed_type", "fixed_seq")
+    clashes = F.max(F.coalesce(clash, F.lit(False))).over(Window.partitionBy("seq"))
+    return rows.join(fixed, "id", "left").select(
+        "seq", "id", "mtype", F.when(F.col("accepted").isNull() & clashes, False).otherwise(F.col("accepted")).alias("accepted"))
+
+
+def _decide_round(rows: DataFrame) -> DataFrame:
+    """Steps 2 and 3 for the contested rows."""
+    rows = _refuse_clashes(rows)
+    gauge = F.col("mtype") == "gauge"
     waiting = rows.where("accepted IS NULL").groupBy("id").agg(
         F.min(F.when(gauge, F.col("seq"))).alias("gauge_seq"), F.min(F.when(~gauge, F.col("seq"))).alias("counter_seq"))
     earlier = F.when(gauge, F.col("counter_seq")).otherwise(F.col("gauge_seq")) < F.col("seq")
-    free = ~F.max(F.coalesce(earlier, F.lit(False))).over(batch)
+    free = ~F.max(F.coalesce(earlier, F.lit(False))).over(Window.partitionBy("seq"))
     return rows.join(waiting, "id", "left").select(
         "seq", "id", "mtype", F.coalesce("accepted", F.when(free, True)).alias("accepted"))
 
 
+def _decide_in_order(undecided: DataFrame) -> DataFrame:
+    """``(seq, accepted)`` for batches of which none clashes with an accepted one, taken in order by one task."""
+    batches = undecided.groupBy("seq").agg(F.collect_list(F.struct("id", "mtype")).alias("contested"))
+    return batches.repartition(1).sortWithinPartitions("seq").mapInArrow(_accept_in_order, "seq bigint, accepted boolean")
+
+
+def _accept_in_order(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Accept each batch whose ids have no other type by then; its own types hold from there on."""
+    types: dict[str, str] = {}
+    for part in parts:
+        accepted = []
+        for rows in part.column("contested").to_pylist():
+            fits = all(types.get(r["id"], r["mtype"]) == r["mtype"] for r in rows)
+            if fits:
+                types.update((r["id"], r["mtype"]) for r in rows)
+            accepted.append(fits)
+        yield pa.RecordBatch.from_arrays([part.column("seq"), pa.array(accepted, pa.bool_())], ["seq", "accepted"])
+
+
 def replay_batches(state: DataFrame, rows: DataFrame, empty_batches: DataFrame | None = None) -> Replay:
     """Apply clean, status-carrying update rows as all-or-nothing batches in ``seq`` order.
 

@@ -14,7 +14,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricfold.context import materialize
@@ -194,3 +194,15 @@ def request_outcomes(state: DataFrame, requests: DataFrame, run_dir: str, cidr:
                      key: str | None = DEFAULT_KEY, unwrap=None) -> DataFrame:
     """One status per distinct request through admission, decoding, validation and replay."""
     return serve_requests(state, requests, run_dir, cidr, key, unwrap)[1]
+
+
+def sender_report(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per sender and status: number and share of the sender's requests, first and last time.
+
+    Senders are taken as logged; an empty address is a sender of its own.
+    """
+    seen = distinct_requests(requests).select("seq", "client_ip", "ts").join(outcomes, "seq")
+    per_status = seen.groupBy("client_ip", "status").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    share = F.col("requests") / F.sum("requests").over(Window.partitionBy("client_ip"))
+    return per_status.select("client_ip", "status", "requests", share.alias("share"), "first_ts", "last_ts")
