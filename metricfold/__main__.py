@@ -14,19 +14,20 @@ import argparse
 import inspect
 import sys
 
-from metricfold.plans import agent, jobs, reports, streams
+from metricfold.plans import agent, daily, jobs, reports, streams
 
-MODULES = (jobs, agent, reports, streams)
+MODULES = (jobs, agent, daily, reports, streams)
 
 
 def available() -> dict:
-    """Every job: public functions of the job modules that take ``(spark, base)``."""
+    """Every job: public functions of the job modules that need no more than ``(spark, base)``."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "base"]:
+            needed = [n for n, p in inspect.signature(fn).parameters.items() if p.default is p.empty]
+            if needed == ["spark", "base"]:
                 found[name] = fn
     return found
 

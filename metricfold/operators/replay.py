@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricfold.context import cut_lineage_sized, materialize, new_run_dir
@@ -223,39 +223,67 @@ def audit_events(rows: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def running_state(state: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The full row a read would see for each id right after each accepted batch that touches it.
+    """The row a read would see for each id right after each accepted batch that touches it."""
+    return _over_time(state, _events(accepted)).select("seq", "id", "mtype", "delta", "value")
 
-    A prefix scan over ranges of ``(id, seq)``: an id's stored row comes first, then its accepted rows.
+
+def rows_at_reads(state: DataFrame, accepted: DataFrame, reads: DataFrame) -> DataFrame:
+    """The full row that each read ``(seq, id, asked)`` finds after all accepted batches with a lower ``seq``.
+
+    Reads of an id that is neither stored nor written by then get NULL fields.
+    """
+    asked = reads.select("seq", "id", F.lit(None).cast(_ROW).alias("row"), "asked")
+    events = _events(accepted).withColumn("asked", F.lit(None).cast("string")).unionByName(asked)
+    return _over_time(state, events, keep=["asked"], only=F.col("row").isNull())
+
+
+_ROW = "struct<mtype:string,delta:bigint,value:double,hash:string>"
+
+
+def _events(accepted: DataFrame) -> DataFrame:
+    return accepted.select("seq", "id", F.struct("mtype", "delta", "value", "hash").cast(_ROW).alias("row"))
+
+
+def _over_time(state: DataFrame, events: DataFrame, keep: list[str] | None = None, only: Column | None = None) -> DataFrame:
+    """The full row of each event's id right after the event (``only`` for some events).
+
+    ``events`` hold ``seq``, ``id``, the accepted ``row`` (NULL for a read) and the columns ``keep``.  This is
+    a prefix scan over ranges of ``(id, seq)``: an id's stored row comes first, then its events.
     Every partition scans its own range.  Only the id at a partition's start can have earlier
     rows elsewhere, so one row per partition, with what that id came to before, completes the scan.  An id
-    with very many rows is thus spread over many tasks, and nothing is joined by id.
+    with very many events is thus spread over many tasks, and nothing is joined by id.
     """
-    first = F.struct("mtype", "delta", "value")
-    stored = state.select(F.lit(None).cast("bigint").alias("seq"), "id", first.alias("row"))
-    rows = stored.unionByName(accepted.select("seq", "id", first.alias("row")))
+    keep = keep or []
+    rows = _events(state.withColumn("seq", F.lit(None).cast("bigint"))).unionByName(events, allowMissingColumns=True)
     ranged = rows.repartitionByRange("id", "seq").withColumn("part", F.spark_partition_id())
     # Range bounds are drawn anew whenever a plan runs, so the parts are written before they are summed up.
     ranged = materialize(ranged, new_run_dir(state.sparkSession, "running-state"))
 
     delta = F.col("row.delta").cast("decimal(38,0)")
     so_far = Window.partitionBy("part", "id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    scanned = ranged.withColumns({"first": F.first("row").over(so_far), "sum": F.sum(delta).over(so_far)})
+    scanned = ranged.withColumns({"first": F.first("row", ignorenulls=True).over(so_far), "sum": F.sum(delta).over(so_far),
+                                  "reading": F.last("row.value", ignorenulls=True).over(so_far)})
 
     ends = ranged.groupBy("part").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
     at_end = ranged.join(F.broadcast(ends.select("part", F.col("last_id").alias("id"))), ["part", "id"])
-    at_end = at_end.groupBy("part", "id").agg(F.min_by("row", F.struct("seq")).alias("row"), F.sum(delta).alias("sum"))
+    at_end = at_end.groupBy("part", "id").agg(
+        F.min_by("row", F.when(F.col("row").isNotNull(), F.struct("seq"))).alias("row"), F.sum(delta).alias("sum"),
+        F.max_by("row.value", F.when(F.col("row.value").isNotNull(), F.struct("seq"))).alias("reading"))
     # One row per partition from here on.
     parts = Window.partitionBy("id").orderBy("part")
-    at_end = at_end.select(F.col("id").alias("last_id"), "part", F.first("row").over(parts).alias("before_row"),
-                           F.sum("sum").over(parts).alias("before_sum"))
+    at_end = at_end.select(F.col("id").alias("last_id"), "part", F.first("row", ignorenulls=True).over(parts).alias("before_row"),
+                           F.sum("sum").over(parts).alias("before_sum"),
+                           F.last("reading", ignorenulls=True).over(parts).alias("before_reading"))
     following = F.lead("part").over(Window.orderBy("part"))
     carried = at_end.withColumn("part", following).join(ends.select("part", "id"), "part").where("id = last_id")
-    out = scanned.join(F.broadcast(carried.select("part", "id", "before_row", "before_sum")), ["part", "id"], "left")
+    carried = carried.select("part", "id", "before_row", "before_sum", "before_reading")
+    out = scanned.where("seq IS NOT NULL").join(F.broadcast(carried), ["part", "id"], "left")
 
     start = F.coalesce("before_row", "first")
     total = F.when(F.col("before_sum").isNull(), F.col("sum")).otherwise(F.col("before_sum") + F.coalesce("sum", F.lit(0)))
     counter = start["mtype"] == "counter"
-    return out.where("seq IS NOT NULL").select(
-        "seq", "id", start["mtype"].alias("mtype"),
+    return (out if only is None else out.where(only)).select(
+        "seq", "id", *keep, start["mtype"].alias("mtype"),
         F.when(counter, wrap_int64(total)).otherwise(start["delta"]).alias("delta"),
-        F.when(counter, start["value"]).otherwise(F.col("row.value")).alias("value"))
+        F.when(counter, start["value"]).otherwise(F.coalesce("reading", "before_reading")).alias("value"),
+        start["hash"].alias("hash"))

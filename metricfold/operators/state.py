@@ -7,7 +7,7 @@ the result allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricfold.context import materialize, new_run_dir
@@ -38,35 +38,35 @@ def normalize_lookups(lookups: DataFrame) -> DataFrame:
 
 
 def lookup_rows(state: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Full stored row per lookup, with a status.
+    """Full stored row per lookup, with a status, see :func:`judge_lookups`."""
+    s = state_frame(state)
+    asked = lookups.select("seq", F.col("mtype").alias("asked"), F.col("id").alias("asked_id"))
+    return judge_lookups(asked.join(s, F.col("asked_id") == s["id"], "left"))
+
+
+def judge_lookups(found: DataFrame) -> DataFrame:
+    """The answer to each lookup: the row found for it (NULL fields if none), with a status.
 
-    bad_type for a type other than gauge or counter; not_found for an unknown id or a stored
+    bad_type where the type ``asked`` for is not gauge or counter; not_found for an unknown id or a stored
     id of the other type; bad_value for a stored row missing its field; else ok.
     Fields are NULL unless the status is ok.
     """
-    s = state_frame(state).select(F.col("id").alias("s_id"), F.col("mtype").alias("s_mtype"),
-                                  F.col("delta").alias("s_delta"), F.col("value").alias("s_value"),
-                                  F.col("hash").alias("s_hash"))
-    j = lookups.join(s, lookups["id"] == s["s_id"], "left")
-    status = (F.when(F.col("mtype").isNull() | ~F.col("mtype").isin("gauge", "counter"), F.lit("bad_type"))
-              .when(F.col("s_id").isNull() | (F.col("s_mtype") != F.col("mtype")), F.lit("not_found"))
-              .when(((F.col("s_mtype") == "counter") & F.col("s_delta").isNull())
-                    | ((F.col("s_mtype") == "gauge") & F.col("s_value").isNull()), F.lit("bad_value"))
+    status = (F.when(F.col("asked").isNull() | ~F.col("asked").isin("gauge", "counter"), F.lit("bad_type"))
+              .when(F.col("mtype").isNull() | (F.col("mtype") != F.col("asked")), F.lit("not_found"))
+              .when(((F.col("mtype") == "counter") & F.col("delta").isNull())
+                    | ((F.col("mtype") == "gauge") & F.col("value").isNull()), F.lit("bad_value"))
               .otherwise(F.lit("ok")))
-    ok = status == "ok"
-    return j.select(
-        "seq", status.alias("status"),
-        F.when(ok, F.col("s_id")).alias("id"), F.when(ok, F.col("s_mtype")).alias("mtype"),
-        F.when(ok, F.col("s_delta")).alias("delta"), F.when(ok, F.col("s_value")).alias("value"),
-        F.when(ok, F.col("s_hash")).alias("hash"),
-    )
+    return found.select("seq", status.alias("status"), *[F.when(status == "ok", F.col(c)).alias(c) for c in STATE_COLUMNS])
+
+
+def answer_text() -> Column:
+    """Display text of an answer's row (NULL unless ok)."""
+    return F.when(F.col("status") == "ok", format_value(F.col("mtype"), F.col("delta"), F.col("value")))
 
 
 def lookup_values(state: DataFrame, lookups: DataFrame) -> DataFrame:
     """:func:`lookup_rows` answered with display text (NULL unless ok)."""
-    rows = lookup_rows(state, lookups)
-    text = F.when(F.col("status") == "ok", format_value(F.col("mtype"), F.col("delta"), F.col("value")))
-    return rows.select("seq", "status", text.alias("text"))
+    return lookup_rows(state, lookups).select("seq", "status", answer_text().alias("text"))
 
 
 def list_values(state: DataFrame) -> DataFrame:

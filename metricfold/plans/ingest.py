@@ -14,14 +14,15 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricfold.context import materialize
-from metricfold.operators.replay import replay_batches
-from metricfold.operators.state import lookup_values
+from metricfold.operators.replay import replay_batches, rows_at_reads
+from metricfold.operators.state import answer_text, judge_lookups, lookup_values
 from metricfold.operators.updates import clean_log, normalize, single_updates
 from metricfold.sources.requests import (
+    LOOKUP_PATH,
     admit,
     decode_json_batches,
     decode_json_updates,
@@ -106,6 +107,15 @@ def ingest_requests(state: DataFrame | StoredState, requests: DataFrame, run_dir
     return ingest_admitted(state, adm, run_dir, kinds, atomic_batches)
 
 
+def _decode_admitted(adm: DataFrame, run_dir: str, kinds) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Update rows of the admitted writes, the malformed requests, and those that hold no row."""
+    admitted = adm.where(F.col("status") == "ok")
+    decoded = materialize(decode_writes(admitted, kinds), os.path.join(run_dir, "decoded"))
+    return (decoded.where(F.col("status") == "ok").drop("status"),
+            decoded.where(F.col("status") == "malformed").select("seq", "status"),
+            admitted.select("seq").join(decoded.select("seq"), "seq", "left_anti"))
+
+
 def ingest_admitted(state: DataFrame | StoredState, adm: DataFrame, run_dir: str, kinds=ALL_WRITES,
                     atomic_batches: bool = True) -> Ingest:
     """The write path after admission: ``adm`` holds write requests with plain bodies and a ``status``.
@@ -113,11 +123,7 @@ def ingest_admitted(state: DataFrame | StoredState, adm: DataFrame, run_dir: str
     ``state`` may be a function that reads the part of the state that holds given ids; the new state then
     covers that part.
     """
-    admitted = adm.where(F.col("status") == "ok")
-    decoded = materialize(decode_writes(admitted, kinds), os.path.join(run_dir, "decoded"))
-    malformed = decoded.where(F.col("status") == "malformed").select("seq", "status")
-    rows = decoded.where(F.col("status") == "ok").drop("status")
-    empty = (admitted.select("seq").join(decoded.select("seq"), "seq", "left_anti"))
+    rows, malformed, empty = _decode_admitted(adm, run_dir, kinds)
     clean = clean_log(rows)
     if callable(state):
         state = state(ids=normalize(rows))
@@ -196,6 +202,48 @@ def request_outcomes(state: DataFrame, requests: DataFrame, run_dir: str, cidr:
     return serve_requests(state, requests, run_dir, cidr, key, unwrap)[1]
 
 
+def replay_answers(state: DataFrame, requests: DataFrame, run_dir: str, cidr: str | None = DEFAULT_CIDR,
+                   key: str | None = DEFAULT_KEY, unwrap=None) -> DataFrame:
+    """The answer to every distinct request, had the server taken the log in ``seq`` order.
+
+    A read sees ``state`` and the accepted writes before it, none after it.  ``code`` is the HTTP status, or the
+    gRPC code of gRPC requests.  ``text``, ``delta``, ``value`` and ``hash`` are those of the row that a read
+    with status ok found, else NULL.
+    """
+    adm = materialize(admit(requests, cidr, key, unwrap), os.path.join(run_dir, "admitted"))
+    kind = request_kind(F.col("path"), F.col("transport"))
+    rows, malformed, empty = _decode_admitted(adm.where(_write_kind(ALL_WRITES)), run_dir, ALL_WRITES)
+    replay = replay_batches(state, clean_log(rows), empty_batches=empty)
+
+    reads = lookups_from_requests(adm.where((F.col("status") == "ok") & (kind == "lookup")).drop("status"))
+    asked = reads.where("status = 'ok'").select("seq", "id", F.col("mtype").alias("asked"))
+    found = judge_lookups(rows_at_reads(state, replay.accepted, asked))
+    results = found.select("seq", "status", answer_text().alias("text"), "delta", "value", "hash")
+    for unread in (replay.outcomes, malformed, reads.where("status <> 'ok'").select("seq", "status")):
+        results = results.unionByName(unread, allowMissingColumns=True)
+
+    status = (F.when(F.col("status") != "ok", F.col("status")).when(kind == "listing", "ok")
+              .otherwise(F.coalesce("result", F.lit("not_found"))))
+    by_path = (kind == "lookup") & (F.col("path") != LOOKUP_PATH)
+    answers = adm.select("seq", "status", "path", "transport").join(results.withColumnRenamed("status", "result"), "seq", "left")
+    answers = answers.withColumn("by_path", by_path).withColumn("status", status)
+    answers = answers.select("seq", "status", _answer_code().alias("code"), "text", "delta", "value", "hash")
+    answers = materialize(answers, os.path.join(run_dir, "answers"))
+    replay.release()
+    return answers
+
+
+def _answer_code() -> Column:
+    """HTTP status or gRPC code for a request's ``status``."""
+    status = F.col("status")
+    http = (F.when(status == "ok", 200).when(status == "forbidden", 403)
+            .when(status.isin("missing_id", "not_found"), 404)
+            .when((status == "type_conflict") | ((status == "bad_value") & F.col("by_path")), 500).otherwise(400))
+    grpc = (F.when(status == "ok", 0).when(status == "forbidden", 7)
+            .when(status.isin("type_conflict", "malformed"), 13).otherwise(3))
+    return F.when(F.col("transport") == "grpc", grpc).otherwise(http)
+
+
 def sender_report(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per sender and status: number and share of the sender's requests, first and last time.
 

@@ -338,6 +338,11 @@ def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return I.request_outcomes(_state(spark, base), _requests(spark, base), run)
 
 
+def replay_answers(spark: SparkSession, base: str) -> DataFrame:
+    """The answer to every request of the log, each read seeing exactly the writes before it."""
+    return I.replay_answers(_state(spark, base), _requests(spark, base), new_run_dir(spark, "replay-answers"))
+
+
 def json_batch_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The JSON batch write path alone."""
     run = new_run_dir(spark, "json-batch-ingest")
