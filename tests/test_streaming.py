@@ -143,9 +143,14 @@ def test_a_pause_keeps_the_count_and_a_late_sample_corrects_it(spark, tmp_path):
     assert [counts[s] for s in (0, 10, 20, 30, 86_390, 86_400)] == [1, 2, 4, 4, 4, 5]
 
 
-def test_times_between_two_deliveries_are_reported(spark, tmp_path):
+def test_times_between_two_deliveries_are_reported(spark, tmp_path, monkeypatch):
+    from metricfold.streaming import reports as stream_reports
     from metricfold.streaming.reports import run_reports
 
+    def fail(*_):
+        raise AssertionError("stored samples are read again although none came late")
+
+    monkeypatch.setattr(stream_reports, "_stored_samples", fail)
     base = data_dir("sf0.01")
     tables = {t: spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("runtime_samples", "host_samples")}
     polls = tables["runtime_samples"].limit(1).drop("ts", "source").withColumn("source", F.lit("run"))
