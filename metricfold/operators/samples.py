@@ -64,27 +64,28 @@ def samples_asof(runtime: DataFrame, host: DataFrame, ticks: DataFrame,
     numbers are 0 and the CPU array is empty.
     """
     rt = distinct_runtime(runtime).select(
-        "source", "ts", F.lit(0).alias("kind"), _runtime_struct(runtime_fields).alias("r"),
-        F.lit(None).alias("h"), F.lit(1).alias("is_rt"))
+        "source", "ts", F.lit(0).alias("kind"), _runtime_struct(runtime_fields).alias("r"), F.lit(None).alias("h"))
     host_struct = F.struct(*[F.col(c) for c in HOST_MEMORY], F.col(CPU_FIELD))
     hs = (distinct_host(host).where(F.col("TotalMemory").isNotNull() & F.col("FreeMemory").isNotNull())
-          .select("source", "ts", F.lit(0).alias("kind"), F.lit(None).alias("r"), host_struct.alias("h"),
-                  F.lit(0).alias("is_rt")))
-    tk = ticks.select("source", "ts", F.lit(1).alias("kind"), F.lit(None).alias("r"), F.lit(None).alias("h"),
-                      F.lit(0).alias("is_rt"))
+          .select("source", "ts", F.lit(1).alias("kind"), F.lit(None).alias("r"), host_struct.alias("h")))
+    # Ticks come last among events of the same time.
+    tk = ticks.select("source", "ts", F.lit(2).alias("kind"), F.lit(None).alias("r"), F.lit(None).alias("h"))
     rt_type = rt.schema["r"].dataType
     h_type = hs.schema["h"].dataType
     events = (rt.unionByName(hs.withColumn("r", F.col("r").cast(rt_type)))
               .unionByName(tk.withColumn("r", F.col("r").cast(rt_type)).withColumn("h", F.col("h").cast(h_type)))
-              .withColumn("bucket", _bucket(F.col("ts"), bucket_seconds)))
+              .withColumn("bucket", _bucket(F.col("ts"), bucket_seconds))
+              # Both readers below take the same rows and columns, so Spark scans and shuffles the samples once for both.
+              .where("source IS NOT NULL AND bucket IS NOT NULL"))
+    is_poll = F.col("kind") == 0
 
     # Per (source, bucket): the bucket's last runtime and host sample and its runtime count.
-    rt_ts = F.when(F.col("is_rt") == 1, F.col("ts"))
+    rt_ts = F.when(is_poll, F.col("ts"))
     host_ts = F.when(F.col("h").isNotNull(), F.col("ts"))
     per_bucket = events.groupBy("source", "bucket").agg(
         F.max_by(F.col("r"), rt_ts).alias("b_r"),
         F.max_by(F.col("h"), host_ts).alias("b_h"),
-        F.sum("is_rt").alias("b_n"),
+        F.count(F.when(is_poll, 1)).alias("b_n"),
     )
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
@@ -99,8 +100,8 @@ def samples_asof(runtime: DataFrame, host: DataFrame, ticks: DataFrame,
         "source", "ts", "kind", "bucket",
         F.last("r", ignorenulls=True).over(upto).alias("w_r"),
         F.last("h", ignorenulls=True).over(upto).alias("w_h"),
-        F.sum("is_rt").over(upto).alias("w_n"),
-    ).where(F.col("kind") == 1)
+        F.count(F.when(is_poll, 1)).over(upto).alias("w_n"),
+    ).where(F.col("kind") == 2)
     at_tick = running.join(carry, ["source", "bucket"])
     r = F.coalesce(F.col("w_r"), F.col("c_r"))
     h = F.coalesce(F.col("w_h"), F.col("c_h"))
