@@ -104,6 +104,12 @@ def test_kept_words_equal_a_search_of_all_windows(spark):
     assert {r.doc_id: r.kept for r in got} == expected
 
 
+def test_short_circles_of_words_are_repeats(spark):
+    texts = ["a " * 19, "b " * 20, "c " * 21, "d e f " * 9, f"{sentence(8, 30)} {'g h ' * 12}", " ".join(f"i{i % 11}" for i in range(31))]
+    got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [r.n_removed for r in got.collect()] == [0, 0, 20, 24, 22, 20]
+
+
 def test_passages_with_different_edges_are_no_repeats(spark):
     shared = " ".join(f"w{i}" for i in range(19))
     table = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{shared} edge"), "id").alias("text"))
