@@ -26,3 +26,9 @@ def test_distinct_ids_take_one_aggregate(spark, capsys):
     got = U.distinct_ids(spark.createDataFrame(ROWS, SCHEMA))
     assert "SortAggregate" not in plan(got, capsys)
     assert dict(got.collect()) == {1: ["b", "a"], 2: ["a"], 3: ["a", "A"], 4: ["a", "A"]}
+
+
+def test_type_conflicts_take_one_aggregate(spark, capsys):
+    got = U.type_conflicts(spark.createDataFrame(ROWS, SCHEMA))
+    assert "SortAggregate" not in plan(got, capsys)
+    assert [tuple(r) for r in got.collect()] == [(1, "b")]
