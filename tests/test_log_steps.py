@@ -32,3 +32,18 @@ def test_type_conflicts_take_one_aggregate(spark, capsys):
     got = U.type_conflicts(spark.createDataFrame(ROWS, SCHEMA))
     assert "SortAggregate" not in plan(got, capsys)
     assert [tuple(r) for r in got.collect()] == [(1, "b")]
+
+
+def test_cleaning_a_log_takes_no_aggregate(spark, capsys):
+    got = U.clean_log(spark.createDataFrame([*ROWS, (5, None, "a", "gauge", None, 1.0, None)] * 2, SCHEMA))
+    assert "Aggregate" not in plan(got, capsys)
+    assert got.count() == len(set(ROWS)) + 1
+
+
+def test_sums_wrap_at_64_bits(spark):
+    top = 2**63 - 1
+    for numbers in ([top, top, 5, -7], [-top - 1, -top - 1, -3], [top, 1], [-1, None], [None], [1 << 22, 1 << 44, -(1 << 45)]):
+        known = [n for n in numbers if n is not None]
+        expected = (sum(known) + 2**63) % 2**64 - 2**63 if known else None
+        table = spark.createDataFrame([(n,) for n in numbers], "n long")
+        assert table.agg(wrapped_sum("n")).first()[0] == expected
