@@ -47,3 +47,14 @@ def test_sums_wrap_at_64_bits(spark):
         expected = (sum(known) + 2**63) % 2**64 - 2**63 if known else None
         table = spark.createDataFrame([(n,) for n in numbers], "n long")
         assert table.agg(wrapped_sum("n")).first()[0] == expected
+
+
+def test_replays_share_a_folded_log(spark):
+    log = spark.createDataFrame(ROWS, SCHEMA)
+    state = spark.createDataFrame([("a", "counter", 1, None, None)], "id string, mtype string, delta long, value double, hash string")
+    folded = U.fold_and_judge(U.clean_log(log)).persist()
+    for some in (F.lit(True), F.col("seq") != 4):
+        shared, own = replay_folded(state, folded.where(some)), replay_batches(state, U.clean_log(log.where(some)))
+        assert sorted(map(str, shared.state.collect())) == sorted(map(str, own.state.collect()))
+        assert sorted(shared.outcomes.collect()) == sorted(own.outcomes.collect())
+    folded.unpersist()
