@@ -2,11 +2,13 @@
 
 Packing groups rows by ``seq``; a batch is one request, so each group is bounded by the
 size of one request body.  Protobuf encoding and gzip have no Spark built-in and run in
-Arrow-batched pandas UDFs; JSON and the digest stay in the JVM.
+Python; JSON and the digest stay in the JVM.  Whole bodies go through row-by-row functions, which
+Spark feeds in small batches: an Arrow batch would hold thousands of bodies in every worker.
 """
 
 from __future__ import annotations
 
+import os
 from typing import Callable
 
 import pandas as pd
@@ -68,9 +70,7 @@ def pack_proto_batches(updates: DataFrame) -> DataFrame:
     return grouped.select("seq", _encode_proto(F.col("items")).alias("body"))
 
 
-@F.pandas_udf(T.BinaryType())
-def _gzip(bodies: pd.Series) -> pd.Series:
-    return pd.Series([codecs.gzip_bytes(b) for b in bodies])
+_gzip = F.udf(codecs.gzip_bytes, T.BinaryType(), useArrow=False)
 
 
 def gzip_column(body: Column) -> Column:
@@ -78,14 +78,8 @@ def gzip_column(body: Column) -> Column:
     return _gzip(body.cast("binary"))
 
 
-def _random_keys(bodies: pd.Series) -> pd.Series:
-    import os
-
-    return pd.Series([os.urandom(32) for _ in range(len(bodies))])
-
-
 # A fresh random 32-byte data key per row; nondeterministic, so Spark evaluates it once per row.
-_data_keys = F.pandas_udf(_random_keys, T.BinaryType()).asNondeterministic()
+_data_key = F.udf(lambda: os.urandom(32), T.BinaryType(), useArrow=False).asNondeterministic()
 
 
 def _be32(n: Column) -> Column:
@@ -117,7 +111,7 @@ def protect(bodies: DataFrame, key: str | None, keys=("seq",),
     plain = bodies.where(F.col("body").isNotNull()).withColumn("body", F.col("body").cast("binary"))
     out = plain.withColumn("digest", body_digest(F.col("body"), key))
     if wrap is not None:
-        out = out.withColumn("_data_key", _data_keys(F.col("body")))
+        out = out.withColumn("_data_key", _data_key())
         out = out.withColumn("body", seal(F.col("body"), F.col("_data_key"), wrap))
     flags = [F.lit(True).alias("encrypted")] if wrap is not None else []
     return out.select(*keys, gzip_column(F.col("body")).alias("body"), "digest",

@@ -17,8 +17,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from metricfold.sources.files import child_names, exists, make_dir
@@ -29,8 +28,6 @@ Post = Callable[[dict, bytes], tuple[int, bytes]]
 RETRY_WAITS = (1.0, 3.0, 5.0)
 #: A task stops after so many requests in a row that found no working receiver.
 PATIENCE = 3
-#: Answers are handed to Spark when they reach this size.
-ANSWER_BYTES = 16 << 20
 
 RECEIPTS = "entry string, status int, attempts int, delivered boolean, answer binary"
 
@@ -68,7 +65,7 @@ def _try_again(status: int | None) -> bool:
 
 
 def _attempts(post: Post, waits: Sequence[float], sleep: Callable[[float], None]):
-    """Send batches of requests; see :meth:`Outbox.send` for the rules."""
+    """Send a task's requests and give their receipts; see :meth:`Outbox.send` for the rules."""
 
     def send(headers: dict, body: bytes) -> tuple[int | None, int, bytes | None]:
         for attempt, wait in enumerate((0.0, *waits), 1):
@@ -82,27 +79,14 @@ def _attempts(post: Post, waits: Sequence[float], sleep: Callable[[float], None]
                 break
         return status, attempt, answer
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answers, size, unanswered = [], 0, 0
-        for batch in batches:
-            for entry, headers, body in zip(*(batch.column(c) for c in ("entry", "headers", "body"))):
-                if unanswered == PATIENCE:
-                    break
-                found = send(dict(headers.as_py()), body.as_py() or b"")
-                unanswered = unanswered + 1 if _try_again(found[0]) else 0
-                answers.append((entry.as_py(), *found))
-                size += len(found[2] or b"")
-                if size > ANSWER_BYTES:
-                    yield receipts(answers)
-                    answers, size = [], 0
-        yield receipts(answers)
-
-    def receipts(answers: list[tuple]) -> pa.RecordBatch:
-        entries, statuses, attempts, bodies = zip(*answers) if answers else ((), (), (), ())
-        return pa.record_batch([
-            pa.array(entries, pa.string()), pa.array(statuses, pa.int32()), pa.array(attempts, pa.int32()),
-            pa.array([s is not None and 200 <= s < 300 for s in statuses], pa.bool_()), pa.array(bodies, pa.binary()),
-        ], names=["entry", "status", "attempts", "delivered", "answer"])
+    def run(requests: Iterator[Row]) -> Iterator[tuple]:
+        unanswered = 0
+        for entry, headers, body in requests:
+            status, attempts, answer = send(headers, bytes(body or b""))
+            yield entry, status, attempts, status is not None and 200 <= status < 300, answer
+            unanswered = unanswered + 1 if _try_again(status) else 0
+            if unanswered == PATIENCE:
+                break
 
     return run
 
@@ -170,12 +154,14 @@ class Outbox:
         requests = self.open()
         if requests is None:
             return True
-        requests = requests.select("name", "entry", "headers", "body")
+        requests = requests.select("entry", "headers", "body")
         if senders:
             requests = requests.repartition(senders)
         # In a new order each time, requests that always fail cannot hold up the same others for good.
         requests = requests.sortWithinPartitions(F.rand())
-        receipts = requests.mapInArrow(_attempts(post, tuple(waits), sleep), RECEIPTS)
+        # An RDD hands over few requests at a time and each receipt at once, so that workers never hold many bodies.
+        receipts = requests.rdd.mapPartitions(_attempts(post, tuple(waits), sleep))
+        receipts = self.spark.createDataFrame(receipts, RECEIPTS)
         receipts = receipts.withColumns({
             "turn": F.lit(time.time_ns()), "name": F.regexp_extract("entry", r"^(.*)-\d+$", 1),
         })

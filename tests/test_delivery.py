@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from metricfold.plans import agent, jobs, streams
 from metricfold.sources.bodies import protect
-from metricfold.sources.delivery import Outbox, body_requests, echo, echoed, json_requests
+from metricfold.sources.delivery import Outbox, _attempts, body_requests, echo, echoed, json_requests
+from metricfold.sources.requests import gunzipped
 
 
 def flaky_receiver():
@@ -60,6 +61,23 @@ def test_an_outage_ends_early_and_loses_nothing(spark, tmp_path):
     assert sorted(json.loads(r.body)["id"] for r in outbox.report().where("delivered").collect()) == list(range(1000))
 
 
+def test_workers_hold_few_bodies_at_a_time(spark):
+    posted = []
+
+    def post(headers, body):
+        posted.append(body)
+        return 200, body
+
+    receipts = _attempts(post, (), None)(iter([("a-0", {}, b"first"), ("a-1", {}, None)]))
+    assert next(receipts) == ("a-0", 200, 1, True, b"first") and posted == [b"first"]
+    assert list(receipts) == [("a-1", 200, 1, True, b"")]
+    # Packing, sealing and unpacking take bodies row by row, not thousands in one Arrow batch.
+    bodies = spark.createDataFrame([(1, "[]")], "seq long, body string")
+    sealed = protect(bodies, "key", wrap=lambda key: key).withColumn("inner", gunzipped(F.col("body")))
+    plan = sealed._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_receiver_gets_the_exact_bytes_and_headers(spark, tmp_path):
     bodies = spark.createDataFrame([(1, '[{"id":"é"}]'), (2, "[]"), (3, None)], "seq long, body string")
     sent = protect(bodies, "key").persist()
