@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, encode
+from metricfold.llm import byte_bpe
 from metricfold.llm.byte_bpe import SPLIT, Codec, Vocabulary, decode_tokens, encode_texts
 from metricfold.llm.components import connected_components
 from metricfold.llm.html_text import extract_main_text, main_text
@@ -219,6 +220,20 @@ def test_pipeline_keeps_columns_with_any_names(spark, tmp_path):
         assert (kept.count() > 50) == (number == 0)
 
 
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
+def test_words_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 8)
+    codec, merged = Codec(Vocabulary.read(VOCABULARY)), []
+    merge = codec._merge_long
+    monkeypatch.setattr(codec, "_merge_long", lambda pieces: merged.extend(pieces) or merge(pieces))
+    # Made-up words: one in every text, the others new each time.
+    texts = [f" the zqxzqx vwk{'x' * n}  \n q" for n in range(20)]
+    assert [codec.decode(codec.encode([text]))[0].decode() for text in texts] == texts
+    assert merged.count(b" zqxzqx") == 1
+    zeros = ["\0", "\0 a b\0", " a \0b"]
+    assert [d.decode() for d in codec.decode(codec.encode(zeros))] == zeros
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
 def test_tokens_keep_the_training_order(spark, tmp_path):
     # Later files are larger, and Spark reads large files first.
